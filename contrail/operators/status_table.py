@@ -23,4 +23,5 @@ def new_positions(rows: DataFrame, held: DataFrame) -> DataFrame:
     A left anti join on the position; ``held`` carries only the two position
     columns, which Parquet and JDBC scans read without the payload.
     """
-    return rows.join(held.select(*POSITION).distinct(), list(POSITION), "left_anti")
+    kept = rows.join(held.select(*POSITION).distinct(), list(POSITION), "left_anti")
+    return kept.select(*rows.columns)

@@ -36,12 +36,34 @@ def utf8_text(value: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def _wrapped(text: Column, tail: str = "]") -> Column:
+    return F.concat(F.lit("["), text, F.lit(tail))
+
+
+def closes_after_one_value(text: Column) -> Column:
+    """True when ``[text,0]`` holds two elements: no text after the first
+    value closes the wrapping early. Counting skips nested values, so this
+    tokenizes without building anything."""
+    return F.json_array_length(_wrapped(text, ",0]")) == 2
+
+
 def is_single_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one standard JSON value (white space around
     it allowed); NULL text gives false."""
-    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
-    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce((F.size(one) == 1) & (two == 2), F.lit(False))
+    one = F.from_json(_wrapped(text), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(one) == 1) & closes_after_one_value(text), F.lit(False))
+
+
+def parse_envelopes(text: Column) -> Column:
+    """``[text]`` parsed strictly as an array of ``{data: map}`` objects.
+
+    One parse yields both the element count and the ``data`` object. It is
+    NULL when the text is not standard JSON, and also when the value is JSON
+    of another shape (an array, a string, a ``data`` that is not an object);
+    ``is_single_json_value`` tells those two cases apart.
+    """
+    return F.from_json(_wrapped(text), f"array<struct<{_ENVELOPE_SCHEMA.replace(' ', ':', 1)}>>",
+                       STRICT_JSON)
 
 
 def is_object_text(text: Column) -> Column:

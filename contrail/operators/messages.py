@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.dates import readable_message_time
-from contrail.functions.json import (envelope_fields, envelope_map, is_object_text,
-                                     is_single_json_value, utf8_text)
+from contrail.functions.json import (closes_after_one_value, envelope_fields,
+                                     is_single_json_value, parse_envelopes, utf8_text)
 from contrail.schemas import POSITION, STATUS_FIELDS, STATUS_TIME_FIELDS
 
 #: Reject reasons, in the order they are tested.
@@ -38,14 +38,25 @@ def encode_status(df: DataFrame, times_typed: bool = True) -> Column:
 
 
 def parse_envelope(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_text`` (the UTF-8 body), ``_valid`` (one JSON value), ``_object``
-    (starts as an object) and ``_data`` (the data object as a map)."""
-    with_text = df.withColumn("_text", utf8_text(value))
-    return with_text.withColumns({
-        "_valid": is_single_json_value(F.col("_text")),
-        "_object": is_object_text(F.col("_text")),
-        "_data": envelope_map(F.col("_text")),
-    })
+    """Add ``_valid`` (the body is UTF-8 holding exactly one JSON value),
+    ``_object`` (that value is an object) and ``_data`` (its ``data`` object as
+    a map, NULL when absent or not an object).
+
+    A well-formed envelope costs one full parse plus one token count; only
+    bodies whose shape does not fit (rare) are parsed a second time to tell
+    malformed JSON from JSON of the wrong shape.
+    """
+    text = F.col("_text")
+    parsed = (df.withColumn("_text", utf8_text(value))
+              .withColumn("_env", parse_envelopes(text))
+              .withColumn("_fits", F.coalesce(F.col("_env").isNotNull() & (F.size("_env") == 1)
+                                              & closes_after_one_value(text), F.lit(False))))
+    first = F.col("_env").getItem(0)
+    return parsed.withColumns({
+        "_valid": F.when(F.col("_fits"), F.lit(True)).otherwise(is_single_json_value(text)),
+        "_object": F.when(F.col("_fits"), first.isNotNull()).otherwise(F.lit(False)),
+        "_data": F.when(F.col("_fits"), first.getField("data")),
+    }).drop("_env", "_fits")
 
 
 def decode_status(df: DataFrame, value: str = "value") -> DataFrame:
@@ -57,15 +68,19 @@ def decode_status(df: DataFrame, value: str = "value") -> DataFrame:
             .drop(value, "_text", "_valid", "_object", "_data"))
 
 
-def reject_reason(data: Column, valid: Column, is_object: Column) -> Column:
-    """The first reason that applies, NULL for an acceptable record."""
-    missing = F.lit(False)
-    for name in STATUS_FIELDS:
-        missing = missing | ~F.map_contains_key(data, name)
+def reject_reason(data: Column, valid: Column, is_object: Column,
+                  times: dict[str, Column] | None = None) -> Column:
+    """The first reason that applies, NULL for an acceptable record.
+
+    ``times`` may carry already-parsed time columns to avoid parsing twice.
+    """
+    required = F.array(*[F.lit(name) for name in STATUS_FIELDS])
+    missing = F.size(F.array_except(required, F.map_keys(data))) > 0
     bad_time = F.lit(False)
     for name in STATUS_TIME_FIELDS:
         text = data.getItem(name)
-        bad_time = bad_time | (text.isNotNull() & readable_message_time(text).isNull())
+        parsed = times[name] if times else readable_message_time(text)
+        bad_time = bad_time | (text.isNotNull() & parsed.isNull())
     return (F.when(~valid, F.lit("malformed_json"))
             .when(~is_object | data.isNull(), F.lit("missing_envelope"))
             .when(missing, F.lit("missing_field"))
@@ -79,15 +94,14 @@ def flatten_status(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
     ``reject_reason``. Accepted records keep strings exactly as sent and JSON
     numbers as their text; rejected records carry NULL fields and a reason.
     """
-    parsed = parse_envelope(df, value)
-    reason = reject_reason(F.col("_data"), F.col("_valid"), F.col("_object"))
-    staged = parsed.withColumn("reject_reason", reason)
+    data = F.col("_data")
+    parsed = parse_envelope(df, value).withColumns(
+        {f"_ts_{name}": readable_message_time(data.getItem(name)) for name in STATUS_TIME_FIELDS})
+    times = {name: F.col(f"_ts_{name}") for name in STATUS_TIME_FIELDS}
+    staged = parsed.withColumn("reject_reason", reject_reason(data, F.col("_valid"), F.col("_object"), times))
     accepted = F.col("reject_reason").isNull()
-    out = []
-    for name in STATUS_FIELDS:
-        text = F.col("_data").getItem(name)
-        typed = readable_message_time(text) if name in STATUS_TIME_FIELDS else text
-        out.append(F.when(accepted, typed).alias(name))
+    out = [F.when(accepted, times[name] if name in times else data.getItem(name)).alias(name)
+           for name in STATUS_FIELDS]
     return staged.select(*keep, *out, "reject_reason")
 
 

@@ -10,17 +10,43 @@ lives on shared storage and is read with partition discovery.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def position_ranges(batch: DataFrame) -> Column | None:
+    """A filter matching the offset range of each topic partition in
+    ``batch``; None when the batch holds no position.
+
+    It is built from one row per topic partition, so it stays small, and it
+    reaches Parquet row-group statistics or a database's index as a pushed
+    filter: offsets grow with time, so older files and rows are skipped.
+    """
+    ranges = (batch.where(F.col("msg_partition").isNotNull() & F.col("msg_offset").isNotNull())
+              .groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect())
+    cond = None
+    for part, lo, hi in ranges:
+        term = (F.col("msg_partition") == part) & F.col("msg_offset").between(lo, hi)
+        cond = term if cond is None else cond | term
+    return cond
+
+
+def value_range(column: str) -> Callable[[DataFrame], Column | None]:
+    """A pruning filter on the batch's minimum and maximum of ``column``."""
+    def prune(batch: DataFrame) -> Column | None:
+        lo, hi = batch.agg(F.min(column), F.max(column)).first()
+        return None if lo is None else F.col(column).between(lo, hi)
+    return prune
+
+
 @dataclass
 class Ledger:
     path: str
     keys: tuple[str, ...]
-    range_column: str | None = None
+    prune: Callable[[DataFrame], Column | None] | None = None
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path.rstrip('/')}/batch_id={batch_id}"
@@ -34,14 +60,11 @@ class Ledger:
             held = self.read(spark).where(F.col("batch_id") < batch_id)
         except AnalysisException:
             return None
-        if self.range_column:
-            # Offsets grow with time, so only ledger files overlapping the
-            # batch's offset range can hold its keys; Parquet min/max
-            # statistics skip the rest.
-            lo, hi = batch.agg(F.min(self.range_column), F.max(self.range_column)).first()
-            if lo is None:
+        if self.prune is not None:
+            cond = self.prune(batch)
+            if cond is None:
                 return None
-            held = held.where(F.col(self.range_column).between(lo, hi))
+            held = held.where(cond)
         return held.select(*self.keys)
 
     def add_new(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -51,11 +74,16 @@ class Ledger:
         fresh = batch.dropDuplicates(list(self.keys))
         held = self._earlier_keys(spark, batch, batch_id)
         if held is not None:
-            fresh = fresh.join(held.distinct(), list(self.keys), "left_anti")
+            fresh = fresh.join(held.distinct(), list(self.keys), "left_anti").select(*batch.columns)
         fresh.write.mode("overwrite").parquet(self.batch_path(batch_id))
         return spark.read.parquet(self.batch_path(batch_id))
 
 
+def position_ledger(path: str) -> Ledger:
+    """A ledger keyed on the source position."""
+    return Ledger(path, ("msg_partition", "msg_offset"), position_ranges)
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """Rows written per batch under ``path`` (``batch_id=N`` folders), or None
     when nothing has been written yet."""

@@ -2,12 +2,11 @@
 incremental analytics (counts per hour, cancellations, distinct flights,
 status changes).
 
-The current-status view is a streaming aggregation: Spark's state store keeps
-one row per flight (its latest record so far), and in update mode each
-micro-batch emits only the flights it changed, which are merged into the
-status table on their flight number. A late record never displaces a newer one
-because the aggregate is a maximum over ``(msg_ts, msg_partition,
-msg_offset)``, whatever the arrival order.
+The current-status table is itself the stream's state: each micro-batch takes
+its latest record per flight and merges it into the table on the flight
+number. A late record never displaces a newer one because the merge keeps the
+maximum of ``(msg_ts, msg_partition, msg_offset)``, whatever the arrival
+order, and records captured twice merge to the same row.
 
 The analytics keep a ledger of accepted records, one per source position
 (records captured twice count once), and per micro-batch append partial
@@ -25,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.operators import status_analytics as sa
 from contrail.operators.messages import flatten_status
 from contrail.schemas import POSITION, STATUS_FIELDS
-from contrail.streaming.ledger import Ledger, read_batches, write_batch
+from contrail.streaming.ledger import position_ledger, read_batches, write_batch
 from contrail.streaming.runner import start_batches
 
 CURRENT_COLUMNS = ("flight_number", "departure_city", "arrival_city", "departure_time",
@@ -42,53 +41,56 @@ def accepted_records(stream: DataFrame) -> DataFrame:
 
 # -- current status per flight -------------------------------------------------
 
-def _snapshot_versions(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_batches(spark, path)
-
-
 def current_status(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest merged status table, one row per flight."""
-    versions = _snapshot_versions(spark, path)
+    versions = read_batches(spark, path)
     if versions is None:
         return None
     latest = versions.agg(F.max("batch_id")).first()[0]
     return versions.where(F.col("batch_id") == latest).select(*CURRENT_COLUMNS)
 
 
-def merge_current(updates: DataFrame, batch_id: int, path: str) -> None:
-    """Merge changed flights into the status table on ``flight_number``.
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """One row per flight: the greatest ``(last_msg_ts, msg_partition,
+    msg_offset)``. A max over a struct combines map-side, so the busiest
+    flight costs no more than any other."""
+    order_and_fields = F.struct("last_msg_ts", "msg_partition", "msg_offset",
+                                *[c for c in CURRENT_COLUMNS if c not in
+                                  ("flight_number", "last_msg_ts", "msg_partition", "msg_offset")])
+    latest = rows.groupBy("flight_number").agg(F.max(order_and_fields).alias("r"))
+    return latest.select("flight_number", *[F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS
+                                            if c != "flight_number"]).select(*CURRENT_COLUMNS)
+
+
+def merge_current(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Merge a micro-batch of accepted records into the status table on the
+    flight number.
 
-    Version ``N`` is version ``N-1`` minus the changed flights plus their new
-    rows, written as its own folder; a replayed batch rewrites the same
-    version.
+    Version ``N`` is the latest record per flight over version ``N-1`` and the
+    batch, written as its own folder; a replayed batch rewrites the same
+    version, and a late record never displaces a newer one.
     """
-    spark = updates.sparkSession
-    changed = updates.select(*CURRENT_COLUMNS)
-    versions = _snapshot_versions(spark, path)
-    merged = changed
+    spark = batch.sparkSession
+    records = sa.keyed(batch).select(
+        F.col("flight_key").alias("flight_number"),
+        *[c for c in STATUS_FIELDS if c != "flight_number"],
+        F.col("msg_ts").alias("last_msg_ts"), "msg_partition", "msg_offset")
+    merged = records
+    versions = read_batches(spark, path)
     if versions is not None:
         earlier = versions.where(F.col("batch_id") < batch_id)
         last = earlier.agg(F.max("batch_id")).first()[0]
         if last is not None:
-            previous = earlier.where(F.col("batch_id") == last).select(*CURRENT_COLUMNS)
-            kept = previous.join(changed.select("flight_number"), "flight_number", "left_anti")
-            merged = kept.unionByName(changed)
-    write_batch(merged, path, batch_id)
+            merged = earlier.where(F.col("batch_id") == last).select(*CURRENT_COLUMNS).unionByName(records)
+    write_batch(_latest_rows(merged), path, batch_id)
 
 
 def track_current_status(stream: DataFrame, table_path: str, checkpoint: str,
                          available_now: bool = True, every: str | None = None) -> StreamingQuery:
     """Keep ``table_path`` holding each flight's current status."""
-    records = sa.keyed(accepted_records(stream))
-    order_and_fields = F.struct("msg_ts", "msg_partition", "msg_offset",
-                                *[F.col(c) for c in STATUS_FIELDS if c != "flight_number"])
-    latest = records.groupBy("flight_key").agg(F.max(order_and_fields).alias("r")).select(
-        F.col("flight_key").alias("flight_number"),
-        *[F.col(f"r.{c}").alias(c) for c in STATUS_FIELDS if c != "flight_number"],
-        F.col("r.msg_ts").alias("last_msg_ts"), F.col("r.msg_partition").alias("msg_partition"),
-        F.col("r.msg_offset").alias("msg_offset"))
-    return start_batches(latest, lambda b, i: merge_current(b, i, table_path), checkpoint,
-                         available_now=available_now, every=every, output_mode="update")
+    return start_batches(accepted_records(stream),
+                         lambda b, i: merge_current(b, i, table_path), checkpoint,
+                         available_now=available_now, every=every)
 
 
 # -- incremental analytics -------------------------------------------------------
@@ -101,8 +103,11 @@ def _paths(work: str) -> dict[str, str]:
 def analytics_batch(batch: DataFrame, batch_id: int, work: str,
                     outputs: tuple[str, ...]) -> None:
     paths = _paths(work)
-    fresh = Ledger(paths["ledger"], POSITION, "msg_offset").add_new(
-        accepted_records(batch), batch_id).drop("batch_id")
+    accepted = accepted_records(batch).persist()
+    try:
+        fresh = position_ledger(paths["ledger"]).add_new(accepted, batch_id).drop("batch_id")
+    finally:
+        accepted.unpersist()
     if "counts_per_hour" in outputs:
         write_batch(sa.status_counts_per_hour(fresh), paths["counts_per_hour"], batch_id)
     if "cancellations" in outputs:

@@ -83,10 +83,11 @@ def sort_rows(spark: SparkSession, df: DataFrame, order: list[Column],
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # The broadcast join keeps the checkpointed partitions and their order, so
+    # rows already come out by position without sorting the table again.
     return (ordered.join(F.broadcast(offsets), "_part")
             .withColumn(position, F.col("_before") + local + 1)
-            .drop("_part", "_mono", "_before")
-            .orderBy(position))
+            .drop("_part", "_mono", "_before"))
 
 
 def top_distinct(df: DataFrame, key: str, order: list[Column], k: int,

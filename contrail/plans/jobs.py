@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators import cleaning, features, metrics
+from contrail.plans.history import IMPUTE_MEAN_SQL, READABLE_TS_SQL
 from contrail.session import work_dir
 from contrail.sources.report import export_report, section_dir
 from contrail.sources.tables import scan_parquet, table_path
@@ -50,6 +51,17 @@ def clean_flight_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_history_job(spark, table_path(base_dir, FLIGHT_LOG), out)["cleaned"]
 
 
+CLEAN_FLIGHT_LOG_SQL = f"""
+WITH filled AS ({IMPUTE_MEAN_SQL})
+SELECT FLIGHT_ID, coalesce(FL_DATE, 'Unknown') AS FL_DATE, coalesce(CARRIER, 'Unknown') AS CARRIER,
+       coalesce(ORIGIN, 'Unknown') AS ORIGIN, coalesce(DEST, 'Unknown') AS DEST,
+       DEP_DELAY, ARR_DELAY, AIR_TIME, DISTANCE, DEP_TIME, ARR_TIME,
+       string_split(coalesce(FL_DATE, 'Unknown'), ' ')[1] AS date,
+       string_split(coalesce(FL_DATE, 'Unknown'), ' ')[2] AS time
+FROM filled
+"""
+
+
 REPORT_SECTIONS = ("Extreme Departure Delay", "Extreme Arrival Delay")
 _SECTION_SCHEMA = T.StructType([T.StructField("max_delay", T.IntegerType()),
                                 T.StructField("min_delay", T.IntegerType())])
@@ -80,6 +92,15 @@ def delay_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return delay_report_job(spark, table_path(base_dir, FLIGHT_LOG), out)
 
 
+DELAY_REPORT_EXPORT_SQL = """
+SELECT 'Extreme Departure Delay' AS section, max(DEP_DELAY) AS max_delay, min(DEP_DELAY) AS min_delay
+FROM flight_log
+UNION ALL
+SELECT 'Extreme Arrival Delay' AS section, max(ARR_DELAY) AS max_delay, min(ARR_DELAY) AS min_delay
+FROM flight_log
+"""
+
+
 def dedupe_flight_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the flight history with each leg once; return the written table."""
     out = work_dir(spark, "dedupe_flight_log")
@@ -88,6 +109,9 @@ def dedupe_flight_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/flights")
 
 
+DEDUPE_FLIGHT_LOG_SQL = "SELECT DISTINCT ON (FLIGHT_ID) * FROM flight_log"
+
+
 def quarantine_bad_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write rows with a readable date to the clean table and the rest, with
     a reason, to the quarantine; return the quarantine."""
@@ -99,9 +123,22 @@ def quarantine_bad_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+QUARANTINE_BAD_DATES_SQL = f"""
+SELECT FLIGHT_ID AS flight_id, FL_DATE AS fl_date,
+       CASE WHEN FL_DATE IS NULL OR trim(FL_DATE, ' ') = '' THEN 'missing' ELSE 'unreadable' END AS reason
+FROM flight_log WHERE ({READABLE_TS_SQL}) IS NULL
+"""
+
+
 def delay_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the arrival delay feature table; return it as written."""
     out = work_dir(spark, "delay_features")
     features.delay_features(scan_parquet(spark, table_path(base_dir, FLIGHT_LOG))) \
         .write.mode("overwrite").parquet(f"{out}/features")
     return spark.read.parquet(f"{out}/features")
+
+
+DELAY_FEATURES_SQL = """
+SELECT DISTANCE AS distance, AIR_TIME AS air_time, DEP_DELAY AS dep_delay, ARR_DELAY AS arr_delay
+FROM flight_log
+"""

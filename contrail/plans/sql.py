@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.plans.history import MONTH_SQL
 from contrail.sources.tables import read_table
 
 #: The four tables a user can query, registered under these names.
@@ -76,6 +77,12 @@ def sql_monthly_departure_delay(spark: SparkSession, base_dir: str) -> DataFrame
     return run_sql(spark, sql_text("flight_monthly_departure_delay"), {"flight_table": "flight_log"})
 
 
+SQL_MONTHLY_DEPARTURE_DELAY_SQL = f"""
+SELECT {MONTH_SQL} AS month, avg(DEP_DELAY) AS avg_dep_delay
+FROM flight_log GROUP BY ALL ORDER BY month NULLS FIRST
+"""
+
+
 def sql_avg_delays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overall mean departure and arrival delay, answered in SQL."""
     register_tables(spark, base_dir, ("flight_log",))
@@ -104,3 +111,20 @@ SELECT upper(trim(CARRIER, ' ')) AS carrier, count(*) AS flights,
        avg(DEP_DELAY) AS avg_dep_delay, avg(ARR_DELAY) AS avg_arr_delay
 FROM flight_log GROUP BY 1
 """
+
+
+# DuckDB statements of the schema answers: its type names mapped to Spark's.
+_SPARK_TYPE_SQL = ("CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' "
+                   "WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'BLOB' THEN 'binary' "
+                   "WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END")
+
+SQL_TABLE_SCHEMA_SQL = f"""
+SELECT CAST(ordinal_position AS INTEGER) AS ordinal, column_name, {_SPARK_TYPE_SQL} AS data_type
+FROM information_schema.columns WHERE table_name = 'flight_log'
+"""
+
+CATALOG_CONTEXT_SQL = f"""
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS ordinal, column_name, {_SPARK_TYPE_SQL} AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('flight_log', 'status_feed', 'status_store', 'status_updates')
+"""

@@ -42,6 +42,11 @@ def decode_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return messages.decode_status(feed.select(*POSITION, "value"))
 
 
+READ_STATUS_FEED_SQL = """
+SELECT DISTINCT ON (msg_partition, msg_offset) msg_partition, msg_offset, msg_ts, value FROM status_feed
+"""
+
+
 def flatten_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct record validated and flattened, with its reject reason."""
     return messages.flatten_status(messages.distinct_positions(feed_batch(spark, base_dir)))

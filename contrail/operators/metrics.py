@@ -196,3 +196,47 @@ def clean_monthly_delays(df: DataFrame, key: str = "FLIGHT_ID", below: int = 100
             .where(month.isNotNull() & (F.col(DEP_DELAY) < below)))
     return (kept.groupBy(month.alias("month"))
             .agg(F.count(F.lit(1)).alias("flights"), avg_dep(), avg_arr()))
+
+
+def carrier_code() -> Column:
+    """Operator code with case and padding removed; blank codes become NULL."""
+    code = F.upper(F.trim(F.col("CARRIER")))
+    return F.when(code != "", code)
+
+
+def on_time_columns(on_time_within: int = 15) -> list[Column]:
+    """Arrivals with a known delay, those within ``on_time_within`` minutes,
+    their share, and the mean arrival delay."""
+    known = F.count(ARR_DELAY)
+    on_time = F.count_if(F.col(ARR_DELAY) <= on_time_within)
+    return [known.alias("arrivals"), on_time.alias("on_time_arrivals"),
+            F.try_divide(on_time, known).alias("on_time_rate"), avg_arr()]
+
+
+def carrier_on_time_performance(df: DataFrame, on_time_within: int = 15) -> DataFrame:
+    """``(carrier, flights, arrivals, on_time_arrivals, on_time_rate,
+    avg_arr_delay)`` per operator code; codes are compared after trimming and
+    upper-casing, and missing codes form the NULL group."""
+    return (df.groupBy(carrier_code().alias("carrier"))
+            .agg(F.count(F.lit(1)).alias("flights"), *on_time_columns(on_time_within)))
+
+
+def airport_departure_delays(df: DataFrame, late_after: int = 15) -> DataFrame:
+    """``(origin, departures, avg_dep_delay, delayed_departures,
+    delayed_share)`` per departure airport. Airport traffic is steeply
+    skewed; partial aggregation keeps the busiest airport's shuffle to one row
+    per task."""
+    delayed = F.count_if(F.col(DEP_DELAY) > late_after)
+    return (df.groupBy(F.col(ORIGIN).alias("origin"))
+            .agg(F.count(F.lit(1)).alias("departures"), avg_dep(),
+                 delayed.alias("delayed_departures"),
+                 F.try_divide(delayed, F.count(DEP_DELAY)).alias("delayed_share")))
+
+
+def monthly_on_time_rate(df: DataFrame, on_time_within: int = 15) -> DataFrame:
+    """``(year, month, flights, arrivals, on_time_arrivals, on_time_rate,
+    avg_arr_delay)`` per calendar month of readable dates."""
+    ts = readable_date_time(FL_DATE)
+    return (df.where(ts.isNotNull())
+            .groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"))
+            .agg(F.count(F.lit(1)).alias("flights"), *on_time_columns(on_time_within)))

@@ -486,3 +486,45 @@ def arrival_delay_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted arrival delay of every flight with known features."""
     df = flight_log(spark, base_dir)
     return regression.predictions(df, regression.fit_delay_model(df))
+
+
+def carrier_on_time_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """On-time arrival share and mean arrival delay per operator."""
+    return metrics.carrier_on_time_performance(flight_log(spark, base_dir))
+
+
+ON_TIME_SQL = ("count(ARR_DELAY) AS arrivals, count(*) FILTER (WHERE ARR_DELAY <= 15) AS on_time_arrivals, "
+               "CASE WHEN count(ARR_DELAY) > 0 THEN (count(*) FILTER (WHERE ARR_DELAY <= 15)) / count(ARR_DELAY) END "
+               "AS on_time_rate, avg(ARR_DELAY) AS avg_arr_delay")
+
+CARRIER_ON_TIME_PERFORMANCE_SQL = f"""
+SELECT CASE WHEN upper(trim(CARRIER, ' ')) <> '' THEN upper(trim(CARRIER, ' ')) END AS carrier,
+       count(*) AS flights, {ON_TIME_SQL}
+FROM flight_log GROUP BY ALL
+"""
+
+
+def airport_departure_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departures, mean departure delay and delayed share per airport."""
+    return metrics.airport_departure_delays(flight_log(spark, base_dir))
+
+
+AIRPORT_DEPARTURE_DELAYS_SQL = """
+SELECT ORIGIN AS origin, count(*) AS departures, avg(DEP_DELAY) AS avg_dep_delay,
+       count(*) FILTER (WHERE DEP_DELAY > 15) AS delayed_departures,
+       CASE WHEN count(DEP_DELAY) > 0 THEN (count(*) FILTER (WHERE DEP_DELAY > 15)) / count(DEP_DELAY) END
+         AS delayed_share
+FROM flight_log GROUP BY ALL
+"""
+
+
+def monthly_on_time_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """On-time arrival share per calendar month."""
+    return metrics.monthly_on_time_rate(flight_log(spark, base_dir))
+
+
+MONTHLY_ON_TIME_RATE_SQL = f"""
+SELECT CAST(year({READABLE_TS_SQL}) AS INTEGER) AS year, {MONTH_SQL} AS month, count(*) AS flights,
+       {ON_TIME_SQL}
+FROM flight_log WHERE {READABLE_TS_SQL} IS NOT NULL GROUP BY ALL
+"""

@@ -143,12 +143,17 @@ def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> Data
     return df.withColumnsRenamed(resolved)
 
 
-def dedupe_flights(df: DataFrame, key: str = FLIGHT_ID) -> DataFrame:
-    """One row per ``key``; rows sharing a key are copies of one export row.
-
-    Runs as a hash aggregate with map-side combining, so copies are dropped
-    before the shuffle. Keys are leg ids, which spread evenly.
+def dedupe_flights(df: DataFrame, key: str = FLIGHT_ID, copies_identical: bool = True) -> DataFrame:
+    """One row per ``key``.
+
+    In the exports, rows sharing a leg id are copies of one row, so removing
+    repeated whole rows keeps exactly one row per key; that runs as a hash
+    aggregate combined map-side. When rows sharing a key may differ, pass
+    ``copies_identical=False`` to keep an arbitrary one per key instead (a
+    sort-based aggregate, since it carries the other columns along).
     """
+    if copies_identical:
+        return df.distinct()
     return df.dropDuplicates([_field(df, key).name])
 
 

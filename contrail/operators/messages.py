@@ -120,5 +120,7 @@ def reject_summary(flat: DataFrame) -> DataFrame:
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
-    """One row per source position; records captured twice are identical."""
-    return df.dropDuplicates(list(POSITION))
+    """One row per source position. A position identifies one record, so rows
+    sharing it are whole-row copies and a hash-based ``distinct`` removes
+    them."""
+    return df.distinct()

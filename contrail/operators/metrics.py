@@ -192,8 +192,10 @@ def clean_monthly_delays(df: DataFrame, key: str = "FLIGHT_ID", below: int = 100
     from contrail.operators.cleaning import dedupe_flights
 
     month = flight_month()
-    kept = (dedupe_flights(df.select(key, FL_DATE, DEP_DELAY, ARR_DELAY), key)
-            .where(month.isNotNull() & (F.col(DEP_DELAY) < below)))
+    # Copies of a leg are identical, so filtering before removing them keeps
+    # the same rows and shuffles fewer.
+    kept = dedupe_flights(df.select(key, FL_DATE, DEP_DELAY, ARR_DELAY)
+                          .where(month.isNotNull() & (F.col(DEP_DELAY) < below)), key)
     return (kept.groupBy(month.alias("month"))
             .agg(F.count(F.lit(1)).alias("flights"), avg_dep(), avg_arr()))
 

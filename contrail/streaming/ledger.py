@@ -69,9 +69,10 @@ class Ledger:
 
     def add_new(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record and return the rows of ``batch`` whose keys no earlier batch
-        recorded, one row per key."""
+        recorded, one row per key. Rows sharing a key are copies of one
+        record, so repeated rows are removed with a hash-based ``distinct``."""
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(list(self.keys))
+        fresh = batch.distinct()
         held = self._earlier_keys(spark, batch, batch_id)
         if held is not None:
             fresh = fresh.join(held.distinct(), list(self.keys), "left_anti").select(*batch.columns)

@@ -25,8 +25,8 @@ def _field_text(c: Column, is_time: bool) -> Column:
     return F.date_format(c, _TEXT_FORMAT) if is_time else c.cast("string")
 
 
-def encode_status(df: DataFrame, times_typed: bool = True) -> Column:
-    """JSON text ``{"data": {...seven fields...}}`` for each row.
+def status_json(times_typed: bool = True) -> Column:
+    """JSON text ``{"data": {...seven fields...}}`` of the row's status fields.
 
     NULL fields are written as JSON ``null`` (never left out), so a decoder can
     tell an explicit null from a missing key. Typed times are written as
@@ -37,6 +37,11 @@ def encode_status(df: DataFrame, times_typed: bool = True) -> Column:
     return F.to_json(F.struct(F.struct(*fields).alias("data")), {"ignoreNullFields": "false"})
 
 
+def encode_status(df: DataFrame, times_typed: bool = True) -> DataFrame:
+    """Add ``value``: each row's seven status fields as a status message."""
+    return df.withColumn("value", status_json(times_typed))
+
+
 def parse_envelope(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_valid`` (the body is UTF-8 holding exactly one JSON value),
     ``_object`` (that value is an object) and ``_data`` (its ``data`` object as

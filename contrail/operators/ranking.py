@@ -91,7 +91,7 @@ def sort_rows(spark: SparkSession, df: DataFrame, order: list[Column],
 
 
 def top_distinct(df: DataFrame, key: str, order: list[Column], k: int,
-                 max_rows: int = 1_000_000) -> DataFrame:
+                 max_rows: int = 1_000_000, copies_identical: bool = True) -> DataFrame:
     """The first ``k`` distinct ``key`` values in ``order``, one row each.
 
     Copies of a row sit next to each other in the order, so the top ``k``
@@ -99,15 +99,20 @@ def top_distinct(df: DataFrame, key: str, order: list[Column], k: int,
     starts at ``k`` and grows fourfold until it covers ``k`` keys or the
     whole input. Each try is a cheap top-n. Past ``max_rows`` (a key copied
     very many times) the exact fallback deduplicates the whole input first.
+    Rows sharing a key are whole-row copies unless ``copies_identical`` is
+    false.
     """
+    def one_per_key(rows: DataFrame) -> DataFrame:
+        return rows.distinct() if copies_identical else rows.dropDuplicates([key])
+
     n = k
     while n <= max_rows:
         candidates = df.orderBy(*order).limit(n)
         keys, rows = candidates.agg(F.count_distinct(key), F.count(F.lit(1))).first()
         if keys >= k or rows < n:
-            return candidates.dropDuplicates([key]).orderBy(*order).limit(k)
+            return one_per_key(candidates).orderBy(*order).limit(k)
         n *= 4
-    return df.dropDuplicates([key]).orderBy(*order).limit(k)
+    return one_per_key(df).orderBy(*order).limit(k)
 
 
 def top_delayed_flights(df: DataFrame, k: int = 100) -> DataFrame:

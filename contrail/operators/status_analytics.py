@@ -104,17 +104,18 @@ def status_change_events(records: DataFrame, slice_unit: str = "hour") -> DataFr
         F.date_trunc(slice_unit, "msg_ts").alias("_slice"))
     order = ["msg_ts", "msg_partition", "msg_offset"]
     in_slice = Window.partitionBy("flight_key", "_slice").orderBy(*order)
+    # One sort serves both: the previous status inside the slice, and which
+    # record closes the slice (it has no successor).
     with_prev = base.withColumns({
         "_prev_status": F.lag("status").over(in_slice),
         "_first_in_slice": F.row_number().over(in_slice) == 1,
+        "_last_in_slice": F.lead(F.lit(1)).over(in_slice).isNull(),
     })
-    last_of_slice = (base.groupBy("flight_key", "_slice")
-                     .agg(F.max(F.struct(*order, "status")).alias("_last")))
     per_flight = Window.partitionBy("flight_key").orderBy("_slice")
-    carried = last_of_slice.select(
-        "flight_key", "_slice",
-        F.lag(F.col("_last.status")).over(per_flight).alias("_carried_status"),
-        (F.lag("_slice").over(per_flight).isNull()).alias("_first_slice"))
+    carried = (with_prev.where("_last_in_slice").select("flight_key", "_slice", "status")
+               .select("flight_key", "_slice",
+                       F.lag("status").over(per_flight).alias("_carried_status"),
+                       F.lag("_slice").over(per_flight).isNull().alias("_first_slice")))
     joined = with_prev.join(carried, ["flight_key", "_slice"], "left")
     previous = F.when(F.col("_first_in_slice"), F.col("_carried_status")).otherwise(F.col("_prev_status"))
     is_first = F.col("_first_in_slice") & F.col("_first_slice")

@@ -38,8 +38,8 @@ def feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct topic record decoded into the envelope's seven fields."""
-    feed = messages.distinct_positions(feed_batch(spark, base_dir))
-    return messages.decode_status(feed.select(*POSITION, "value"))
+    feed = messages.distinct_positions(feed_batch(spark, base_dir).select(*POSITION, "value"))
+    return messages.decode_status(feed)
 
 
 READ_STATUS_FEED_SQL = """
@@ -60,7 +60,7 @@ def status_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def encode_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status table rows encoded as status messages."""
     store = read_table(spark, base_dir, STATUS_STORE)
-    return store.select(*POSITION, messages.encode_status(store).alias("value"))
+    return messages.encode_status(store).select(*POSITION, "value")
 
 
 # -- status table jobs -----------------------------------------------------------

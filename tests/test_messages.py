@@ -117,7 +117,7 @@ def test_encode_then_flatten_gives_back_the_row(spark, odd):
         assert list(obj) == ["data"] and set(obj["data"]) == set(ref.FIELDS)
     flat = messages.flatten_status(
         store.select("msg_partition", "msg_offset",
-                     messages.encode_status(store).cast("binary").alias("value"),
+                     messages.status_json().cast("binary").alias("value"),
                      *[F.col(c).alias(f"orig_{c}") for c in ref.FIELDS]),
         keep=("msg_partition", "msg_offset", *[f"orig_{c}" for c in ref.FIELDS]))
     bad = flat.where(F.col("reject_reason").isNotNull()).count()

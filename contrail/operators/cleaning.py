@@ -135,12 +135,20 @@ def cast_timestamp(df: DataFrame, col: str = FL_DATE) -> DataFrame:
     return df.withColumn(name, readable_date_time(_c(name)))
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
-    """Rename columns, matching the old names without regard to case; each
-    renamed column keeps its position."""
+def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None,
+                   keep_position: bool = True) -> DataFrame:
+    """Rename columns, matching the old names without regard to case.
+
+    Renamed columns keep their position, or move to the end, in mapping
+    order, when ``keep_position`` is false.
+    """
     mapping = {DEP_DELAY: "departure_delay"} if mapping is None else mapping
     resolved = {_field(df, old).name: new for old, new in mapping.items()}
-    return df.withColumnsRenamed(resolved)
+    renamed = df.withColumnsRenamed(resolved)
+    if keep_position:
+        return renamed
+    moved = list(resolved.values())
+    return renamed.select(*[_c(c) for c in renamed.columns if c not in moved], *[_c(c) for c in moved])
 
 
 def dedupe_flights(df: DataFrame, key: str = FLIGHT_ID, copies_identical: bool = True) -> DataFrame:

@@ -90,6 +90,8 @@ def test_rename_is_case_insensitive_and_keeps_position(spark):
     df = flights(spark, [(1,)])
     out = cleaning.rename_columns(df, {"dep_delay": "departure_delay"})
     assert out.columns[5] == "departure_delay" and "DEP_DELAY" not in out.columns
+    moved = cleaning.rename_columns(df, {"dep_delay": "departure_delay"}, keep_position=False)
+    assert moved.columns == [c for c in df.columns if c != "DEP_DELAY"] + ["departure_delay"]
 
 
 def test_quarantine_reasons(spark):

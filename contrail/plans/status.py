@@ -188,3 +188,123 @@ def publish_status_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     sink = publish.FolderTopic(f"{work}/topic", STATUS_TOPIC)
     run_to_end(publish.publish_status(updates, sink, f"{work}/published", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/published").select("update_id", "topic", "value")
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------
+# The flattening rules stated once as a CTE chain over a view of status_feed:
+# `flat` holds one row per distinct position with its reject reason and typed
+# fields, `accepted` the accepted ones with their produce time.
+
+_FIELDS_SQL = ("flight_number", "departure_city", "arrival_city", "departure_time",
+               "arrival_time", "status", "gate")
+_TIME_PATTERN_SQL = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?'"
+
+
+def _text_sql(name: str) -> str:
+    return f"json_extract_string(data, '$.{name}') AS {name}_text"
+
+
+def _time_sql(name: str) -> str:
+    return (f"CASE WHEN regexp_full_match({name}_text, {_TIME_PATTERN_SQL}) "
+            f"THEN TRY_CAST({name}_text AS TIMESTAMP) END AS {name}_ts")
+
+
+_KEYS_SQL = "[" + ", ".join(f"'{f}'" for f in _FIELDS_SQL) + "]"
+
+FLAT_STATUS_CTE = f"""
+feed AS (SELECT DISTINCT msg_partition, msg_offset, msg_ts, value FROM status_feed),
+body AS (SELECT *, try(decode(value)) AS body FROM feed),
+checked AS (SELECT *, coalesce(json_valid(body), false) AS valid FROM body),
+enveloped AS (
+  SELECT *, CASE WHEN valid AND json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'OBJECT'
+                 THEN json_extract(body, '$.data') END AS data
+  FROM checked),
+texts AS (
+  SELECT *, list_has_all(json_keys(data), {_KEYS_SQL}) AS has_all,
+         {', '.join(_text_sql(f) for f in _FIELDS_SQL)}
+  FROM enveloped),
+typed AS (SELECT *, {_time_sql('departure_time')}, {_time_sql('arrival_time')} FROM texts),
+flat AS (
+  SELECT *, CASE WHEN NOT valid THEN 'malformed_json'
+                 WHEN data IS NULL THEN 'missing_envelope'
+                 WHEN NOT has_all THEN 'missing_field'
+                 WHEN (departure_time_text IS NOT NULL AND departure_time_ts IS NULL)
+                   OR (arrival_time_text IS NOT NULL AND arrival_time_ts IS NULL) THEN 'bad_timestamp'
+            END AS reject_reason
+  FROM typed),
+accepted AS (
+  SELECT msg_partition, msg_offset, msg_ts, flight_number_text AS flight_number,
+         departure_city_text AS departure_city, arrival_city_text AS arrival_city,
+         departure_time_ts AS departure_time, arrival_time_ts AS arrival_time,
+         status_text AS status, gate_text AS gate,
+         NULLIF(regexp_replace(flight_number_text, '^\\s+|\\s+$', '', 'g'), '') AS flight_key,
+         lower(regexp_replace(status_text, '^\\s+|\\s+$', '', 'g')) AS status_norm
+  FROM flat WHERE reject_reason IS NULL)
+"""
+
+FLATTEN_STATUS_SQL = f"""
+WITH {FLAT_STATUS_CTE}
+SELECT msg_partition, msg_offset,
+       {', '.join(f"CASE WHEN reject_reason IS NULL THEN {f}_{'ts' if f.endswith('_time') else 'text'} END AS {f}" for f in _FIELDS_SQL)},
+       reject_reason
+FROM flat
+"""
+
+STATUS_REJECT_SUMMARY_SQL = f"""
+WITH {FLAT_STATUS_CTE}
+SELECT r.reject_reason, count(f.reject_reason) AS records
+FROM (VALUES ('malformed_json'), ('missing_envelope'), ('missing_field'), ('bad_timestamp')) AS r(reject_reason)
+LEFT JOIN flat f ON f.reject_reason = r.reject_reason
+GROUP BY r.reject_reason
+"""
+
+REJECTED_STATUS_SQL = f"""
+WITH {FLAT_STATUS_CTE}
+SELECT msg_partition, msg_offset, value, reject_reason FROM flat WHERE reject_reason IS NOT NULL
+"""
+
+INGESTED_STATUS_SQL = f"""
+WITH {FLAT_STATUS_CTE}
+SELECT CAST(NULL AS INTEGER) AS id, flight_number, departure_city, arrival_city, departure_time,
+       arrival_time, status, gate, msg_partition, msg_offset
+FROM accepted
+"""
+
+CURRENT_FLIGHT_STATUS_SQL = f"""
+WITH {FLAT_STATUS_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY flight_key
+                               ORDER BY msg_ts DESC, msg_partition DESC, msg_offset DESC) AS rn
+  FROM accepted WHERE flight_key IS NOT NULL)
+SELECT flight_key AS flight_number, departure_city, arrival_city, departure_time, arrival_time,
+       status, gate, msg_ts AS last_msg_ts, msg_partition, msg_offset
+FROM ranked WHERE rn = 1
+"""
+
+STATUS_COUNTS_PER_HOUR_SQL = f"""
+WITH {FLAT_STATUS_CTE}
+SELECT date_trunc('hour', msg_ts) AS window_start, status_norm AS status, count(*) AS messages
+FROM accepted GROUP BY ALL
+"""
+
+STATUS_CHANGE_EVENTS_SQL = f"""
+WITH {FLAT_STATUS_CTE},
+ordered AS (
+  SELECT *, lag(status) OVER w AS previous_status, lag(status_norm) OVER w AS previous_norm,
+         row_number() OVER w AS seq
+  FROM accepted WHERE flight_key IS NOT NULL
+  WINDOW w AS (PARTITION BY flight_key ORDER BY msg_ts, msg_partition, msg_offset))
+SELECT flight_key AS flight_number, msg_partition, msg_offset, msg_ts,
+       CASE WHEN seq > 1 THEN previous_status END AS previous_status, status
+FROM ordered
+WHERE seq = 1 OR previous_norm IS DISTINCT FROM status_norm
+"""
+
+CANCELLED_FLIGHTS_BY_DAY_SQL = f"""
+WITH {FLAT_STATUS_CTE}
+SELECT CAST(departure_time AS DATE) AS departure_date, count(DISTINCT flight_key) AS cancelled_flights,
+       count(*) AS cancellation_messages
+FROM accepted
+WHERE flight_key IS NOT NULL AND status_norm = 'cancelled' AND departure_time IS NOT NULL
+GROUP BY ALL
+"""

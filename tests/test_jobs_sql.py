@@ -20,6 +20,14 @@ CASES = {
     "sql_table_schema": (sql.sql_table_schema, sql.SQL_TABLE_SCHEMA_SQL),
     "catalog_context": (sql.catalog, sql.CATALOG_CONTEXT_SQL),
     "read_status_feed": (status.read_status_feed, status.READ_STATUS_FEED_SQL),
+    "flatten_status": (status.flatten_status, status.FLATTEN_STATUS_SQL),
+    "status_reject_summary": (status.status_reject_summary, status.STATUS_REJECT_SUMMARY_SQL),
+    "rejected_status": (status.rejected_status, status.REJECTED_STATUS_SQL),
+    "ingest_status_feed": (status.ingest_status_feed, status.INGESTED_STATUS_SQL),
+    "current_flight_status": (status.current_flight_status, status.CURRENT_FLIGHT_STATUS_SQL),
+    "status_counts_per_hour": (status.status_counts_per_hour, status.STATUS_COUNTS_PER_HOUR_SQL),
+    "status_change_events": (status.status_change_events, status.STATUS_CHANGE_EVENTS_SQL),
+    "cancelled_flights_by_day": (status.cancelled_flights_by_day, status.CANCELLED_FLIGHTS_BY_DAY_SQL),
 }
 
 
@@ -32,7 +40,9 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_equals_reference_sql(spark, odd, name):
+@pytest.mark.parametrize("table", ["odd", "sf0001"])
+def test_equals_reference_sql(spark, request, table, name):
+    odd = request.getfixturevalue(table)
     query, text = CASES[name]
     con = duckdb.connect()
     for t in TABLES:

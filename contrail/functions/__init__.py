@@ -4,11 +4,11 @@ from contrail.functions.dates import (decimal_hour, readable_date_time,
                                       readable_message_time)
 from contrail.functions.labels import severity_label
 from contrail.functions.stats import safe_corr
-from contrail.functions.json import (envelope_fields, is_object_text,
-                                     is_single_json_value, utf8_text)
+from contrail.functions.json import (envelope_fields, is_single_json_value,
+                                     parse_envelopes, utf8_text)
 
 __all__ = [
     "decimal_hour", "readable_date_time", "readable_message_time",
-    "severity_label", "safe_corr", "envelope_fields", "is_object_text",
-    "is_single_json_value", "utf8_text",
+    "severity_label", "safe_corr", "envelope_fields", "is_single_json_value",
+    "parse_envelopes", "utf8_text",
 ]

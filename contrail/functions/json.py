@@ -66,20 +66,6 @@ def parse_envelopes(text: Column) -> Column:
                        STRICT_JSON)
 
 
-def is_object_text(text: Column) -> Column:
-    """True when the first non-white-space character is ``{``."""
-    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
-
-
-def envelope_map(text: Column) -> Column:
-    """The ``data`` object as a map of key to text (NULL when not an object).
-
-    Strings come back unescaped and exactly as sent, JSON numbers as their
-    JSON text, explicit ``null`` as a present key with a NULL value.
-    """
-    return F.from_json(text, _ENVELOPE_SCHEMA, STRICT_JSON).getField("data")
-
-
 def envelope_fields(data: Column) -> Column:
     """The seven status fields of an envelope map, as a struct of text."""
     return F.struct(*[data.getItem(name).alias(name) for name in STATUS_FIELDS])

@@ -240,3 +240,24 @@ def test_tail_decodes_every_record(spark, odd):
     want = sorted((p, o, repr(ref.decode(v))) for p, o, _, v in rows)
     assert sorted((r["msg_partition"], r["msg_offset"],
                    repr(None if r["data"] is None else tuple(r["data"]))) for r in got) == want
+
+
+def test_stream_views_equal_batch_operators(spark, odd, split_feed):
+    from contrail.operators.messages import flatten_status
+    work = tempfile.mkdtemp(prefix="contrail-batch-")
+    run_to_end(status_views.track_status_analytics(_stream(spark, odd, split_feed, "many"), work,
+                                                   f"{work}/ck"))
+    run_to_end(status_views.track_current_status(_stream(spark, odd, split_feed, "many"),
+                                                 f"{work}/current", f"{work}/ck2"))
+    feed = spark.read.parquet(os.path.join(odd, "status_feed.parquet")).distinct()
+    records = (flatten_status(feed, keep=("msg_partition", "msg_offset", "msg_ts"))
+               .where("reject_reason IS NULL").drop("reject_reason"))
+    same = lambda a, b: Counter(map(tuple, a.collect())) == Counter(map(tuple, b.select(*a.columns).collect()))
+    assert same(sa.status_counts_per_hour(records), status_views.counts_per_hour(spark, work))
+    assert same(sa.cancelled_flights_by_day(records), status_views.cancelled_by_day(spark, work))
+    assert same(sa.status_change_events(records), status_views.change_events(spark, work))
+    assert same(sa.latest_by_flight(records), status_views.current_status(spark, f"{work}/current"))
+    batch = {r[0]: r[1] for r in sa.approx_distinct_flights(records).collect()}
+    stream = {r[0]: r[1] for r in status_views.distinct_flights_by_day(spark, work).collect()}
+    assert set(batch) == set(stream)
+    assert all(abs(batch[d] - stream[d]) <= max(1, 0.05 * stream[d]) for d in batch)

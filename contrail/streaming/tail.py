@@ -10,19 +10,34 @@ from contrail.streaming.ledger import write_batch
 from contrail.streaming.runner import start_batches
 
 
+def format_record(row) -> str:
+    """One console line per record: position, produce time and the decoded
+    fields (``-`` when the body could not be decoded)."""
+    data = "-" if row["data"] is None else ", ".join(
+        f"{k}={v!r}" for k, v in row["data"].asDict().items())
+    return f"{row['msg_partition']}:{row['msg_offset']} {row['msg_ts']} {data}"
+
+
 def tail_status(stream: DataFrame, checkpoint: str, sink_path: str | None = None,
-                show_rows: int = 20, available_now: bool = True,
-                every: str | None = None) -> StreamingQuery:
-    """Decode each record (``data`` NULL for a bad body, nothing stops) and
-    print each micro-batch on the console, ``show_rows`` rows per batch; the
-    full decoded batches go to ``sink_path`` when given."""
+                show_rows: int | None = None, available_now: bool = True,
+                every: str | None = None, out=print) -> StreamingQuery:
+    """Decode each record (``data`` NULL for a bad body; nothing stops the
+    stream) and show it on the console as its micro-batch arrives.
+
+    Records reach the driver one partition at a time, so a micro-batch is
+    never held whole; bound micro-batches at the source (``max_per_trigger``)
+    to bound each display. ``show_rows`` limits the lines per micro-batch,
+    and ``sink_path`` also keeps every decoded batch.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_status(batch)
         if sink_path:
             write_batch(decoded, sink_path, batch_id)
             decoded = batch.sparkSession.read.parquet(f"{sink_path.rstrip('/')}/batch_id={batch_id}")
-        print(f"-- status records, batch {batch_id}")
-        decoded.show(show_rows, truncate=False)
+        out(f"-- status records, batch {batch_id}")
+        shown = decoded if show_rows is None else decoded.limit(show_rows)
+        for row in shown.toLocalIterator():
+            out(format_record(row))
 
     return start_batches(stream, handle, checkpoint, available_now=available_now, every=every)

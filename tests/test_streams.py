@@ -232,11 +232,13 @@ def test_publish_sends_each_update_once(spark, odd):
 
 def test_tail_decodes_every_record(spark, odd):
     work = tempfile.mkdtemp(prefix="contrail-tail-")
+    lines = []
     run_to_end(tail.tail_status(read_status_stream(spark, odd, file_glob="status_feed.parquet"),
-                                f"{work}/ck", sink_path=f"{work}/decoded", show_rows=3))
+                                f"{work}/ck", sink_path=f"{work}/decoded", out=lines.append))
     got = spark.read.parquet(f"{work}/decoded").collect()
     rows = feed_rows(odd)
     assert len(got) == len(rows)
+    assert len([line for line in lines if not line.startswith("--")]) == len(rows)
     want = sorted((p, o, repr(ref.decode(v))) for p, o, _, v in rows)
     assert sorted((r["msg_partition"], r["msg_offset"],
                    repr(None if r["data"] is None else tuple(r["data"]))) for r in got) == want
@@ -261,3 +263,16 @@ def test_stream_views_equal_batch_operators(spark, odd, split_feed):
     stream = {r[0]: r[1] for r in status_views.distinct_flights_by_day(spark, work).collect()}
     assert set(batch) == set(stream)
     assert all(abs(batch[d] - stream[d]) <= max(1, 0.05 * stream[d]) for d in batch)
+
+
+def test_replayed_analytics_batch_counts_once(spark, odd, accepted):
+    from contrail.streaming.status_views import analytics_batch, counts_per_hour
+    work = tempfile.mkdtemp(prefix="contrail-replay-views-")
+    feed = spark.read.parquet(os.path.join(odd, "status_feed.parquet"))
+    first, second = feed.randomSplit([0.5, 0.5], seed=7)
+    analytics_batch(first, 0, work, ("counts_per_hour",))
+    analytics_batch(first, 0, work, ("counts_per_hour",))
+    analytics_batch(second, 1, work, ("counts_per_hour",))
+    analytics_batch(feed, 2, work, ("counts_per_hour",))
+    total = sum(r["messages"] for r in counts_per_hour(spark, work).collect())
+    assert total == len(accepted)

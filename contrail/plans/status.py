@@ -15,8 +15,9 @@ from contrail.operators import messages, status_analytics
 from contrail.schemas import POSITION, STATUS_FIELDS, STATUS_TOPIC
 from contrail.session import work_dir
 from contrail.sources.status_table import ParquetTarget, StatusTarget
-from contrail.sources.status_topic import read_status_batch, read_status_stream
-from contrail.sources.tables import read_table, table_path
+from contrail.sources.status_topic import read_status_batch
+from contrail.schemas import STATUS_FEED_SCHEMA
+from contrail.sources.tables import read_table, stream_table, table_path
 from contrail.streaming import ingest, publish, status_views, tail
 from contrail.streaming.runner import run_to_end
 
@@ -31,7 +32,8 @@ def feed_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The captured topic in ``base_dir`` as a stream from its first record."""
-    return read_status_stream(spark, base_dir, file_glob=f"{STATUS_FEED}.parquet")
+    return stream_table(spark, base_dir, STATUS_FEED, STATUS_FEED_SCHEMA).select(
+        *STATUS_FEED_SCHEMA.fieldNames())
 
 
 # -- batch decoding --------------------------------------------------------------
@@ -182,9 +184,7 @@ def publish_status_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
     work = work_dir(spark, "publish_status_updates")
     source = read_table(spark, base_dir, STATUS_UPDATES)
-    updates = (spark.readStream.schema(source.schema)
-               .option("pathGlobFilter", f"{STATUS_UPDATES}.parquet").parquet(base_dir)
-               .select("update_id", *FIELDS))
+    updates = stream_table(spark, base_dir, STATUS_UPDATES, source.schema).select("update_id", *FIELDS)
     sink = publish.FolderTopic(f"{work}/topic", STATUS_TOPIC)
     run_to_end(publish.publish_status(updates, sink, f"{work}/published", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/published").select("update_id", "topic", "value")

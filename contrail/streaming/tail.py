@@ -37,7 +37,7 @@ def tail_status(stream: DataFrame, checkpoint: str, sink_path: str | None = None
             decoded = batch.sparkSession.read.parquet(f"{sink_path.rstrip('/')}/batch_id={batch_id}")
         out(f"-- status records, batch {batch_id}")
         shown = decoded if show_rows is None else decoded.limit(show_rows)
-        for row in shown.toLocalIterator():
+        for row in shown.toLocalIterator(prefetchPartitions=True):
             out(format_record(row))
 
     return start_batches(stream, handle, checkpoint, available_now=available_now, every=every)

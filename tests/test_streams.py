@@ -276,3 +276,12 @@ def test_replayed_analytics_batch_counts_once(spark, odd, accepted):
     analytics_batch(feed, 2, work, ("counts_per_hour",))
     total = sum(r["messages"] for r in counts_per_hour(spark, work).collect())
     assert total == len(accepted)
+
+
+def test_tables_stored_as_folders_stream_too(spark, odd):
+    from contrail.plans import status as plans
+    base = tempfile.mkdtemp(prefix="contrail-folders-")
+    spark.read.parquet(os.path.join(odd, "status_feed.parquet")).repartition(3) \
+        .write.parquet(os.path.join(base, "status_feed.parquet"))
+    landed = plans.read_status_feed(spark, base)
+    assert landed.count() == len({(p, o) for p, o, _, _ in feed_rows(odd)})

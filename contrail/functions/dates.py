@@ -1,6 +1,6 @@
 """Date and time parsing for dirty exports and messages.
 
-``try_cast`` alone is too lenient for the history and message contracts: it
+``try_cast`` alone is too lenient for flight dates and message times: it
 accepts a bare date where a time is required and ignores padding. Each parser
 here first checks the exact text shape with a pattern and then lets
 ``try_cast`` reject impossible calendar values (30 February, hour 24), so

@@ -87,7 +87,7 @@ def approx_distinct_flights(records: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("flight_key", rsd).alias("distinct_flights")))
 
 
-def status_change_events(records: DataFrame, slice_unit: str = "hour") -> DataFrame:
+def status_change_events(records: DataFrame, slice_unit: str = "minute") -> DataFrame:
     """An event for each record whose status differs from the flight's
     previous record (trimmed, case ignored, NULL equal only to NULL), and for
     each flight's first record.
@@ -95,7 +95,8 @@ def status_change_events(records: DataFrame, slice_unit: str = "hour") -> DataFr
     Each flight's records are ordered by ``(msg_ts, msg_partition,
     msg_offset)``. The ordering window runs per flight and time slice
     (``slice_unit`` of ``msg_ts``), so even a flight holding a third of all
-    records is spread over many tasks. The first record of a slice takes its
+    records is spread over many tasks, and one task only ever holds a flight's
+    records of one minute (by default). The first record of a slice takes its
     previous status from the last record of the flight's nearest earlier
     slice: one summary row per flight and slice, ordered per flight.
     """

@@ -55,7 +55,7 @@ def test_jdbc_partitioned_read_keeps_every_row(spark, odd):
     url = derby_url()
     store.write.jdbc(url, "flights", properties=DERBY)
     back = scan_jdbc(spark, url, "flights", DERBY, partition_column="msg_offset", num_partitions=4)
-    assert back.rdd.getNumPartitions() == 4
+    assert back.rdd.getNumPartitions() == 5
     assert back.schema.simpleString() == store.schema.simpleString()
     assert sorted(map(str, back.collect())) == sorted(map(str, store.collect()))
     assert store.where(F.col("msg_offset").isNull()).count() > 0
@@ -95,3 +95,13 @@ def test_repair_removes_position_copies_and_is_idempotent(spark, odd):
     twice = sorted(map(str, plans.repair_status_table(spark, target).collect()))
     assert once == twice
     assert sorted(map(str, without_position_copies(target.read(spark)).collect())) == once
+
+
+def test_slices_cover_every_value_once(spark):
+    from contrail.sources.jdbc import slice_predicates
+    preds = slice_predicates("c", 3, 17, 4)
+    assert preds[-1] == "c IS NULL" and len(preds) == 5
+    values = spark.createDataFrame([(v,) for v in range(3, 18)] + [(None,)], "c long")
+    hits = [r["c"] for p in preds for r in values.where(p).collect()]
+    assert sorted(hits, key=lambda v: -1 if v is None else v) == [None] + list(range(3, 18))
+    assert slice_predicates("c", 5, 5, 8) == ["c >= 5 AND c < 6", "c IS NULL"]

@@ -242,3 +242,12 @@ def monthly_on_time_rate(df: DataFrame, on_time_within: int = 15) -> DataFrame:
     return (df.where(ts.isNotNull())
             .groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"))
             .agg(F.count(F.lit(1)).alias("flights"), *on_time_columns(on_time_within)))
+
+
+def delay_by_day_of_week(df: DataFrame) -> DataFrame:
+    """``(day_of_week, flights, avg_dep_delay, avg_arr_delay)`` per ISO
+    weekday (1 is Monday, 7 Sunday) of readable flight dates."""
+    ts = readable_date_time(FL_DATE)
+    return (df.where(ts.isNotNull())
+            .groupBy((F.weekday(ts) + 1).alias("day_of_week"))
+            .agg(F.count(F.lit(1)).alias("flights"), avg_dep(), avg_arr()))

@@ -125,3 +125,33 @@ def status_change_events(records: DataFrame, slice_unit: str = "minute") -> Data
             .where(changed)
             .select(F.col("flight_key").alias("flight_number"), "msg_partition", "msg_offset",
                     "msg_ts", "previous_status", "status"))
+
+
+def late_records(feed: DataFrame, slice_size: int = 100_000) -> DataFrame:
+    """``(msg_partition, records, late_records, max_lateness_seconds)``: per
+    topic partition, records produced earlier than some record at a lower
+    offset of the same partition, and by how much at most.
+
+    A running maximum of ``msg_ts`` in offset order would put each topic
+    partition into one task. Instead offsets are cut into slices of
+    ``slice_size``: the running maximum runs per slice, and each slice starts
+    from the maximum of all earlier slices (one row per slice, ordered per
+    topic partition). One row per source position; copies count once.
+    """
+    recs = (feed.select("msg_partition", "msg_offset", "msg_ts").distinct()
+            .withColumn("_slice", F.floor(F.col("msg_offset") / slice_size)))
+    before = Window.partitionBy("msg_partition", "_slice").orderBy("msg_offset") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = recs.withColumn("_max_before", F.max("msg_ts").over(before))
+    slices = recs.groupBy("msg_partition", "_slice").agg(F.max("msg_ts").alias("_slice_max"))
+    earlier_slices = Window.partitionBy("msg_partition").orderBy("_slice") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select("msg_partition", "_slice",
+                            F.max("_slice_max").over(earlier_slices).alias("_carried"))
+    joined = in_slice.join(carried, ["msg_partition", "_slice"], "left")
+    earlier = F.greatest("_max_before", "_carried")
+    lateness = F.timestamp_diff("MICROSECOND", F.col("msg_ts"), earlier) / 1e6
+    late = F.coalesce(F.col("msg_ts") < earlier, F.lit(False))
+    return (joined.groupBy("msg_partition")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records"),
+                 F.max(F.when(late, lateness)).alias("max_lateness_seconds")))

@@ -528,3 +528,15 @@ SELECT CAST(year({READABLE_TS_SQL}) AS INTEGER) AS year, {MONTH_SQL} AS month, c
        {ON_TIME_SQL}
 FROM flight_log WHERE {READABLE_TS_SQL} IS NOT NULL GROUP BY ALL
 """
+
+
+def delay_by_day_of_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flights and mean delays per ISO weekday."""
+    return metrics.delay_by_day_of_week(flight_log(spark, base_dir))
+
+
+DELAY_BY_DAY_OF_WEEK_SQL = f"""
+SELECT CAST(isodow({READABLE_TS_SQL}) AS INTEGER) AS day_of_week, count(*) AS flights,
+       avg(DEP_DELAY) AS avg_dep_delay, avg(ARR_DELAY) AS avg_arr_delay
+FROM flight_log WHERE {READABLE_TS_SQL} IS NOT NULL GROUP BY ALL
+"""

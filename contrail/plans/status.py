@@ -65,6 +65,26 @@ def encode_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return messages.encode_status(store).select(*POSITION, "value")
 
 
+def late_status_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition, records produced earlier than a record at a lower
+    offset, and the greatest such lateness in seconds."""
+    return status_analytics.late_records(feed_batch(spark, base_dir))
+
+
+LATE_STATUS_RECORDS_SQL = """
+WITH recs AS (SELECT DISTINCT msg_partition, msg_offset, msg_ts FROM status_feed),
+marked AS (
+  SELECT *, max(msg_ts) OVER (PARTITION BY msg_partition ORDER BY msg_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM recs)
+SELECT msg_partition, count(*) AS records,
+       count(*) FILTER (WHERE msg_ts < earlier) AS late_records,
+       max(CASE WHEN msg_ts < earlier THEN date_diff('microsecond', msg_ts, earlier) / 1e6 END)
+         AS max_lateness_seconds
+FROM marked GROUP BY ALL
+"""
+
+
 # -- status table jobs -----------------------------------------------------------
 
 def create_status_table(spark: SparkSession, target: StatusTarget) -> DataFrame:

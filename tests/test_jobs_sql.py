@@ -28,6 +28,7 @@ CASES = {
     "status_counts_per_hour": (status.status_counts_per_hour, status.STATUS_COUNTS_PER_HOUR_SQL),
     "status_change_events": (status.status_change_events, status.STATUS_CHANGE_EVENTS_SQL),
     "cancelled_flights_by_day": (status.cancelled_flights_by_day, status.CANCELLED_FLIGHTS_BY_DAY_SQL),
+    "late_status_records": (status.late_status_records, status.LATE_STATUS_RECORDS_SQL),
 }
 
 

@@ -285,3 +285,11 @@ def test_tables_stored_as_folders_stream_too(spark, odd):
         .write.parquet(os.path.join(base, "status_feed.parquet"))
     landed = plans.read_status_feed(spark, base)
     assert landed.count() == len({(p, o) for p, o, _, _ in feed_rows(odd)})
+
+
+def test_late_records_do_not_depend_on_slicing(spark, odd):
+    feed = spark.read.parquet(os.path.join(odd, "status_feed.parquet"))
+    whole = sorted(map(tuple, sa.late_records(feed, slice_size=10**12).collect()))
+    sliced = sorted(map(tuple, sa.late_records(feed, slice_size=7).collect()))
+    assert whole == sliced
+    assert sum(r[2] for r in whole) > 0

@@ -30,11 +30,15 @@ def read_status_stream(spark: SparkSession, source_dir: str | None = None,
                        file_glob: str | None = None,
                        kafka_options: dict[str, str] | None = None,
                        topic: str = STATUS_TOPIC,
-                       max_per_trigger: int | None = None) -> DataFrame:
+                       max_per_trigger: int | None = None,
+                       min_partitions: int | None = None) -> DataFrame:
     """Subscribe to the status topic from its earliest record.
 
     ``max_per_trigger`` bounds a micro-batch (offsets for Kafka, files for a
     captured folder) so a backlog is worked off in steady, restartable steps.
+    ``min_partitions`` lets Kafka split each topic partition's offset range
+    over several tasks, so a topic with few partitions still parses in
+    parallel without a shuffle.
     """
     if kafka_options is not None:
         reader = (spark.readStream.format("kafka").options(**kafka_options)
@@ -42,6 +46,8 @@ def read_status_stream(spark: SparkSession, source_dir: str | None = None,
                   .option("failOnDataLoss", "false"))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
         return from_kafka_records(reader.load())
     if source_dir is None:
         raise ValueError("give a captured topic folder or Kafka options")

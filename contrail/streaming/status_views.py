@@ -25,7 +25,7 @@ from contrail.operators import status_analytics as sa
 from contrail.operators.messages import flatten_status
 from contrail.schemas import POSITION, STATUS_FIELDS
 from contrail.streaming.ledger import position_ledger, read_batches, write_batch
-from contrail.streaming.runner import start_batches
+from contrail.streaming.runner import spread, start_batches
 
 CURRENT_COLUMNS = ("flight_number", "departure_city", "arrival_city", "departure_time",
                    "arrival_time", "status", "gate", "last_msg_ts", "msg_partition", "msg_offset")
@@ -63,15 +63,15 @@ def _latest_rows(rows: DataFrame) -> DataFrame:
 
 
 def merge_current(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Merge a micro-batch of accepted records into the status table on the
-    flight number.
+    """Merge the accepted records of a micro-batch of topic records into the
+    status table on the flight number.
 
     Version ``N`` is the latest record per flight over version ``N-1`` and the
     batch, written as its own folder; a replayed batch rewrites the same
     version, and a late record never displaces a newer one.
     """
     spark = batch.sparkSession
-    records = sa.keyed(batch).select(
+    records = sa.keyed(accepted_records(spread(batch))).select(
         F.col("flight_key").alias("flight_number"),
         *[c for c in STATUS_FIELDS if c != "flight_number"],
         F.col("msg_ts").alias("last_msg_ts"), "msg_partition", "msg_offset")
@@ -88,7 +88,7 @@ def merge_current(batch: DataFrame, batch_id: int, path: str) -> None:
 def track_current_status(stream: DataFrame, table_path: str, checkpoint: str,
                          available_now: bool = True, every: str | None = None) -> StreamingQuery:
     """Keep ``table_path`` holding each flight's current status."""
-    return start_batches(accepted_records(stream),
+    return start_batches(stream,
                          lambda b, i: merge_current(b, i, table_path), checkpoint,
                          available_now=available_now, every=every)
 
@@ -103,7 +103,7 @@ def _paths(work: str) -> dict[str, str]:
 def analytics_batch(batch: DataFrame, batch_id: int, work: str,
                     outputs: tuple[str, ...]) -> None:
     paths = _paths(work)
-    accepted = accepted_records(batch).persist()
+    accepted = accepted_records(spread(batch)).persist()
     try:
         fresh = position_ledger(paths["ledger"]).add_new(accepted, batch_id).drop("batch_id")
     finally:

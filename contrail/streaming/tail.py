@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators.messages import decode_status
 from contrail.streaming.ledger import write_batch
-from contrail.streaming.runner import start_batches
+from contrail.streaming.runner import spread, start_batches
 
 
 def format_record(row) -> str:
@@ -31,7 +31,7 @@ def tail_status(stream: DataFrame, checkpoint: str, sink_path: str | None = None
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_status(batch)
+        decoded = decode_status(spread(batch))
         if sink_path:
             write_batch(decoded, sink_path, batch_id)
             decoded = batch.sparkSession.read.parquet(f"{sink_path.rstrip('/')}/batch_id={batch_id}")

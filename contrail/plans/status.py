@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from contrail.operators import messages, status_analytics
 from contrail.schemas import POSITION, STATUS_FIELDS, STATUS_TOPIC
 from contrail.session import work_dir
-from contrail.sources.status_table import ParquetTarget, StatusTarget
+from contrail.sources.status_table import (ParquetTarget, StatusTarget, append_rows,
+                                           create_table_if_absent)
 from contrail.sources.status_topic import read_status_batch
 from contrail.schemas import STATUS_FEED_SCHEMA
 from contrail.sources.tables import read_table, stream_table, table_path
@@ -89,9 +90,7 @@ FROM marked GROUP BY ALL
 
 def create_status_table(spark: SparkSession, target: StatusTarget) -> DataFrame:
     """Create the status table when absent; return it as it is afterwards."""
-    from contrail.schemas import STATUS_TABLE_SCHEMA
-
-    target.create_if_absent(spark, STATUS_TABLE_SCHEMA)
+    create_table_if_absent(spark, target)
     return target.read(spark)
 
 
@@ -99,7 +98,7 @@ def append_status_rows(spark: SparkSession, batch: DataFrame, target: StatusTarg
     """Plain parallel append of a batch's accepted records (one per
     position); no duplicate check. Returns the table afterwards."""
     flat = messages.flatten_status(messages.distinct_positions(batch))
-    target.append(messages.to_status_rows(flat))
+    append_rows(messages.to_status_rows(flat), target)
     return target.read(spark)
 
 

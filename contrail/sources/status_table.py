@@ -58,3 +58,18 @@ class ParquetTarget:
         """Replace the table. ``df`` must not be computed from this folder;
         checkpoint it first."""
         df.write.mode("overwrite").parquet(self.path)
+
+
+def create_table_if_absent(spark: SparkSession, target: StatusTarget,
+                           schema: T.StructType | None = None) -> None:
+    """Create ``target`` with ``schema`` (the status table's by default) when
+    it does not exist; an existing table and its rows are left alone."""
+    from contrail.schemas import STATUS_TABLE_SCHEMA
+
+    target.create_if_absent(spark, schema or STATUS_TABLE_SCHEMA)
+
+
+def append_rows(df: DataFrame, target: StatusTarget) -> None:
+    """Append ``df`` to ``target`` as one parallel write (batched inserts per
+    partition for JDBC, new files for Parquet). No duplicate check."""
+    target.append(df)

@@ -69,6 +69,16 @@ def column_means(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     return {c: row[f"m{i}"] for i, c in enumerate(cols)}
 
 
+def profile_and_means(df: DataFrame) -> tuple[dict[str, int], dict[str, float | None]]:
+    """NULL count of every column and mean of every numeric column, from one
+    aggregate over the table (one scan instead of two)."""
+    cols, numeric = df.columns, numeric_columns(df)
+    row = df.agg(*[F.count_if(_c(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
+                 *[F.avg(_present(df, c)).alias(f"m{i}") for i, c in enumerate(numeric)]).first()
+    return ({c: row[f"n{i}"] for i, c in enumerate(cols)},
+            {c: row[f"m{i}"] for i, c in enumerate(numeric)})
+
+
 def impute_mean(df: DataFrame, cols: list[str] | None = None,
                 means: dict[str, float | None] | None = None) -> DataFrame:
     """Fill missing numeric values with the column mean, keeping each type.

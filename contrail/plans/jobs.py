@@ -30,19 +30,24 @@ def clean_history_job(spark: SparkSession, source: str, output: str) -> dict[str
     text into date and time, and write the cleaned table.
 
     Writes ``<output>/null_counts`` (the profile, taken before filling) and
-    ``<output>/cleaned``. Means come from one aggregate over the whole table,
-    so the fill is a single narrow pass.
+    ``<output>/cleaned``. The profile and the means come from one aggregate
+    over the whole table, and the fill is a single narrow pass: two scans.
     """
     raw = scan_parquet(spark, source)
-    cleaning.null_counts(raw).coalesce(1).write.mode("overwrite").parquet(f"{output}/null_counts")
-    profile = spark.read.parquet(f"{output}/null_counts")
-    for row in profile.where(F.col("null_count") > 0).collect():
-        log.info("column %s holds %d NULLs", row["column_name"], row["null_count"])
-    cleaned = (raw.transform(cleaning.impute_mean)
+    counts, means = cleaning.profile_and_means(raw)
+    schema = T.StructType([T.StructField("column_name", T.StringType()),
+                           T.StructField("null_count", T.LongType())])
+    spark.createDataFrame(list(counts.items()), schema).coalesce(1) \
+        .write.mode("overwrite").parquet(f"{output}/null_counts")
+    for name, n in counts.items():
+        if n:
+            log.info("column %s holds %d NULLs", name, n)
+    cleaned = (raw.transform(cleaning.impute_mean, means=means)
                .transform(cleaning.impute_constant)
                .transform(cleaning.split_date_time))
     cleaned.write.mode("overwrite").parquet(f"{output}/cleaned")
-    return {"null_counts": profile, "cleaned": spark.read.parquet(f"{output}/cleaned")}
+    return {"null_counts": spark.read.parquet(f"{output}/null_counts"),
+            "cleaned": spark.read.parquet(f"{output}/cleaned")}
 
 
 def clean_flight_log(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -166,3 +166,11 @@ def test_repartitioning_changes_no_result(spark, odd):
     a = sorted(map(tuple, metrics.route_delay_stats(df).collect()), key=str)
     b = sorted(map(tuple, metrics.route_delay_stats(df.repartition(13, "FLIGHT_ID")).collect()), key=str)
     assert a == b
+
+
+def test_one_pass_profile_equals_separate_passes(spark, odd):
+    from contrail.plans.history import flight_log
+    df = flight_log(spark, odd)
+    counts, means = cleaning.profile_and_means(df)
+    assert counts == {r[0]: r[1] for r in cleaning.null_counts(df).collect()}
+    assert means == cleaning.column_means(df, cleaning.numeric_columns(df))

@@ -86,6 +86,17 @@ FROM marked GROUP BY ALL
 """
 
 
+ENCODE_STATUS_SQL = """
+SELECT msg_partition, msg_offset,
+       to_json({'data': {'flight_number': flight_number, 'departure_city': departure_city,
+                         'arrival_city': arrival_city,
+                         'departure_time': strftime(departure_time, '%Y-%m-%d %H:%M:%S'),
+                         'arrival_time': strftime(arrival_time, '%Y-%m-%d %H:%M:%S'),
+                         'status': status, 'gate': gate}})::VARCHAR AS value
+FROM status_store
+"""
+
+
 # -- status table jobs -----------------------------------------------------------
 
 def create_status_table(spark: SparkSession, target: StatusTarget) -> DataFrame:
@@ -209,6 +220,15 @@ def publish_status_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/published").select("update_id", "topic", "value")
 
 
+PUBLISH_STATUS_UPDATES_SQL = """
+SELECT DISTINCT update_id, 'flight_delay_updates' AS topic,
+       to_json({'data': {'flight_number': flight_number, 'departure_city': departure_city,
+                         'arrival_city': arrival_city, 'departure_time': departure_time,
+                         'arrival_time': arrival_time, 'status': status, 'gate': gate}})::VARCHAR AS value
+FROM status_updates
+"""
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------------
 # The flattening rules stated once as a CTE chain over a view of status_feed:
 # `flat` holds one row per distinct position with its reject reason and typed

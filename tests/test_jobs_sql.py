@@ -29,6 +29,8 @@ CASES = {
     "status_change_events": (status.status_change_events, status.STATUS_CHANGE_EVENTS_SQL),
     "cancelled_flights_by_day": (status.cancelled_flights_by_day, status.CANCELLED_FLIGHTS_BY_DAY_SQL),
     "late_status_records": (status.late_status_records, status.LATE_STATUS_RECORDS_SQL),
+    "encode_status": (status.encode_status, status.ENCODE_STATUS_SQL),
+    "publish_status_updates": (status.publish_status_updates, status.PUBLISH_STATUS_UPDATES_SQL),
 }
 
 

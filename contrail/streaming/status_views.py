@@ -30,6 +30,11 @@ from contrail.streaming.runner import spread, start_batches
 CURRENT_COLUMNS = ("flight_number", "departure_city", "arrival_city", "departure_time",
                    "arrival_time", "status", "gate", "last_msg_ts", "msg_partition", "msg_offset")
 
+CURRENT_SCHEMA = (
+    "flight_number string, departure_city string, arrival_city string, "
+    "departure_time timestamp_ntz, arrival_time timestamp_ntz, status string, gate string, "
+    "last_msg_ts timestamp_ntz, msg_partition int, msg_offset bigint")
+
 ANALYTICS = ("counts_per_hour", "cancellations", "distinct_flights")
 
 
@@ -41,11 +46,12 @@ def accepted_records(stream: DataFrame) -> DataFrame:
 
 # -- current status per flight -------------------------------------------------
 
-def current_status(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest merged status table, one row per flight."""
+def current_status(spark: SparkSession, path: str) -> DataFrame:
+    """The latest merged status table, one row per flight (empty before the
+    first micro-batch)."""
     versions = read_batches(spark, path)
     if versions is None:
-        return None
+        return spark.createDataFrame([], CURRENT_SCHEMA)
     latest = versions.agg(F.max("batch_id")).first()[0]
     return versions.where(F.col("batch_id") == latest).select(*CURRENT_COLUMNS)
 
@@ -102,6 +108,8 @@ def _paths(work: str) -> dict[str, str]:
 
 def analytics_batch(batch: DataFrame, batch_id: int, work: str,
                     outputs: tuple[str, ...]) -> None:
+    """Record the batch's new accepted records in the ledger and write the
+    chosen partial aggregates of just those records for batch ``batch_id``."""
     paths = _paths(work)
     accepted = accepted_records(spread(batch)).persist()
     try:

@@ -293,3 +293,15 @@ def test_late_records_do_not_depend_on_slicing(spark, odd):
     sliced = sorted(map(tuple, sa.late_records(feed, slice_size=7).collect()))
     assert whole == sliced
     assert sum(r[2] for r in whole) > 0
+
+
+def test_ingest_into_a_database_table_survives_restart(spark, odd, split_feed, accepted):
+    import uuid
+    from contrail.sources.jdbc import JdbcTarget
+    work = tempfile.mkdtemp(prefix="contrail-jdbc-ingest-")
+    target = JdbcTarget(f"jdbc:derby:memory:ingest{uuid.uuid4().hex};create=true", "flights",
+                        {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}, num_partitions=4)
+    run_to_end(ingest.ingest_status(_stream(spark, odd, split_feed, "many"), target, f"{work}/ck"))
+    run_to_end(ingest.ingest_status(_stream(spark, odd, split_feed, "one"), target, f"{work}/ck2"))
+    want = Counter(tuple(r[c] for c in COLS) for r in accepted)
+    assert table_rows(target.read(spark), COLS) == want

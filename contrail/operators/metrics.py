@@ -251,3 +251,29 @@ def delay_by_day_of_week(df: DataFrame) -> DataFrame:
     return (df.where(ts.isNotNull())
             .groupBy((F.weekday(ts) + 1).alias("day_of_week"))
             .agg(F.count(F.lit(1)).alias("flights"), avg_dep(), avg_arr()))
+
+
+def route_delay_outliers(df: DataFrame, width: int = 250, min_flights: int = 30,
+                         k: int = 20) -> DataFrame:
+    """Routes whose flights arrive later than flights of the same distance:
+    ``(origin, dest, flights, avg_arr_delay, band_avg_arr_delay,
+    excess_arr_delay)`` for the ``k`` routes with at least ``min_flights``
+    flights of known arrival delay and the greatest mean excess over their
+    distance band's mean (ties by route).
+
+    Each flight is compared with the mean of its own distance band, so a
+    route whose distance straddles bands is judged fairly. The band means
+    are one small aggregate joined back on the band; the route aggregate
+    combines map-side, so the shuttle route costs like any other.
+    """
+    band = (F.floor(F.col(DISTANCE) / width) * width).cast("int")
+    flights = df.select(ORIGIN, DEST, ARR_DELAY, band.alias("band_start")).where(
+        F.col(ARR_DELAY).isNotNull() & F.col("band_start").isNotNull())
+    bands = flights.groupBy("band_start").agg(F.avg(ARR_DELAY).alias("band_mean"))
+    scored = flights.join(bands, "band_start")
+    routes = (scored.groupBy(F.col(ORIGIN).alias("origin"), F.col(DEST).alias("dest"))
+              .agg(F.count(F.lit(1)).alias("flights"), F.avg(ARR_DELAY).alias("avg_arr_delay"),
+                   F.avg("band_mean").alias("band_avg_arr_delay"))
+              .where(F.col("flights") >= min_flights)
+              .withColumn("excess_arr_delay", F.col("avg_arr_delay") - F.col("band_avg_arr_delay")))
+    return routes.orderBy(F.desc("excess_arr_delay"), "origin", "dest").limit(k)

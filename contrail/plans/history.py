@@ -540,3 +540,20 @@ SELECT CAST(isodow({READABLE_TS_SQL}) AS INTEGER) AS day_of_week, count(*) AS fl
        avg(DEP_DELAY) AS avg_dep_delay, avg(ARR_DELAY) AS avg_arr_delay
 FROM flight_log WHERE {READABLE_TS_SQL} IS NOT NULL GROUP BY ALL
 """
+
+
+def route_delay_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty routes arriving latest compared with flights of the same distance."""
+    return metrics.route_delay_outliers(flight_log(spark, base_dir))
+
+
+ROUTE_DELAY_OUTLIERS_SQL = """
+WITH f AS (SELECT ORIGIN, DEST, ARR_DELAY, CAST(floor(DISTANCE / 250) * 250 AS INTEGER) AS band_start
+           FROM flight_log WHERE ARR_DELAY IS NOT NULL AND DISTANCE IS NOT NULL),
+b AS (SELECT band_start, avg(ARR_DELAY) AS band_mean FROM f GROUP BY band_start)
+SELECT ORIGIN AS origin, DEST AS dest, count(*) AS flights, avg(ARR_DELAY) AS avg_arr_delay,
+       avg(band_mean) AS band_avg_arr_delay, avg(ARR_DELAY) - avg(band_mean) AS excess_arr_delay
+FROM f JOIN b USING (band_start)
+GROUP BY ALL HAVING count(*) >= 30
+ORDER BY excess_arr_delay DESC, origin, dest LIMIT 20
+"""

@@ -9,10 +9,9 @@ the session's checkpoint root and returns what its sink holds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.operators import messages, status_analytics
-from contrail.schemas import POSITION, STATUS_FIELDS, STATUS_TOPIC
+from contrail.schemas import POSITION, STATUS_TOPIC
 from contrail.session import work_dir
 from contrail.sources.status_table import (ParquetTarget, StatusTarget, append_rows,
                                            create_table_if_absent)

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from contrail.operators import cleaning, features, metrics, ranking
 

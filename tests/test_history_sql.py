@@ -1,7 +1,6 @@
 """Each flight history query equals its reference SQL run in DuckDB."""
 
 import math
-import os
 from collections import Counter
 
 import duckdb

@@ -112,18 +112,20 @@ def append_status_rows(spark: SparkSession, batch: DataFrame, target: StatusTarg
     return target.read(spark)
 
 
-def repair_status_table(spark: SparkSession, target: StatusTarget) -> DataFrame:
+def repair_status_table(spark: SparkSession, target: StatusTarget,
+                        staging: str | None = None) -> DataFrame:
     """Rewrite the table in place without extra copies of a source position.
 
-    The repaired rows are checkpointed to shared storage first, which cuts
-    their lineage to the table, so the table can then be replaced safely.
+    The repaired rows are first written to ``staging`` (by default a new
+    folder under the session's checkpoint root), which also cuts their
+    lineage to the table; the table is then replaced from that copy. Should
+    the replacement fail, the staging copy holds the complete repaired table.
     """
     from contrail.operators.status_table import without_position_copies
-    from contrail.session import checkpoint_root
 
-    checkpoint_root(spark)
-    repaired = without_position_copies(target.read(spark)).checkpoint(eager=True)
-    target.overwrite(repaired)
+    staging = staging or f"{work_dir(spark, 'repair_status_table')}/repaired"
+    without_position_copies(target.read(spark)).write.parquet(staging)
+    target.overwrite(spark.read.parquet(staging))
     return target.read(spark)
 
 

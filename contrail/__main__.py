@@ -24,7 +24,7 @@ from contrail.streaming.ingest import ingest_status
 #: Named queries runnable from the command line: (spark, tables folder) -> DataFrame.
 NAMED_QUERIES = {
     **{name: getattr(history, name) for name in (
-        "null_counts", "severity_counts", "severity_by_month", "hourly_departure_traffic",
+        "null_counts", "severity_counts", "severity_by_month", "hourly_departure_traffic", "hourly_arrival_traffic",
         "delays_by_year_month", "daily_delay_summary", "delay_by_distance_band", "route_delay_stats",
         "monthly_delay_extremes", "top_delayed_flights", "clean_monthly_delays", "avg_delays",
         "max_air_time", "delay_correlations", "delays_by_month", "delay_by_departure_time",
@@ -32,7 +32,8 @@ NAMED_QUERIES = {
         "departure_delay_extremes", "arrival_delay_extremes", "longest_flight", "best_departure_time",
         "peak_departure_hour", "peak_arrival_hour", "approx_delay_quantiles",
         "arrival_delay_regression", "arrival_delay_fit_quality", "carrier_on_time_performance",
-        "airport_departure_delays", "monthly_on_time_rate")},
+        "airport_departure_delays", "monthly_on_time_rate", "delay_by_day_of_week",
+        "route_delay_outliers")},
     "flatten_status": status.flatten_status,
     "status_reject_summary": status.status_reject_summary,
     "catalog_context": sql.catalog,

@@ -129,6 +129,15 @@ def hourly_departure_traffic(df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("departures"), avg_dep()))
 
 
+def hourly_arrival_traffic(df: DataFrame) -> DataFrame:
+    """``(arrival_hour, arrivals, avg_arr_delay)``: traffic beside delay for
+    each hour with a known arrival time."""
+    return (df.select(decimal_hour(ARR_TIME).alias("arrival_hour"), ARR_DELAY)
+            .where(F.col("arrival_hour").isNotNull())
+            .groupBy("arrival_hour")
+            .agg(F.count(F.lit(1)).alias("arrivals"), avg_arr()))
+
+
 def delays_by_year_month(df: DataFrame) -> DataFrame:
     """``(year, month, flights, avg_dep_delay, avg_arr_delay)`` per calendar
     month, years kept apart; unreadable dates form one NULL group."""

@@ -183,6 +183,17 @@ FROM flight_log WHERE {DEP_HOUR_SQL} IS NOT NULL GROUP BY ALL
 """
 
 
+def hourly_arrival_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrivals and mean arrival delay per hour of day."""
+    return metrics.hourly_arrival_traffic(flight_log(spark, base_dir))
+
+
+HOURLY_ARRIVAL_TRAFFIC_SQL = f"""
+SELECT {ARR_HOUR_SQL} AS arrival_hour, count(*) AS arrivals, avg(ARR_DELAY) AS avg_arr_delay
+FROM flight_log WHERE {ARR_HOUR_SQL} IS NOT NULL GROUP BY ALL
+"""
+
+
 def delays_by_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flights and mean delays per calendar month, years apart."""
     return metrics.delays_by_year_month(flight_log(spark, base_dir))

@@ -1,10 +1,12 @@
-"""Command line: run a contrail job or named query with spark-submit.
+"""Command line: run a contrail job or named query.
 
-    spark-submit -m contrail clean-history --source <flight_log.parquet> --output <folder>
-    spark-submit -m contrail delay-report --source <flight_log.parquet> --output <folder>
-    spark-submit -m contrail query delays_by_month --tables <folder> --output <folder>
-    spark-submit -m contrail ingest-status --tables <folder> --table <folder> --checkpoint <folder>
-    spark-submit -m contrail ingest-status --kafka broker:9092 --table <folder> --checkpoint <folder> --every "30 seconds"
+    python -m contrail clean-history --source <flight_log.parquet> --output <folder>
+    python -m contrail delay-report --source <flight_log.parquet> --output <folder>
+    python -m contrail query delays_by_month --tables <folder> --output <folder>
+    python -m contrail ingest-status --tables <folder> --table <folder> --checkpoint <folder>
+    python -m contrail ingest-status --kafka broker:9092 --table <folder> --checkpoint <folder> --every "30 seconds"
+
+On a cluster, pass this file to ``spark-submit`` with the same arguments.
 
 Batch jobs stop when done; ``ingest-status`` without ``--every`` processes what
 is available and stops, with ``--every`` it keeps running.

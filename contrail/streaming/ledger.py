@@ -27,11 +27,13 @@ def position_ranges(batch: DataFrame) -> Column | None:
     """
     ranges = (batch.where(F.col("msg_partition").isNotNull() & F.col("msg_offset").isNotNull())
               .groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect())
-    cond = None
-    for part, lo, hi in ranges:
-        term = (F.col("msg_partition") == part) & F.col("msg_offset").between(lo, hi)
-        cond = term if cond is None else cond | term
-    return cond
+    terms = [(F.col("msg_partition") == part) & F.col("msg_offset").between(lo, hi)
+             for part, lo, hi in ranges]
+    # Combine pairwise so a topic with many partitions gives a shallow tree.
+    while len(terms) > 1:
+        terms = [terms[i] | terms[i + 1] if i + 1 < len(terms) else terms[i]
+                 for i in range(0, len(terms), 2)]
+    return terms[0] if terms else None
 
 
 def value_range(column: str) -> Callable[[DataFrame], Column | None]:

@@ -25,3 +25,15 @@ def test_paths_and_folders(spark):
     root = checkpoint_root(spark)
     a, b = work_dir(spark, "job"), work_dir(spark, "job")
     assert a != b and a.startswith(root.rstrip("/"))
+
+
+def test_position_filter_covers_each_partition_range(spark):
+    from contrail.streaming.ledger import position_ranges
+    # Made-up positions over many topic partitions.
+    batch = spark.createDataFrame([(p, 100 * p + o) for p in range(300) for o in (3, 7)],
+                                  "msg_partition int, msg_offset bigint")
+    cond = position_ranges(batch)
+    held = spark.createDataFrame([(p, 100 * p + o) for p in range(300) for o in (2, 3, 5, 7, 8)],
+                                 "msg_partition int, msg_offset bigint")
+    assert held.where(cond).count() == 300 * 3
+    assert position_ranges(batch.limit(0)) is None

@@ -87,6 +87,34 @@ def approx_distinct_flights(records: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("flight_key", rsd).alias("distinct_flights")))
 
 
+def _carry_between_slices(closing: DataFrame) -> DataFrame:
+    """For each flight and slice, the status that closes the flight's nearest
+    earlier slice (``_carried_status``) and whether no earlier slice exists
+    (``_first_slice``).
+
+    ``closing`` holds one row per flight and slice. The carry runs first
+    within each day (at most one row per minute of it) and then across days
+    (one row per day), so no task orders a flight's whole history.
+    """
+    by_day = closing.withColumn("_day", F.date_trunc("day", "_slice"))
+    in_day = Window.partitionBy("flight_key", "_day").orderBy("_slice")
+    within = by_day.select(
+        "flight_key", "_slice", "_day", "status",
+        F.lag("status").over(in_day).alias("_prev_in_day"),
+        (F.row_number().over(in_day) == 1).alias("_first_of_day"),
+        F.lead(F.lit(1)).over(in_day).isNull().alias("_last_of_day"))
+    across = Window.partitionBy("flight_key").orderBy("_day")
+    days = within.where("_last_of_day").select(
+        "flight_key", "_day",
+        F.lag("status").over(across).alias("_prev_day_status"),
+        F.lag("_day").over(across).isNull().alias("_first_day"))
+    return within.join(days, ["flight_key", "_day"]).select(
+        "flight_key", "_slice",
+        F.when(F.col("_first_of_day"), F.col("_prev_day_status"))
+         .otherwise(F.col("_prev_in_day")).alias("_carried_status"),
+        (F.col("_first_of_day") & F.col("_first_day")).alias("_first_slice"))
+
+
 def status_change_events(records: DataFrame, slice_unit: str = "minute") -> DataFrame:
     """An event for each record whose status differs from the flight's
     previous record (trimmed, case ignored, NULL equal only to NULL), and for
@@ -98,7 +126,7 @@ def status_change_events(records: DataFrame, slice_unit: str = "minute") -> Data
     records is spread over many tasks, and one task only ever holds a flight's
     records of one minute (by default). The first record of a slice takes its
     previous status from the last record of the flight's nearest earlier
-    slice: one summary row per flight and slice, ordered per flight.
+    slice, carried through one summary row per flight and slice.
     """
     base = keyed(records).select(
         "flight_key", "msg_partition", "msg_offset", "msg_ts", "status",
@@ -112,11 +140,8 @@ def status_change_events(records: DataFrame, slice_unit: str = "minute") -> Data
         "_first_in_slice": F.row_number().over(in_slice) == 1,
         "_last_in_slice": F.lead(F.lit(1)).over(in_slice).isNull(),
     })
-    per_flight = Window.partitionBy("flight_key").orderBy("_slice")
-    carried = (with_prev.where("_last_in_slice").select("flight_key", "_slice", "status")
-               .select("flight_key", "_slice",
-                       F.lag("status").over(per_flight).alias("_carried_status"),
-                       F.lag("_slice").over(per_flight).isNull().alias("_first_slice")))
+    carried = _carry_between_slices(with_prev.where("_last_in_slice")
+                                    .select("flight_key", "_slice", "status"))
     joined = with_prev.join(carried, ["flight_key", "_slice"], "left")
     previous = F.when(F.col("_first_in_slice"), F.col("_carried_status")).otherwise(F.col("_prev_status"))
     is_first = F.col("_first_in_slice") & F.col("_first_slice")

@@ -305,3 +305,26 @@ def test_ingest_into_a_database_table_survives_restart(spark, odd, split_feed, a
     run_to_end(ingest.ingest_status(_stream(spark, odd, split_feed, "one"), target, f"{work}/ck2"))
     want = Counter(tuple(r[c] for c in COLS) for r in accepted)
     assert table_rows(target.read(spark), COLS) == want
+
+
+
+def test_change_events_carry_across_empty_days(spark):
+    # Made up for the test: one flight over five days with a silent day, and a
+    # second flight whose first record comes late.
+    import datetime as dt
+    t0 = dt.datetime(2024, 4, 1, 22, 0)
+    statuses = ["scheduled", "boarding", "boarding", "departed", "landed"]
+    rows = []
+    for day in (0, 1, 3, 4):
+        for i, st_ in enumerate(statuses):
+            rows.append((0, len(rows), t0 + dt.timedelta(days=day, hours=i), "QK1", st_))
+    rows.append((1, 500, t0 + dt.timedelta(days=2), "QK1", "LANDED "))
+    rows.append((1, 501, t0 - dt.timedelta(days=3), "ZB9", None))
+    rows.append((1, 502, t0, "ZB9", None))
+    df = spark.createDataFrame(rows, "msg_partition int, msg_offset bigint, msg_ts timestamp, "
+                                     "flight_number string, status string") \
+        .withColumn("msg_ts", F.col("msg_ts").cast("timestamp_ntz"))
+    recs = [dict(msg_partition=p, msg_offset=o, msg_ts=t, flight_number=f, status=s)
+            for p, o, t, f, s in rows]
+    for unit in ("minute", "hour", "day"):
+        assert {tuple(r) for r in sa.status_change_events(df, unit).collect()} == _changes(recs)

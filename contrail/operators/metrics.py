@@ -271,18 +271,22 @@ def route_delay_outliers(df: DataFrame, width: int = 250, min_flights: int = 30,
     distance band's mean (ties by route).
 
     Each flight is compared with the mean of its own distance band, so a
-    route whose distance straddles bands is judged fairly. The band means
-    are one small aggregate joined back on the band; the route aggregate
-    combines map-side, so the shuttle route costs like any other.
+    route whose distance straddles bands is judged fairly. No flight row is
+    joined: flights are summed per route and band (combined map-side, so the
+    shuttle route costs like any other), bands are summed from those sums, and
+    only the two summaries meet in a join.
     """
     band = (F.floor(F.col(DISTANCE) / width) * width).cast("int")
-    flights = df.select(ORIGIN, DEST, ARR_DELAY, band.alias("band_start")).where(
-        F.col(ARR_DELAY).isNotNull() & F.col("band_start").isNotNull())
-    bands = flights.groupBy("band_start").agg(F.avg(ARR_DELAY).alias("band_mean"))
-    scored = flights.join(bands, "band_start")
-    routes = (scored.groupBy(F.col(ORIGIN).alias("origin"), F.col(DEST).alias("dest"))
-              .agg(F.count(F.lit(1)).alias("flights"), F.avg(ARR_DELAY).alias("avg_arr_delay"),
-                   F.avg("band_mean").alias("band_avg_arr_delay"))
+    per_route_band = (df.where(F.col(ARR_DELAY).isNotNull() & F.col(DISTANCE).isNotNull())
+                      .groupBy(F.col(ORIGIN).alias("origin"), F.col(DEST).alias("dest"),
+                               band.alias("band_start"))
+                      .agg(F.count(F.lit(1)).alias("n"), F.sum(ARR_DELAY).alias("total")))
+    bands = (per_route_band.groupBy("band_start")
+             .agg((F.sum("total") / F.sum("n")).alias("band_mean")))
+    routes = (per_route_band.join(bands, "band_start")
+              .groupBy("origin", "dest")
+              .agg(F.sum("n").alias("flights"), (F.sum("total") / F.sum("n")).alias("avg_arr_delay"),
+                   (F.sum(F.col("n") * F.col("band_mean")) / F.sum("n")).alias("band_avg_arr_delay"))
               .where(F.col("flights") >= min_flights)
               .withColumn("excess_arr_delay", F.col("avg_arr_delay") - F.col("band_avg_arr_delay")))
     return routes.orderBy(F.desc("excess_arr_delay"), "origin", "dest").limit(k)

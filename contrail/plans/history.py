@@ -559,12 +559,15 @@ def route_delay_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 ROUTE_DELAY_OUTLIERS_SQL = """
-WITH f AS (SELECT ORIGIN, DEST, ARR_DELAY, CAST(floor(DISTANCE / 250) * 250 AS INTEGER) AS band_start
-           FROM flight_log WHERE ARR_DELAY IS NOT NULL AND DISTANCE IS NOT NULL),
-b AS (SELECT band_start, avg(ARR_DELAY) AS band_mean FROM f GROUP BY band_start)
-SELECT ORIGIN AS origin, DEST AS dest, count(*) AS flights, avg(ARR_DELAY) AS avg_arr_delay,
-       avg(band_mean) AS band_avg_arr_delay, avg(ARR_DELAY) - avg(band_mean) AS excess_arr_delay
-FROM f JOIN b USING (band_start)
-GROUP BY ALL HAVING count(*) >= 30
+WITH rb AS (
+  SELECT ORIGIN AS origin, DEST AS dest, CAST(floor(DISTANCE / 250) * 250 AS INTEGER) AS band_start,
+         count(*) AS n, sum(ARR_DELAY) AS total
+  FROM flight_log WHERE ARR_DELAY IS NOT NULL AND DISTANCE IS NOT NULL GROUP BY ALL),
+b AS (SELECT band_start, sum(total) / sum(n) AS band_mean FROM rb GROUP BY band_start)
+SELECT origin, dest, sum(n) AS flights, sum(total) / sum(n) AS avg_arr_delay,
+       sum(n * band_mean) / sum(n) AS band_avg_arr_delay,
+       sum(total) / sum(n) - sum(n * band_mean) / sum(n) AS excess_arr_delay
+FROM rb JOIN b USING (band_start)
+GROUP BY origin, dest HAVING sum(n) >= 30
 ORDER BY excess_arr_delay DESC, origin, dest LIMIT 20
 """

@@ -30,10 +30,16 @@ def feed_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_status_batch(spark, table_path(base_dir, STATUS_FEED))
 
 
-def feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+#: Files per micro-batch when streaming a captured folder: a backlog is
+#: worked off in bounded, restartable steps.
+FILES_PER_TRIGGER = 1000
+
+
+def feed_stream(spark: SparkSession, base_dir: str,
+                files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The captured topic in ``base_dir`` as a stream from its first record."""
-    return stream_table(spark, base_dir, STATUS_FEED, STATUS_FEED_SCHEMA).select(
-        *STATUS_FEED_SCHEMA.fieldNames())
+    return stream_table(spark, base_dir, STATUS_FEED, STATUS_FEED_SCHEMA,
+                        max_files_per_trigger=files_per_trigger).select(*STATUS_FEED_SCHEMA.fieldNames())
 
 
 # -- batch decoding --------------------------------------------------------------
@@ -215,7 +221,8 @@ def publish_status_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
     work = work_dir(spark, "publish_status_updates")
     source = read_table(spark, base_dir, STATUS_UPDATES)
-    updates = stream_table(spark, base_dir, STATUS_UPDATES, source.schema).select("update_id", *FIELDS)
+    updates = stream_table(spark, base_dir, STATUS_UPDATES, source.schema,
+                           max_files_per_trigger=FILES_PER_TRIGGER).select("update_id", *FIELDS)
     sink = publish.FolderTopic(f"{work}/topic", STATUS_TOPIC)
     run_to_end(publish.publish_status(updates, sink, f"{work}/published", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/published").select("update_id", "topic", "value")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from contrail.functions.dates import decimal_hour, readable_date_time
 from contrail.functions.labels import SEVERITY_LABELS, severity_label
@@ -290,3 +291,19 @@ def route_delay_outliers(df: DataFrame, width: int = 250, min_flights: int = 30,
               .where(F.col("flights") >= min_flights)
               .withColumn("excess_arr_delay", F.col("avg_arr_delay") - F.col("band_avg_arr_delay")))
     return routes.orderBy(F.desc("excess_arr_delay"), "origin", "dest").limit(k)
+
+
+def carrier_route_share(df: DataFrame) -> DataFrame:
+    """``(origin, dest, carrier, flights, route_flights, share)``: each
+    operator's flights on each directed route and its share of the route.
+
+    Flights are counted per route and carrier first (combined map-side), so
+    the share window only sees one row per route and carrier, never flights.
+    Carrier codes are trimmed and upper-cased; missing codes form NULL.
+    """
+    counts = (df.groupBy(F.col(ORIGIN).alias("origin"), F.col(DEST).alias("dest"),
+                         carrier_code().alias("carrier"))
+              .agg(F.count(F.lit(1)).alias("flights")))
+    route = Window.partitionBy("origin", "dest")
+    return (counts.withColumn("route_flights", F.sum("flights").over(route))
+            .withColumn("share", F.col("flights") / F.col("route_flights")))

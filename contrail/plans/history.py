@@ -571,3 +571,20 @@ FROM rb JOIN b USING (band_start)
 GROUP BY origin, dest HAVING sum(n) >= 30
 ORDER BY excess_arr_delay DESC, origin, dest LIMIT 20
 """
+
+
+def carrier_route_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each operator's share of the flights on each route."""
+    return metrics.carrier_route_share(flight_log(spark, base_dir))
+
+
+CARRIER_ROUTE_SHARE_SQL = """
+WITH c AS (
+  SELECT ORIGIN AS origin, DEST AS dest,
+         CASE WHEN upper(trim(CARRIER, ' ')) <> '' THEN upper(trim(CARRIER, ' ')) END AS carrier,
+         count(*) AS flights
+  FROM flight_log GROUP BY ALL)
+SELECT origin, dest, carrier, flights, sum(flights) OVER (PARTITION BY origin, dest) AS route_flights,
+       flights / sum(flights) OVER (PARTITION BY origin, dest) AS share
+FROM c
+"""

@@ -35,7 +35,7 @@ NAMED_QUERIES = {
         "peak_departure_hour", "peak_arrival_hour", "approx_delay_quantiles",
         "arrival_delay_regression", "arrival_delay_fit_quality", "carrier_on_time_performance",
         "airport_departure_delays", "monthly_on_time_rate", "delay_by_day_of_week",
-        "route_delay_outliers", "carrier_route_share")},
+        "route_delay_outliers", "carrier_route_share", "route_delay_trend")},
     "flatten_status": status.flatten_status,
     "status_reject_summary": status.status_reject_summary,
     "catalog_context": sql.catalog,

@@ -307,3 +307,22 @@ def carrier_route_share(df: DataFrame) -> DataFrame:
     route = Window.partitionBy("origin", "dest")
     return (counts.withColumn("route_flights", F.sum("flights").over(route))
             .withColumn("share", F.col("flights") / F.col("route_flights")))
+
+
+def route_delay_trend(df: DataFrame) -> DataFrame:
+    """``(origin, dest, year, month, flights, avg_arr_delay, change)`` per
+    directed route and calendar month of readable dates, with the change in
+    mean arrival delay from the route's previous month with flights (NULL for
+    its first month or when either mean is NULL).
+
+    Flights are aggregated per route and month first, so the ordering window
+    holds one row per month of a route, never its flights.
+    """
+    ts = readable_date_time(FL_DATE)
+    monthly = (df.where(ts.isNotNull())
+               .groupBy(F.col(ORIGIN).alias("origin"), F.col(DEST).alias("dest"),
+                        F.year(ts).alias("year"), F.month(ts).alias("month"))
+               .agg(F.count(F.lit(1)).alias("flights"), avg_arr()))
+    previous = F.lag("avg_arr_delay").over(
+        Window.partitionBy("origin", "dest").orderBy("year", "month"))
+    return monthly.withColumn("change", F.col("avg_arr_delay") - previous)

@@ -588,3 +588,19 @@ SELECT origin, dest, carrier, flights, sum(flights) OVER (PARTITION BY origin, d
        flights / sum(flights) OVER (PARTITION BY origin, dest) AS share
 FROM c
 """
+
+
+def route_delay_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month change in each route's mean arrival delay."""
+    return metrics.route_delay_trend(flight_log(spark, base_dir))
+
+
+ROUTE_DELAY_TREND_SQL = f"""
+WITH m AS (
+  SELECT ORIGIN AS origin, DEST AS dest, CAST(year({READABLE_TS_SQL}) AS INTEGER) AS year,
+         {MONTH_SQL} AS month, count(*) AS flights, avg(ARR_DELAY) AS avg_arr_delay
+  FROM flight_log WHERE {READABLE_TS_SQL} IS NOT NULL GROUP BY ALL)
+SELECT *, avg_arr_delay - lag(avg_arr_delay) OVER (PARTITION BY origin, dest ORDER BY year, month)
+         AS change
+FROM m
+"""

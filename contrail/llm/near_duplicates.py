@@ -10,9 +10,13 @@ later than a text's registers need are never drawn, so a long text costs about
 one draw a shingle.
 
 Texts that share a band of registers are candidates. In each band bucket every
-text is first compared with the bucket's best connected one; what stays outside
-that text's class is then compared with all of other classes, so no link
-between classes is lost. Each candidate pair is verified on the full bags.
+text is first compared with the bucket's best connected one. What stays outside
+that text's class is then compared with texts of other classes: with all of them
+in buckets of up to ``MATES`` texts, and in each larger bucket with about that many,
+dealt anew for every band, so that work stays in proportion to the number of
+texts. In a very large group, a link between two texts that are both unlike the
+most connected text can therefore be missed; no text is left without comparison.
+Each candidate pair is verified on the full bags.
 Groups are the connected components of verified pairs. Equal texts are joined
 beforehand by their hash and take part as one.
 
@@ -38,6 +42,7 @@ WORDS = 5
 SIMILARITY = 0.8
 #: 24 bands of 6 registers find a pair at the threshold with probability 0.9993.
 BANDS, ROWS = 24, 6
+MATES = 8
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -184,16 +189,17 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     links = stage(_verified(pairs, texts), "links")
     roots = components(links.select("a", "b"), "first")
 
-    # What is not in the class of a bucket's leader meets all texts of other classes there.
+    # What is not in the class of a bucket's leader meets texts of other classes there.
+    deal = F.pmod(F.xxhash64("text_hash", "band"), F.ceil(F.col("texts") / MATES)).alias("deal")
     placed = (buckets.join(leaders, "band")
               .join(roots.withColumnRenamed("node", "text_hash"), "text_hash", "left")
               .join(roots.toDF("leader", "main"), "leader", "left")
-              .select("band", "text_hash", "size", F.coalesce("root", "text_hash").alias("root"),
+              .select("band", deal, "text_hash", "size", F.coalesce("root", "text_hash").alias("root"),
                       F.coalesce("main", "leader").alias("main"), "leader"))
     placed = stage(placed, "placed")
-    apart = placed.where("root != main").select("band", "text_hash", "size", "root").toDF(
-        "band", "a", "a_size", "a_root")
-    rest = (apart.join(placed, "band")
+    apart = placed.where("root != main").select("band", "deal", "text_hash", "size", "root").toDF(
+        "band", "deal", "a", "a_size", "a_root")
+    rest = (apart.join(placed, ["band", "deal"])
             .where((F.col("a_root") != F.col("root")) & (F.col("text_hash") != F.col("leader"))
                    & ((F.col("root") == F.col("main")) | (F.col("a") < F.col("text_hash")))
                    & _fits("a_size", "size"))

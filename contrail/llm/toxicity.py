@@ -28,6 +28,8 @@ from contrail.llm.tables import load
 #: Labelled texts to learn from, chosen by a hash of the document id.
 LEARNING_ROWS = 12_000
 LEXICONS = 12
+#: Toxic texts that must use a term before it counts.
+LEAST_TEXTS = 4
 #: Bytes of a word that make its beginning.
 BEGINNING = 5
 THRESHOLD = 0.3
@@ -57,26 +59,39 @@ def _distinct(text: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _copies(texts: pa.Array) -> np.ndarray:
-    """Flags texts that share a least word-pair hash with an earlier text."""
-    words = ta.words(ta.plain(texts))
-    at, code = words.ngrams(3)
+    """Flags texts that share a least word-triple hash with an earlier text."""
+    none = np.iinfo(np.uint64).max
+    least = np.full((3, len(texts)), none, np.uint64)
+    for row, part in ta.slices(texts):
+        words = ta.words(ta.plain(part))
+        at, code = words.ngrams(3)
+        for seed in range(3):
+            np.minimum.at(least[seed], row + words.text[at], ta.mix(code, seed))
     copy = np.zeros(len(texts), bool)
-    for seed in range(3):
-        least = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
-        np.minimum.at(least, words.text[at], ta.mix(code, seed))
+    for found in least:
         again = np.ones(len(texts), bool)
-        again[np.unique(least, return_index=True)[1]] = False
-        copy |= again & (least != np.iinfo(np.uint64).max)
+        again[np.unique(found, return_index=True)[1]] = False
+        copy |= again & (found != none)
     return copy
 
 
-def toxic_terms(text: np.ndarray, code: np.ndarray, toxic: np.ndarray, least: int = 4) -> np.ndarray:
-    """Terms found in at least ``least`` toxic texts and clearly more often there."""
+def _found_terms(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of the distinct terms of each text, at most those in ``among``."""
+    parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for row, part in ta.slices(texts):
+        text, code = _distinct(*text_terms(part))
+        wanted = slice(None) if among is None else np.isin(code, among)
+        parts.append((text[wanted] + row, code[wanted]))
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+
+
+def toxic_terms(text: np.ndarray, code: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Terms found in at least ``LEAST_TEXTS`` toxic texts and clearly more often there."""
     terms, group = np.unique(code, return_inverse=True)
     bad = np.bincount(group, toxic[text], minlength=len(terms))
     good = np.bincount(group, ~toxic[text], minlength=len(terms))
     share = (bad - np.sqrt(bad)) / np.maximum(bad + good, 1)
-    chosen = np.flatnonzero((bad >= least) & (share > max(0.5, 2 * toxic.mean())))
+    chosen = np.flatnonzero((bad >= LEAST_TEXTS) & (share > max(0.5, 2 * toxic.mean())))
     return terms[chosen[np.argsort(-bad[chosen], kind="stable")]]
 
 
@@ -118,11 +133,8 @@ def learn(texts: pa.Array, toxic: np.ndarray) -> Model:
     texts, toxic = texts.filter(pa.array(kept)), toxic[kept]
     if not toxic.any() or toxic.all():
         return Model(np.zeros(0, np.uint64), np.zeros(0), -30.0)
-    parts = []
-    for row, part in ta.slices(texts):
-        text, code = _distinct(*text_terms(part))
-        parts.append((text + row, code))
-    text, code = (np.concatenate(x) for x in zip(*parts, strict=True))
+    often, uses = np.unique(_found_terms(texts.filter(pa.array(toxic)))[1], return_counts=True)
+    text, code = _found_terms(texts, often[uses >= LEAST_TEXTS])
     terms = toxic_terms(text, code, toxic)
     order = np.sort(terms)
     hit = np.flatnonzero(np.isin(code, terms))

@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Flight dates: ``yyyy-MM-dd`` optionally followed by one space and ``HH:mm:ss``.
-FLIGHT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+FLIGHT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 #: Message times: ``yyyy-MM-dd``, a space or ``T``, ``HH:mm:ss``, optional fraction.
-MESSAGE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+MESSAGE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,6 +39,25 @@ def readable_message_time(c: Column | str) -> Column:
     return F.when(text.rlike(MESSAGE_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def start_of(unit: str, c: Column | str) -> Column:
+    """The hour or minute (``unit``) in which a zoneless time lies.
+
+    It is put together from the time's own parts: truncation would convert it
+    through the session time zone and shift times that the zone skips.
+    """
+    time = _col(c)
+    minute = F.minute(time) if unit == "minute" else F.lit(0)
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), minute, F.lit(0))
+
+
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Seconds from one zoneless time to another, fractions kept."""
+    def of_day(time: Column) -> Column:
+        return F.hour(time) * 3600 + F.minute(time) * 60 + F.date_part(F.lit("SECOND"), time).cast("double")
+
+    return F.date_diff(later, earlier) * F.lit(86400.0) + of_day(later) - of_day(earlier)
+
+
 def decimal_hour(c: Column | str) -> Column:
     """Hour of a decimal-hours time (9.5 is 09:30), truncated toward zero.
 

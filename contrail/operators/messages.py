@@ -21,10 +21,6 @@ REJECT_REASONS = ("malformed_json", "missing_envelope", "missing_field", "bad_ti
 _TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _field_text(c: Column, is_time: bool) -> Column:
-    return F.date_format(c, _TEXT_FORMAT) if is_time else c.cast("string")
-
-
 def status_json(times_typed: bool = True) -> Column:
     """JSON text ``{"data": {...seven fields...}}`` of the row's status fields.
 
@@ -32,9 +28,10 @@ def status_json(times_typed: bool = True) -> Column:
     tell an explicit null from a missing key. Typed times are written as
     ``yyyy-MM-dd HH:mm:ss``; text fields are written exactly as stored.
     """
-    fields = [_field_text(F.col(name), times_typed and name in STATUS_TIME_FIELDS).alias(name)
+    fields = [F.col(name) if times_typed and name in STATUS_TIME_FIELDS else F.col(name).cast("string").alias(name)
               for name in STATUS_FIELDS]
-    return F.to_json(F.struct(F.struct(*fields).alias("data")), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(F.struct(*fields).alias("data")),
+                     {"ignoreNullFields": "false", "timestampNTZFormat": _TEXT_FORMAT})
 
 
 def encode_status(df: DataFrame, times_typed: bool = True) -> DataFrame:
@@ -107,7 +104,9 @@ def flatten_status(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
     accepted = F.col("reject_reason").isNull()
     out = [F.when(accepted, times[name] if name in times else data.getItem(name)).alias(name)
            for name in STATUS_FIELDS]
-    return staged.select(*keep, *out, "reject_reason")
+    # As a generated row, the fields are computed once: a later filter on the
+    # reason would otherwise repeat the whole parse.
+    return staged.select(*keep, F.inline(F.array(F.struct(*out, "reject_reason"))))
 
 
 def to_status_rows(flat: DataFrame) -> DataFrame:

@@ -90,39 +90,23 @@ def sort_rows(spark: SparkSession, df: DataFrame, order: list[Column],
             .drop("_part", "_mono", "_before"))
 
 
-def top_distinct(df: DataFrame, key: str, order: list[Column], k: int,
-                 max_rows: int = 1_000_000, copies_identical: bool = True) -> DataFrame:
-    """The first ``k`` distinct ``key`` values in ``order``, one row each.
-
-    Copies of a row sit next to each other in the order, so the top ``k``
-    distinct keys are among the top ``n`` rows for some ``n >= k``: ``n``
-    starts at ``k`` and grows fourfold until it covers ``k`` keys or the
-    whole input. Each try is a cheap top-n. Past ``max_rows`` (a key copied
-    very many times) the exact fallback deduplicates the whole input first.
-    Rows sharing a key are whole-row copies unless ``copies_identical`` is
-    false.
-    """
-    def one_per_key(rows: DataFrame) -> DataFrame:
-        return rows.distinct() if copies_identical else rows.dropDuplicates([key])
-
-    n = k
-    while n <= max_rows:
-        candidates = df.orderBy(*order).limit(n)
-        keys, rows = candidates.agg(F.count_distinct(key), F.count(F.lit(1))).first()
-        if keys >= k or rows < n:
-            return one_per_key(candidates).orderBy(*order).limit(k)
-        n *= 4
-    return one_per_key(df).orderBy(*order).limit(k)
-
-
 def top_delayed_flights(df: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` flights with the greatest arrival delay, each flight once,
     ties to the lower id: ``(rank, flight_id, fl_date, origin, dest,
-    dep_delay, arr_delay)``."""
+    dep_delay, arr_delay)``.
+
+    Different buckets of ids hold different flights, so the k-th greatest of
+    the buckets' maxima is a delay that at least ``k`` flights reach. Only rows
+    that reach it are freed from copies and sorted.
+    """
     order = [F.desc(ARR_DELAY), F.asc(FLIGHT_ID)]
     known = df.select(FLIGHT_ID, FL_DATE, ORIGIN, DEST, DEP_DELAY, ARR_DELAY).where(
         F.col(ARR_DELAY).isNotNull())
-    top = top_distinct(known, FLIGHT_ID, order, k)
+    bucket = F.pmod(F.xxhash64(FLIGHT_ID), F.lit(100 * k))
+    greatest = known.groupBy(bucket).agg(F.max(ARR_DELAY).alias("delay")).orderBy(F.desc("delay")).limit(k)
+    filled, least = greatest.agg(F.count("*"), F.min("delay")).first()
+    reached = known.where(F.col(ARR_DELAY) >= least) if filled == k else known
+    top = reached.distinct().orderBy(*order).limit(k)
     rank = F.row_number().over(Window.orderBy(*order))
     return top.select(rank.cast("int").alias("rank"), F.col(FLIGHT_ID).alias("flight_id"),
                       F.col(FL_DATE).alias("fl_date"), F.col(ORIGIN).alias("origin"),

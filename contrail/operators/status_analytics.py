@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from contrail.functions.dates import seconds_between, start_of
 from contrail.schemas import STATUS_FIELDS
 
 _WS = r"^[\s]+|[\s]+$"
@@ -40,7 +41,7 @@ def keyed(records: DataFrame) -> DataFrame:
 def status_counts_per_hour(records: DataFrame) -> DataFrame:
     """``(window_start, status, messages)``: records per hour of produce time
     and normalized status. Late records count in their own hour."""
-    return (records.groupBy(F.date_trunc("hour", "msg_ts").cast("timestamp_ntz").alias("window_start"),
+    return (records.groupBy(start_of("hour", "msg_ts").alias("window_start"),
                             normalized_status().alias("status"))
             .agg(F.count(F.lit(1)).alias("messages")))
 
@@ -96,7 +97,7 @@ def _carry_between_slices(closing: DataFrame) -> DataFrame:
     within each day (at most one row per minute of it) and then across days
     (one row per day), so no task orders a flight's whole history.
     """
-    by_day = closing.withColumn("_day", F.date_trunc("day", "_slice"))
+    by_day = closing.withColumn("_day", F.to_date("_slice"))
     in_day = Window.partitionBy("flight_key", "_day").orderBy("_slice")
     within = by_day.select(
         "flight_key", "_slice", "_day", "status",
@@ -130,7 +131,7 @@ def status_change_events(records: DataFrame, slice_unit: str = "minute") -> Data
     """
     base = keyed(records).select(
         "flight_key", "msg_partition", "msg_offset", "msg_ts", "status",
-        F.date_trunc(slice_unit, "msg_ts").alias("_slice"))
+        start_of(slice_unit, "msg_ts").alias("_slice"))
     order = ["msg_ts", "msg_partition", "msg_offset"]
     in_slice = Window.partitionBy("flight_key", "_slice").orderBy(*order)
     # One sort serves both: the previous status inside the slice, and which
@@ -175,7 +176,7 @@ def late_records(feed: DataFrame, slice_size: int = 100_000) -> DataFrame:
                             F.max("_slice_max").over(earlier_slices).alias("_carried"))
     joined = in_slice.join(carried, ["msg_partition", "_slice"], "left")
     earlier = F.greatest("_max_before", "_carried")
-    lateness = F.timestamp_diff("MICROSECOND", F.col("msg_ts"), earlier) / 1e6
+    lateness = seconds_between(F.col("msg_ts"), earlier)
     late = F.coalesce(F.col("msg_ts") < earlier, F.lit(False))
     return (joined.groupBy("msg_partition")
             .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records"),

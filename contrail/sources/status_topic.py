@@ -42,8 +42,7 @@ def read_status_stream(spark: SparkSession, source_dir: str | None = None,
     """
     if kafka_options is not None:
         reader = (spark.readStream.format("kafka").options(**kafka_options)
-                  .option("subscribe", topic).option("startingOffsets", "earliest")
-                  .option("failOnDataLoss", "false"))
+                  .option("subscribe", topic).option("startingOffsets", "earliest"))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         if min_partitions:

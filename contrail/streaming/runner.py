@@ -28,16 +28,6 @@ def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     return writer.start()
 
 
-def spread(batch: DataFrame) -> DataFrame:
-    """The micro-batch spread over the cluster's parallelism when it arrives
-    in fewer partitions (a few large captured files, a topic with few
-    partitions), so parsing runs in parallel; larger batches pass unchanged."""
-    slots = batch.sparkSession.sparkContext.defaultParallelism
-    if batch.rdd.getNumPartitions() < slots:
-        return batch.repartition(slots)
-    return batch
-
-
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()

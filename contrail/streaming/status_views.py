@@ -25,7 +25,7 @@ from contrail.operators import status_analytics as sa
 from contrail.operators.messages import flatten_status
 from contrail.schemas import POSITION, STATUS_FIELDS
 from contrail.streaming.ledger import position_ledger, read_batches, write_batch
-from contrail.streaming.runner import spread, start_batches
+from contrail.streaming.runner import start_batches
 
 CURRENT_COLUMNS = ("flight_number", "departure_city", "arrival_city", "departure_time",
                    "arrival_time", "status", "gate", "last_msg_ts", "msg_partition", "msg_offset")
@@ -77,7 +77,7 @@ def merge_current(batch: DataFrame, batch_id: int, path: str) -> None:
     version, and a late record never displaces a newer one.
     """
     spark = batch.sparkSession
-    records = sa.keyed(accepted_records(spread(batch))).select(
+    records = sa.keyed(accepted_records(batch)).select(
         F.col("flight_key").alias("flight_number"),
         *[c for c in STATUS_FIELDS if c != "flight_number"],
         F.col("msg_ts").alias("last_msg_ts"), "msg_partition", "msg_offset")
@@ -111,7 +111,7 @@ def analytics_batch(batch: DataFrame, batch_id: int, work: str,
     """Record the batch's new accepted records in the ledger and write the
     chosen partial aggregates of just those records for batch ``batch_id``."""
     paths = _paths(work)
-    accepted = accepted_records(spread(batch)).persist()
+    accepted = accepted_records(batch).persist()
     try:
         fresh = position_ledger(paths["ledger"]).add_new(accepted, batch_id).drop("batch_id")
     finally:

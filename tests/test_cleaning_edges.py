@@ -150,7 +150,7 @@ def test_peak_hour_is_highest_mean_not_busiest(spark):
     assert tuple(ranking.peak_departure_hour(flights(spark, rows)).first()) == (9, 50.0)
 
 
-def test_top_distinct_with_many_copies(spark):
+def test_top_delayed_flights_with_many_copies(spark):
     # A flight copied many times must not crowd out other flights.
     rows = [(1, "d", "C", "A", "B", 0, 500)] * 50 + [(i, "d", "C", "A", "B", 0, 100 - i) for i in range(2, 10)]
     df = flights(spark, rows)

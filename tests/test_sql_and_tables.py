@@ -97,11 +97,10 @@ def test_repair_removes_position_copies_and_is_idempotent(spark, odd):
     assert sorted(map(str, without_position_copies(target.read(spark)).collect())) == once
 
 
-def test_slices_cover_every_value_once(spark):
+def test_slices_read_every_row_whatever_the_bounds(spark):
     from contrail.sources.jdbc import slice_predicates
-    preds = slice_predicates("c", 3, 17, 4)
-    assert preds[-1] == "c IS NULL" and len(preds) == 5
-    values = spark.createDataFrame([(v,) for v in range(3, 18)] + [(None,)], "c long")
-    hits = [r["c"] for p in preds for r in values.where(p).collect()]
-    assert sorted(hits, key=lambda v: -1 if v is None else v) == [None] + list(range(3, 18))
-    assert slice_predicates("c", 5, 5, 8) == ["c >= 5 AND c < 6", "c IS NULL"]
+    values = spark.createDataFrame([(v,) for v in range(100)] + [(None,)], "c long")
+    for bounds in ((10, 50), (0, 99), (5, 5), (-7, 300)):
+        hits = [r["c"] for p in slice_predicates("c", *bounds, 4) for r in values.where(p).collect()]
+        assert sorted(hits, key=lambda v: -1 if v is None else v) == [None, *range(100)]
+

@@ -44,13 +44,13 @@ class Model(NamedTuple):
 
 
 def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of each word and of each longer word's beginning."""
+    """Text number and hash of each word and, as odd numbers, of each longer word's beginning."""
     data = ta.plain(texts)
     words = ta.words(data)
     long = words.end - words.start > BEGINNING
     start = words.start[long]
     begins = ta.mix(ta.word_hashes(data.data, start, start + BEGINNING), BEGINNING)
-    return np.concatenate((words.text, words.text[long])), np.concatenate((words.hash, begins))
+    return np.concatenate((words.text, words.text[long])), np.concatenate((words.hash & ~np.uint64(1), begins | np.uint64(1)))
 
 
 def _distinct(text: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,6 +140,11 @@ def learn(texts: pa.Array, toxic: np.ndarray) -> Model:
     hit = np.flatnonzero(np.isin(code, terms))
     found = np.zeros((len(toxic), len(terms)))
     found[text[hit], np.searchsorted(order, code[hit])] = 1
+    # A word says nothing beyond a beginning that covers it; without it, the
+    # beginning gets the full weight and holds for other forms of the word.
+    begins = order % np.uint64(2) == 1
+    covered = ~begins & ((found.T @ found[:, begins]) == found.sum(0)[:, None]).any(1)
+    terms, order, found = terms[~np.isin(terms, order[covered])], order[~covered], found[:, ~covered]
 
     dealt = np.empty(len(terms), int)
     dealt[np.searchsorted(order, terms)] = np.arange(len(terms)) % LEXICONS

@@ -137,13 +137,13 @@ FROM flight_log
 
 
 def rename_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flight history with DEP_DELAY renamed departure_delay, listed last."""
-    return cleaning.rename_columns(flight_log(spark, base_dir), keep_position=False)
+    """Flight history with DEP_DELAY renamed departure_delay, in its place."""
+    return cleaning.rename_columns(flight_log(spark, base_dir))
 
 
 RENAME_COLUMNS_SQL = """
-SELECT FLIGHT_ID, FL_DATE, CARRIER, ORIGIN, DEST, ARR_DELAY, AIR_TIME, DISTANCE, DEP_TIME, ARR_TIME,
-       DEP_DELAY AS departure_delay
+SELECT FLIGHT_ID, FL_DATE, CARRIER, ORIGIN, DEST, DEP_DELAY AS departure_delay, ARR_DELAY, AIR_TIME,
+       DISTANCE, DEP_TIME, ARR_TIME
 FROM flight_log
 """
 

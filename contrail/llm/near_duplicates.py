@@ -10,12 +10,12 @@ later than a text's registers need are never drawn, so a long text costs about
 one draw a shingle.
 
 Texts that share a band of registers are candidates. In each band bucket every
-text is first compared with the bucket's best connected one. What stays outside
-that text's class is then compared with texts of other classes: with all of them
-in buckets of up to ``MATES`` texts, and in each larger bucket with about that many,
-dealt anew for every band, so that work stays in proportion to the number of
-texts. In a very large group, a link between two texts that are both unlike the
-most connected text can therefore be missed; no text is left without comparison.
+text is first compared with the bucket's best connected one. A text outside that
+one's class is then compared with the texts of other classes: with all of them in
+small buckets, and in crowded ones with those that share one of its rarest
+shingles. Near copies have too much in common to differ in all of these, while
+texts that are merely alike, such as loosely filled forms, mostly do. No link
+within a bucket is lost, and no text has a limit on its partners.
 Each candidate pair is verified on the full bags.
 Groups are the connected components of verified pairs. Equal texts are joined
 beforehand by their hash and take part as one.
@@ -31,7 +31,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm import text_arrays as ta
@@ -42,7 +42,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: 24 bands of 6 registers find a pair at the threshold with probability 0.9993.
 BANDS, ROWS = 24, 6
-MATES = 8
+#: Larger buckets are joined on rare shingles instead of all with all.
+CROWD = 8
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,6 +125,30 @@ def band_keys(text: Column) -> Column:
     return F.arrow_udf(keys, "struct<shingles:bigint,bands:array<bigint>>").asNondeterministic()(text)
 
 
+def _numbered(texts: pa.Array) -> pa.Array:
+    text, code = shingles(texts)
+    code = code[np.lexsort((code, text))]
+    text = np.sort(text)
+    new = np.ones(len(code), bool)
+    new[1:] = (code[1:] != code[:-1]) | (text[1:] != text[:-1])
+    begins = np.flatnonzero(new)
+    repeat = np.arange(len(code)) - np.repeat(begins, np.diff(np.append(begins, len(code))))
+    ends = np.searchsorted(text, np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                    pa.array(ta.mix(code + repeat.astype(np.uint64)).view(np.int64)))
+
+
+def numbered_shingles(text: Column) -> Column:
+    """A hash of each shingle occurrence and its number among equal ones in the text.
+
+    The bags of two texts overlap by as much as these hashes have in common.
+    """
+    def hashes(texts: pa.Array) -> pa.Array:
+        return ta.over_slices(texts, _numbered)
+
+    return F.arrow_udf(hashes, "array<bigint>").asNondeterministic()(text)
+
+
 def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the shingle bags of each pair of texts."""
     sides = [shingles(left), shingles(right)]
@@ -158,6 +183,46 @@ def _fits(one: str, other: str) -> Column:
     return F.least(one, other) >= SIMILARITY * F.greatest(one, other)
 
 
+def _across(rows: DataFrame, key: str, fits: Column) -> DataFrame:
+    """Pairs of texts that share a ``key`` but no class, at least one of them ``apart``."""
+    asking = rows.where("apart").select(key, *[F.col(c).alias(f"a_{c}") for c in rows.columns if c != key])
+    once = ~F.col("apart") | (F.col("a_text_hash") < F.col("text_hash"))
+    return (asking.join(rows, key).where((F.col("a_root") != F.col("root")) & once & fits)
+            .select(F.col("a_text_hash").alias("a"), F.col("text_hash").alias("b")))
+
+
+def _rare_shingles(crowd: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each text of ``crowd``, with their ``place`` from the rarest on.
+
+    Near copies share one of them: with n shingles in common, the first of these
+    has n - 1 more behind it in both texts.
+    """
+    found = stage(crowd.join(texts, "text_hash")
+                  .select("text_hash", F.explode(numbered_shingles(F.col("text"))).alias("shingle")), "shingles")
+    common = found.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    by_rarity = Window.partitionBy("text_hash").orderBy(F.col("texts").asc_nulls_first(), "shingle")
+    return (found.join(common, "shingle", "left").withColumn("place", F.row_number().over(by_rarity))
+            .where("texts > 1").drop("texts").join(crowd, "text_hash")
+            .where(F.col("size") - F.col("place") >= SIMILARITY * F.col("size") - 1.001))
+
+
+def _between_classes(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs still to be compared among texts of the same bucket.
+
+    ``placed`` has the class (``root``) of each text in each bucket, and whether
+    it is ``apart`` from that of the bucket's leader.
+    """
+    few = placed.where(F.col("texts") <= CROWD).drop("texts")
+    crowded = placed.where(F.col("texts") > CROWD)
+    mixed = crowded.where("apart").select("band").distinct()
+    crowd = stage(crowded.join(mixed, "band", "left_semi").groupBy("text_hash", "size", "root")
+                  .agg(F.max("apart").alias("apart")), "crowd")
+    shared = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("a_size")) - 1.001
+    in_reach = (F.col("size") - F.col("place") >= shared) & (F.col("a_size") - F.col("a_place") >= shared)
+    return (_across(few, "band", _fits("a_size", "size"))
+            .union(_across(stage(_rare_shingles(crowd, texts), "rare"), "shingle", in_reach)).distinct())
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``class_id`` and ``kept``.
 
@@ -189,22 +254,13 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     links = stage(_verified(pairs, texts), "links")
     roots = components(links.select("a", "b"), "first")
 
-    # What is not in the class of a bucket's leader meets texts of other classes there.
-    deal = F.pmod(F.xxhash64("text_hash", "band"), F.ceil(F.col("texts") / MATES)).alias("deal")
-    placed = (buckets.join(leaders, "band")
-              .join(roots.withColumnRenamed("node", "text_hash"), "text_hash", "left")
-              .join(roots.toDF("leader", "main"), "leader", "left")
-              .select("band", deal, "text_hash", "size", F.coalesce("root", "text_hash").alias("root"),
-                      F.coalesce("main", "leader").alias("main"), "leader"))
-    placed = stage(placed, "placed")
-    apart = placed.where("root != main").select("band", "deal", "text_hash", "size", "root").toDF(
-        "band", "deal", "a", "a_size", "a_root")
-    rest = (apart.join(placed, ["band", "deal"])
-            .where((F.col("a_root") != F.col("root")) & (F.col("text_hash") != F.col("leader"))
-                   & ((F.col("root") == F.col("main")) | (F.col("a") < F.col("text_hash")))
-                   & _fits("a_size", "size"))
-            .select("a", F.col("text_hash").alias("b")).distinct())
-    more = _verified(rest, texts)
+    root, main = F.coalesce("root", "text_hash"), F.coalesce("main", "leader")
+    placed = stage(buckets.join(leaders, "band")
+                   .join(roots.toDF("text_hash", "root"), "text_hash", "left")
+                   .join(roots.toDF("leader", "main"), "leader", "left")
+                   .select("band", "texts", "text_hash", "size", root.alias("root"), (root != main).alias("apart")),
+                   "placed")
+    more = _verified(_between_classes(placed, texts), texts)
     roots = components(links.select("a", "b").union(more.select("a", "b")), "all")
 
     placed = (first.join(roots.withColumnRenamed("node", "text_hash"), "text_hash", "left")

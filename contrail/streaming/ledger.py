@@ -1,9 +1,11 @@
 """A batch-keyed ledger of rows already seen by a stream.
 
-Each micro-batch ``N`` writes the rows it is first to see into
-``<path>/batch_id=N``, replacing whatever an earlier attempt of the same batch
-left there. "First to see" means absent from batches before ``N``, so a
-replayed batch yields exactly the rows it yielded the first time. The ledger
+Each micro-batch writes the rows it is first to see into
+``<path>/batch_id=<id>``, replacing whatever an earlier attempt of the same batch
+left there. "First to see" means absent from all other batches. Only a stream's
+last batch is ever replayed, so it yields exactly the rows it yielded the first
+time. Ids name the stream as well as the batch: a stream started over with a new
+checkpoint finds what the old one recorded and replaces none of it. The ledger
 lives on shared storage and is read with partition discovery.
 """
 
@@ -50,18 +52,18 @@ class Ledger:
     keys: tuple[str, ...]
     prune: Callable[[DataFrame], Column | None] | None = None
 
-    def batch_path(self, batch_id: int) -> str:
+    def batch_path(self, batch_id: int | str) -> str:
         return f"{self.path.rstrip('/')}/batch_id={batch_id}"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows recorded so far (with their ``batch_id``)."""
         return spark.read.parquet(self.path)
 
-    def _earlier_keys(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        try:
-            held = self.read(spark).where(F.col("batch_id") < batch_id)
-        except AnalysisException:
+    def _held_keys(self, spark: SparkSession, batch: DataFrame, batch_id: int | str) -> DataFrame | None:
+        held = read_batches(spark, self.path)
+        if held is None:
             return None
+        held = held.where(other_than(batch_id))
         if self.prune is not None:
             cond = self.prune(batch)
             if cond is None:
@@ -69,13 +71,13 @@ class Ledger:
             held = held.where(cond)
         return held.select(*self.keys)
 
-    def add_new(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record and return the rows of ``batch`` whose keys no earlier batch
+    def add_new(self, batch: DataFrame, batch_id: int | str) -> DataFrame:
+        """Record and return the rows of ``batch`` whose keys no other batch
         recorded, one row per key. Rows sharing a key are copies of one
         record, so repeated rows are removed with a hash-based ``distinct``."""
         spark = batch.sparkSession
         fresh = batch.distinct()
-        held = self._earlier_keys(spark, batch, batch_id)
+        held = self._held_keys(spark, batch, batch_id)
         if held is not None:
             fresh = fresh.join(held.distinct(), list(self.keys), "left_anti").select(*batch.columns)
         fresh.write.mode("overwrite").parquet(self.batch_path(batch_id))
@@ -87,16 +89,23 @@ def position_ledger(path: str) -> Ledger:
     return Ledger(path, ("msg_partition", "msg_offset"), position_ranges)
 
 
+def other_than(batch_id: int | str) -> Column:
+    """A filter on the rows that batches other than ``batch_id`` wrote."""
+    return F.col("batch_id").cast("string") != str(batch_id)
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """Rows written per batch under ``path`` (``batch_id=N`` folders), or None
-    when nothing has been written yet."""
+    """Rows written per batch under ``path`` (``batch_id=<id>`` folders), or None
+    when nothing has been written yet. Any other failure to read is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's output to ``<path>/batch_id=N``, replacing an
+def write_batch(df: DataFrame, path: str, batch_id: int | str) -> None:
+    """Write one micro-batch's output to ``<path>/batch_id=<id>``, replacing an
     earlier attempt of the same batch."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")

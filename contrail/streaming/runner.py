@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
+def start_batches(stream: DataFrame, handler: Callable[[DataFrame, str], None],
                   checkpoint: str, name: str | None = None, available_now: bool = True,
                   every: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Start ``stream`` with a ``foreachBatch`` handler and a checkpoint.
@@ -16,8 +16,18 @@ def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     ``available_now`` processes everything available and stops, in as many
     micro-batches as the source's per-trigger limits ask for; otherwise the
     query keeps running with a trigger every ``every``.
+
+    The handler gets each micro-batch with an id of its own, made of the query's
+    id, which lives in the checkpoint, and the batch number. A replayed batch
+    keeps its id, and a new checkpoint never repeats one.
     """
-    writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
+    def handle(batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if query_id is None:
+            raise RuntimeError("a micro-batch runs outside its streaming query")
+        handler(batch, f"{query_id}-{number}")
+
+    writer = (stream.writeStream.foreachBatch(handle).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.operators import status_analytics as sa
 from contrail.operators.messages import flatten_status
 from contrail.schemas import POSITION, STATUS_FIELDS
-from contrail.streaming.ledger import position_ledger, read_batches, write_batch
+from contrail.streaming.ledger import other_than, position_ledger, read_batches, write_batch
 from contrail.streaming.runner import start_batches
 
 CURRENT_COLUMNS = ("flight_number", "departure_city", "arrival_city", "departure_time",
@@ -52,8 +52,8 @@ def current_status(spark: SparkSession, path: str) -> DataFrame:
     versions = read_batches(spark, path)
     if versions is None:
         return spark.createDataFrame([], CURRENT_SCHEMA)
-    latest = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == latest).select(*CURRENT_COLUMNS)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == latest).select(*CURRENT_COLUMNS)
 
 
 def _latest_rows(rows: DataFrame) -> DataFrame:
@@ -68,27 +68,29 @@ def _latest_rows(rows: DataFrame) -> DataFrame:
                                             if c != "flight_number"]).select(*CURRENT_COLUMNS)
 
 
-def merge_current(batch: DataFrame, batch_id: int, path: str) -> None:
+def merge_current(batch: DataFrame, batch_id: int | str, path: str) -> None:
     """Merge the accepted records of a micro-batch of topic records into the
     status table on the flight number.
 
-    Version ``N`` is the latest record per flight over version ``N-1`` and the
-    batch, written as its own folder; a replayed batch rewrites the same
-    version, and a late record never displaces a newer one.
+    Each version is the latest record per flight over the version before it and
+    the batch, written as its own folder; a replayed batch rewrites the same
+    version, and a late record never displaces a newer one. Versions count on
+    when a stream starts over with a new checkpoint.
     """
     spark = batch.sparkSession
     records = sa.keyed(accepted_records(batch)).select(
         F.col("flight_key").alias("flight_number"),
         *[c for c in STATUS_FIELDS if c != "flight_number"],
         F.col("msg_ts").alias("last_msg_ts"), "msg_partition", "msg_offset")
-    merged = records
+    merged, last = records, None
     versions = read_batches(spark, path)
     if versions is not None:
-        earlier = versions.where(F.col("batch_id") < batch_id)
-        last = earlier.agg(F.max("batch_id")).first()[0]
+        earlier = versions.where(other_than(batch_id))
+        last = earlier.agg(F.max("version")).first()[0]
         if last is not None:
-            merged = earlier.where(F.col("batch_id") == last).select(*CURRENT_COLUMNS).unionByName(records)
-    write_batch(_latest_rows(merged), path, batch_id)
+            merged = earlier.where(F.col("version") == last).select(*CURRENT_COLUMNS).unionByName(records)
+    version = 0 if last is None else last + 1
+    write_batch(_latest_rows(merged), f"{path.rstrip('/')}/version={version}", batch_id)
 
 
 def track_current_status(stream: DataFrame, table_path: str, checkpoint: str,
@@ -106,7 +108,7 @@ def _paths(work: str) -> dict[str, str]:
     return {"ledger": f"{root}/records", **{name: f"{root}/{name}" for name in ANALYTICS}}
 
 
-def analytics_batch(batch: DataFrame, batch_id: int, work: str,
+def analytics_batch(batch: DataFrame, batch_id: int | str, work: str,
                     outputs: tuple[str, ...]) -> None:
     """Record the batch's new accepted records in the ledger and write the
     chosen partial aggregates of just those records for batch ``batch_id``."""

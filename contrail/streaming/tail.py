@@ -30,7 +30,7 @@ def tail_status(stream: DataFrame, checkpoint: str, sink_path: str | None = None
     and ``sink_path`` also keeps every decoded batch.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         decoded = decode_status(batch)
         if sink_path:
             write_batch(decoded, sink_path, batch_id)

@@ -14,6 +14,7 @@ from contrail.operators import status_analytics as sa
 from contrail.sources.status_table import ParquetTarget
 from contrail.sources.status_topic import read_status_stream
 from contrail.streaming import ingest, publish, status_views, tail
+from contrail.streaming.ledger import read_batches
 from contrail.streaming.runner import run_to_end
 from tests import status_reference as ref
 
@@ -230,6 +231,40 @@ def test_publish_sends_each_update_once(spark, odd):
         assert tuple(obj["data"][k] for k in ref.FIELDS) == want[r["update_id"]]
 
 
+def test_new_checkpoint_over_existing_output(spark, odd, split_feed, accepted):
+    """The feed in many batches, then in one, with fresh checkpoints over the same output."""
+    work = tempfile.mkdtemp(prefix="contrail-again-")
+    one_file = (spark.readStream.schema(spark.read.parquet(split_feed + "/part0").schema)
+                .parquet(split_feed + "/part0"))
+    want_rejected = {(p, o) for p, o, _, v in feed_rows(odd) if ref.flatten(v)[0]}
+    updates = spark.read.parquet(os.path.join(odd, "status_updates.parquet"))
+    fetches = (spark.readStream.schema(updates.schema).option("pathGlobFilter", "status_updates.parquet")
+               .parquet(odd).select("update_id", *ref.FIELDS))
+    sources = [one_file, _stream(spark, odd, split_feed, "many"), _stream(spark, odd, split_feed, "one")]
+    for k, source in enumerate(sources):
+        run_to_end(status_views.track_current_status(source, f"{work}/current", f"{work}/current-{k}"))
+        run_to_end(ingest.quarantine_status(source, f"{work}/rejects", f"{work}/rejects-{k}"))
+        run_to_end(publish.publish_status(fetches, publish.FolderTopic(f"{work}/topic"), f"{work}/sent",
+                                          f"{work}/sent-{k}"))
+        if k:
+            got = {r["flight_number"]: (r["last_msg_ts"], r["msg_partition"], r["msg_offset"])
+                   for r in status_views.current_status(spark, f"{work}/current").collect()}
+            assert got == {key: order for key, (order, _) in _latest(accepted).items()}
+            rejected = spark.read.parquet(f"{work}/rejects").select("msg_partition", "msg_offset").collect()
+            assert sorted(map(tuple, rejected)) == sorted(want_rejected)
+    assert spark.read.parquet(f"{work}/topic").count() == updates.select("update_id").distinct().count()
+
+
+def test_unreadable_output_is_not_taken_for_absent(spark):
+    folder = tempfile.mkdtemp(prefix="contrail-unreadable-")
+    assert read_batches(spark, f"{folder}/none") is None
+    assert read_batches(spark, folder) is None
+    spark.range(1).write.parquet(f"{folder}/batch_id=0")
+    spark.range(1).write.parquet(f"{folder}/part/other=0")
+    with pytest.raises(Exception):
+        read_batches(spark, folder)
+
+
 def test_tail_decodes_every_record(spark, odd):
     work = tempfile.mkdtemp(prefix="contrail-tail-")
     lines = []

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import re
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
 
 def section_dir(name: str) -> str:
-    """Folder name for a section: its name with characters unsafe in paths
-    replaced by ``_`` (``Extreme Departure Delay`` -> ``Extreme_Departure_Delay``)."""
-    return re.sub(r"[^A-Za-z0-9._-]+", "_", name.strip())
+    """Folder name for a section: spaces become ``_`` (``Extreme Departure Delay`` ->
+    ``Extreme_Departure_Delay``), other characters unsafe in paths are
+    percent-encoded. Different names give different folders."""
+    return quote(name, safe="").replace("_", "%5F").replace("%20", "_")
 
 
 def export_report(sections: dict[str, DataFrame], path: str, fmt: str = "csv",

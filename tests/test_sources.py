@@ -22,6 +22,7 @@ def test_kafka_records_map_to_topic_layout(spark):
 def test_paths_and_folders(spark):
     assert table_path("/data/x/", "flight_log") == "/data/x/flight_log.parquet"
     assert section_dir("Extreme Departure Delay") == "Extreme_Departure_Delay"
+    assert len({section_dir(name) for name in ("A B", "A/B", "A_B", "A B ", "A%B")}) == 5
     root = checkpoint_root(spark)
     a, b = work_dir(spark, "job"), work_dir(spark, "job")
     assert a != b and a.startswith(root.rstrip("/"))

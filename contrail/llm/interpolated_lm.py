@@ -1,17 +1,17 @@
-"""Score texts with an interpolated n-gram model learned from the corpus.
+"""Score texts with an interpolated n-gram model of the corpus's words.
 
-The model predicts a text letter by letter (UTF-8 bytes, A-Z in lower case, white
-space as single spaces, then an end mark). Maximum-likelihood estimates for
-contexts of none to four letters are mixed by deleted interpolation: the mixture
-weights depend on how often the context was seen, in buckets of powers of two, and
-are learned by expectation-maximisation on texts kept out of the counts. Spelling
-models give unknown words a sensible probability, which word counts can't.
+The model predicts a text word by word (bytes between white space, A-Z in lower
+case), then its end, each from the two words before. Estimates for contexts of two,
+one and no words are mixed: with c occurrences of a context, its own counts weigh
+c / (c + s) and the next shorter context the rest. The strength s of each order is
+such that as many n-grams are expected to be new to their context as are found only
+once. Below these, a model of the same form over letters spells out any word, so
+unknown words have a sensible probability and those of all texts sum to 1.
 
-Counts cover all training texts. They are held in tables of a fixed number of
-slots, so the model's size is bounded whatever the corpus; n-grams that share a slot
-share their count. As a baseline, each text also gets its additive-smoothed
-word unigram score, from exact counts of every word: groups of texts ask for their
-distinct words, each range of word hashes adds up what all groups hold, and answers.
+N-grams of all training texts are counted in full, by 62-bit hashes, so the model
+grows with the corpus and no part of it has to fit in one place: groups of texts ask
+for their distinct n-grams, each range of hashes adds up what all groups hold, and
+answers. As a baseline, each text also gets its additive-smoothed word unigram score.
 
 A null text counts as empty: its only token is the end. Repeated rows count as often
 as they appear. With no training text, counts are 0 and all letters equally likely.
@@ -19,11 +19,12 @@ as they appear. With no training text, counts are 0 and all letters equally like
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,22 +32,24 @@ from pyspark.sql import functions as F
 from contrail.llm import text_arrays as ta
 from contrail.llm.tables import load, stage
 
-ORDERS, SLOT_BITS, PART_BITS = 5, 20, 14
-BUCKETS, ROUNDS = 24, 4
-#: Bytes of text whose words are looked up together, and that one hash range answers for.
-GROUP_BYTES, RANGE_BYTES = 8 << 20, 32 << 20
+ORDERS = 3
+#: Bytes of text whose n-grams are looked up together, and that one hash range answers for.
+GROUP_BYTES, RANGE_BYTES = 8 << 20, 16 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_END = 10
-END_TOKEN = ta.mix(np.array([_END], np.uint64))[0]
+#: Ends a word; no word has this byte.
+_MARK = 32
+END_TOKEN = ta.mix(np.array([10], np.uint64))[0]
+#: Kinds of n-grams, kept in the low bits of their keys: by length, and pairs that end a text.
+_CLOSING, _KINDS, _SIZES = 3, 4, 48
 
 
-class Model(NamedTuple):
-    """Counts of hashed n-grams (a row per order), and weights per context bucket."""
+class Spelling(NamedTuple):
+    """Ascending codes of letter runs with their counts, and a strength per order."""
 
+    codes: np.ndarray
     counts: np.ndarray
-    letters: float
-    weights: np.ndarray
+    strengths: np.ndarray
 
 
 def lower(texts: pa.Array) -> ta.Texts:
@@ -54,217 +57,250 @@ def lower(texts: pa.Array) -> ta.Texts:
     return ta.Texts(_LOWER[found.data], found.offsets)
 
 
-def letter_slots(texts: ta.Texts, words: ta.Words) -> tuple[np.ndarray, np.ndarray]:
-    """Table slots of the n-grams that end at each letter (a row per order), and its text."""
-    data, offsets = texts
-    keep = ~ta.SPACE[data]
-    inner = words.start[1:][words.text[1:] == words.text[:-1]] - 1
-    keep[inner] = True
-    moved = np.concatenate(([0], np.cumsum(keep)))[offsets]
-    count = len(offsets) - 1
-    text = np.repeat(np.arange(count), np.diff(moved) + 1)
-    stream = np.full(len(text) + ORDERS * count, _END, np.uint64)
-    at = np.arange(len(text)) + ORDERS * (text + 1)
-    letters = np.where(ta.SPACE[data[keep]], 32, data[keep])
-    last = np.zeros(len(text), bool)
-    last[moved[1:] + np.arange(count)] = True
-    stream[at[~last]] = letters
-    slots, code = np.empty((ORDERS, len(text)), np.int32), np.zeros(len(text), np.uint64)
-    for k in range(ORDERS):
-        code |= stream[at - k] << np.uint64(8 * k)
-        slots[k] = (code + np.uint64(k + 1 << 44)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)
-    # The context of an n-gram is the shorter n-gram that ends one letter before.
-    return np.concatenate((slots, _contexts(stream, at))), text
+def runs(tokens: np.ndarray, position: np.ndarray, end: int, join: Callable) -> list[np.ndarray]:
+    """Codes of the runs of one, two and three tokens that end at each token.
+
+    ``position`` counts from each sequence's first token, before which ``end`` stands.
+    """
+    found = [tokens]
+    for k in range(1, ORDERS):
+        found.append(join(found[-1], np.where(position < k, end, np.roll(tokens, k)), k))
+    return found
+
+
+def strength(size: np.ndarray, contexts: np.ndarray, new: float) -> float:
+    """The s for which ``new`` n-grams are expected to be new to contexts of these sizes."""
+    low, high = np.log(1e-2), np.log(1e9)
+    for _ in range(60):
+        s = np.exp((low + high) / 2)
+        if (contexts * size * s / (np.maximum(size - 1, 0) + s)).sum() < new:
+            low = np.log(s)
+        else:
+            high = np.log(s)
+    return float(np.exp(high))
+
+
+def interpolate(counts: list[np.ndarray], position: np.ndarray, base: np.ndarray | float, total: float,
+                ends: float, strengths: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token, from the counts of the runs that end there (by length).
+
+    ``base`` is the log10 probability without any counts, which may be too small for a float.
+    """
+    chance, rest = counts[0] / (total + strengths[0]), strengths[0] / (total + strengths[0])
+    for k in range(1, ORDERS):
+        context = np.where(position == 0, ends, np.roll(counts[k - 1], 1))
+        kept = np.where(position >= k - 1, strengths[k] / (context + strengths[k]), 1)
+        chance = np.where(position >= k - 1, counts[k] / (context + strengths[k]), 0) + kept * chance
+        rest = kept * rest
+    known = chance > 0
+    return np.where(known, np.log10(np.where(known, chance + rest * 10.0 ** base, 1)), np.log10(rest) + base)
+
 
+def _positions(lengths: np.ndarray) -> np.ndarray:
+    return np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
-def _contexts(stream: np.ndarray, at: np.ndarray) -> np.ndarray:
-    slots, code = np.empty((ORDERS - 1, len(at)), np.int32), np.zeros(len(at), np.uint64)
-    for k in range(ORDERS - 1):
-        code |= stream[at - k - 1] << np.uint64(8 * k)
-        slots[k] = (code + np.uint64(k + 129 << 44)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)
-    return slots
 
+def _letter_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Runs of letters in the given words and their end marks, positions, and word lengths."""
+    lengths = end - start + 1
+    position = _positions(lengths)
+    letters = np.append(data, 0)[position + np.repeat(start, lengths)].astype(np.int64)
+    letters[np.cumsum(lengths) - 1] = _MARK
+    return runs(letters, position, _MARK, lambda code, before, k: code | before << 8 * k), position, lengths
 
-def count_letters(docs: DataFrame) -> tuple[np.ndarray, float]:
-    """Counts of all n-grams and contexts, and the number of letters."""
-    width = 1 << PART_BITS
 
+def learn_spelling(docs: DataFrame) -> Spelling:
+    """Count the letter triples of all words; each text's end counts as an empty word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2 * ORDERS - 1, 1 << SLOT_BITS), np.int64)
+        codes, counts = np.zeros(0, np.int64), np.zeros(0)
         for batch in batches:
             for _, part in ta.slices(batch.column(0)):
                 texts = lower(part)
-                for row, slots in zip(total, letter_slots(texts, ta.words(texts))[0], strict=True):
-                    row += np.bincount(slots, minlength=len(row))
-        blocks = total.reshape(-1, width)
-        used = np.flatnonzero(blocks.any(axis=1))
-        if len(used):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used, pa.int32()), pa.array([blocks[k].astype(np.uint32).tobytes() for k in used], pa.binary())],
-                ["part", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.uint32).astype(np.float64) for c in table["counts"])
-        return pa.table({"part": table["part"][:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
-    found = (docs.select("text").mapInArrow(count, "part int, counts binary")
-             .groupBy("part").applyInArrow(add, "part int, counts binary").collect())
-    counts = np.zeros(((2 * ORDERS - 1) << SLOT_BITS - PART_BITS, width), np.float32)
-    for row in found:
-        counts[row["part"]] = np.frombuffer(row["counts"], np.float32)
-    counts = counts.reshape(2 * ORDERS - 1, -1)
-    return counts, float(counts[0].sum(dtype=np.float64))
-
-
-def estimates(slots: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Each letter's probability by context length (last row: all alike), and its bucket."""
-    found = np.empty((ORDERS + 1, slots.shape[1]), np.float32)
-    found[ORDERS] = 1 / 256
-    seen = np.full(slots.shape[1], model.letters, np.float32)
-    bucket = np.zeros(slots.shape[1], np.int64)
+                words = ta.words(texts)
+                _, first, often = np.unique(words.hash, return_index=True, return_counts=True)
+                start, end = (np.append(x[first], 0) for x in (words.start, words.end))
+                found, _, lengths = _letter_runs(texts.data, start, end)
+                weight = np.repeat(np.append(often, len(part)), lengths)
+                codes, group = np.unique(np.concatenate((codes, found[-1])), return_inverse=True)
+                counts = np.bincount(group, np.concatenate((counts, weight)))
+        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts.astype(np.int64))], ["code", "n"])
+
+    found = docs.select("text").mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    triple, often = found["code"].to_numpy(), found["n"].to_numpy().astype(float)
+    codes, counts, strengths, contexts = [], [], [], np.array([often.sum()])
     for k in range(ORDERS):
-        if k:
-            seen = model.counts[ORDERS + k - 1][slots[ORDERS + k - 1]]
-        found[k] = np.minimum(model.counts[k][slots[k]] / np.maximum(seen, 1), 1)
-    bucket = np.minimum(np.log2(seen + 1), BUCKETS - 1).astype(np.int64)
-    return found, bucket
-
-
-def learn_weights(held: DataFrame, model: Model) -> Model:
-    """Mixture weights that make the held-out texts likeliest."""
-    context = held.sparkSession.sparkContext
-    shared = context.broadcast(model._replace(weights=np.zeros(0)))
-    for _ in range(ROUNDS):
-        weights = model.weights
-
-        def expect(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((BUCKETS, ORDERS + 1))
-            for batch in batches:
-                for _, part in ta.slices(batch.column(0)):
-                    texts = lower(part)
-                    found, bucket = estimates(letter_slots(texts, ta.words(texts))[0], shared.value)
-                    found *= weights.T[:, bucket]
-                    found /= found.sum(axis=0)
-                    total += np.stack([np.bincount(bucket, row, minlength=BUCKETS) for row in found], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.reshape(-1))], ["cell", "share"])
-
-        rows = held.select("text").mapInArrow(expect, "cell bigint, share double").groupBy("cell").sum("share").collect()
-        total = np.full(BUCKETS * (ORDERS + 1), 1e-3)
-        for cell, share in rows:
-            total[cell] += share
-        total = total.reshape(BUCKETS, -1)
-        model = model._replace(weights=(total / total.sum(axis=1, keepdims=True)).astype(np.float32))
-    return model
-
-
-def train(docs: DataFrame, held: DataFrame) -> Model:
-    counts, letters = count_letters(docs)
-    return learn_weights(held, Model(counts, letters, np.full((BUCKETS, ORDERS + 1), 1 / (ORDERS + 1), np.float32)))
+        inner = triple >> 8 != _MARK << 8 | _MARK if k == 2 else np.ones(len(triple), bool)
+        own, group = np.unique(triple[inner] & (1 << 8 * (k + 1)) - 1, return_inverse=True)
+        total = np.bincount(group, often[inner], minlength=len(own))
+        strengths.append(strength(contexts, np.ones(len(contexts)), (total == 1).sum()))
+        contexts = total if k == 0 else total[own & 255 != _MARK]
+        codes.append(own | k << 24)
+        counts.append(total)
+    return Spelling(np.concatenate(codes), np.concatenate(counts), np.array(strengths))
+
+
+def spell(data: np.ndarray, start: np.ndarray, end: np.ndarray, model: Spelling) -> np.ndarray:
+    """Log10 probability of the letters of each word."""
+    found, position, lengths = _letter_runs(data, start, end)
+
+    def count(codes: np.ndarray) -> np.ndarray:
+        if not len(model.codes):
+            return np.zeros(len(codes))
+        at = np.minimum(np.searchsorted(model.codes, codes), len(model.codes) - 1)
+        return np.where(model.codes[at] == codes, model.counts[at], 0)
+
+    total = model.counts[model.codes < 1 << 24].sum()
+    ends = count(np.array([_MARK]))[0]
+    chance = interpolate([count(codes | k << 24) for k, codes in enumerate(found)], position, -np.log10(256), total, ends,
+                         model.strengths)
+    return np.bincount(np.repeat(np.arange(len(lengths)), lengths), chance, minlength=len(lengths))
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Numbers below 2^24 in three bytes each."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
+    """Whole numbers, compressed with their first bytes together, then their second ones, and so on."""
+    return zstandard.ZstdCompressor(level=1).compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 3, 4), np.uint8)
-    wide[:, :3] = np.frombuffer(packed, np.uint8).reshape(-1, 3)
-    return wide.view("<u4").reshape(-1)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").reshape(-1)
 
 
-def _groups(docs: DataFrame, model: Broadcast) -> DataFrame:
-    """Groups of texts with model scores, their words by number, and their distinct words."""
+def _groups(docs: DataFrame, spelling: Broadcast) -> DataFrame:
+    """Groups of texts: their words by number, and hash and spelling score of each distinct word."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in ta.slices(batch.column("text"), GROUP_BYTES):
-                scores, hashes, lengths = [], [], []
+                none = np.zeros(1, np.int64)
+                hashes, lengths = [], []
+                own, spelt = [np.array([END_TOKEN])], [spell(np.zeros(0, np.uint8), none, none, spelling.value)]
                 for _, few in ta.slices(part):
                     texts = lower(few)
                     words = ta.words(texts)
-                    slots, text = letter_slots(texts, words)
-                    found, bucket = estimates(slots, model.value)
-                    chance = (found * model.value.weights.T[:, bucket]).sum(axis=0)
-                    scores.append(np.bincount(text, np.log10(np.maximum(chance, 1e-30)), minlength=len(few)))
+                    distinct, first = np.unique(words.hash, return_index=True)
+                    own.append(distinct)
+                    spelt.append(spell(texts.data, words.start[first], words.end[first], spelling.value))
                     hashes.append(np.insert(words.hash, words.first[1:], END_TOKEN))
                     lengths.append(np.diff(words.first) + 1)
-                own, number = np.unique(np.concatenate(hashes), return_inverse=True)
-                lengths = np.concatenate(lengths)
-                training = np.repeat(batch.column("training").slice(row, len(part)).to_numpy(zero_copy_only=False), lengths)
-                used = np.bincount(number[training], minlength=len(own)).astype("<u4")
+                own, first = np.unique(np.concatenate(own), return_index=True)
+                number = np.searchsorted(own, np.concatenate(hashes))
+                # Frequent words get small numbers, which compress well.
+                order = np.argsort(-np.bincount(number, minlength=len(own)), kind="stable")
+                rank = np.empty(len(own), np.int64)
+                rank[order] = np.arange(len(own))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int.from_bytes(np.random.bytes(7))]),
-                     pa.array([batch.column("doc_id").slice(row, len(part)).to_pylist()], pa.list_(pa.int64())),
-                     pa.array([np.concatenate(scores)], pa.list_(pa.float64())), pa.array([lengths], pa.list_(pa.int64())),
-                     *(pa.array([b], pa.binary()) for b in (_pack(number), own.tobytes(), used.tobytes()))],
-                    ["id", "docs", "scores", "lengths", "tokens", "words", "used"])
-
-    return stage(docs.mapInArrow(gather, "id bigint, docs array<bigint>, scores array<double>, lengths array<bigint>, "
-                                 "tokens binary, words binary, used binary"), "groups")
+                     *(pa.array([batch.column(c).slice(row, len(part)).to_pylist()], pa.list_(t))
+                       for c, t in (("doc_id", pa.int64()), ("training", pa.bool_()))),
+                     pa.array([np.concatenate(lengths)], pa.list_(pa.int64())),
+                     *(pa.array([b], pa.binary()) for b in (
+                         _pack(rank[number]), own[order].tobytes(),
+                         np.concatenate(spelt)[first][order].astype("<f4").tobytes()))],
+                    ["id", "docs", "training", "lengths", "tokens", "words", "spelt"])
+
+    return stage(docs.mapInArrow(gather, "id bigint, docs array<bigint>, training array<boolean>, lengths array<bigint>, "
+                                 "tokens binary, words binary, spelt binary"), "groups")
+
+
+def _keys(tokens: bytes, words: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending keys of a group's distinct n-grams, and each token's places there (a row per length)."""
+    hashes = np.frombuffer(words, np.uint64)[_unpack(tokens)]
+    found = runs(hashes, _positions(lengths), END_TOKEN, lambda code, before, k: ta.mix(code ^ ta.mix(before, k), k))
+    kinds = [0, np.where(hashes == END_TOKEN, _CLOSING, 1), 2]
+    # A text's first word has only its beginning before it, so it ends no run of three.
+    found[2] = np.where(_positions(lengths) == 0, found[1], found[2])
+    kinds[2] = np.where(_positions(lengths) == 0, kinds[1], 2)
+    codes = [code & ~np.uint64(3) | np.asarray(kind, np.uint64) for code, kind in zip(found, kinds, strict=True)]
+    keys, place = np.unique(np.concatenate(codes), return_inverse=True)
+    return keys, place.reshape(ORDERS, -1)
 
 
 def _answers(groups: DataFrame, ranges: int) -> DataFrame:
-    """For each group and range of hashes, how often its words occur in all training texts."""
+    """For each group and range of keys, how often its n-grams occur in all training texts.
+
+    One row of each range also has the number and total of its counts by kind and size.
+    """
     limits = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for one, words, used in zip(*batch.columns, strict=True):
-                words, used = np.frombuffer(words.as_py(), np.uint64), np.frombuffer(used.as_py(), "<u4")
-                cuts = [0, *np.searchsorted(words, limits), len(words)]
+            for one, training, lengths, tokens, words in zip(*batch.columns, strict=True):
+                lengths = np.array(lengths.as_py())
+                keys, place = _keys(tokens.as_py(), words.as_py(), lengths)
+                training = np.repeat(np.array(training.as_py(), bool), lengths)
+                first = _positions(lengths) == 0
+                used = sum(np.bincount(row[training & ~(first & (k == 2))], minlength=len(keys)) for k, row in enumerate(place))
+                cuts = [0, *np.searchsorted(keys, limits), len(keys)]
                 parts = list(zip(cuts[:-1], cuts[1:], strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([one.as_py()] * ranges, pa.int64()), pa.array(range(ranges), pa.int32()),
-                     pa.array([words[a:b].tobytes() for a, b in parts], pa.binary()),
-                     pa.array([used[a:b].tobytes() for a, b in parts], pa.binary())], ["id", "part", "words", "used"])
+                     pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+                     pa.array([_pack(used[a:b]) for a, b in parts], pa.binary())], ["id", "part", "keys", "used"])
 
     def answer(table: pa.Table) -> pa.Table:
-        words = [np.frombuffer(w.as_py(), np.uint64) for w in table["words"]]
-        used = np.concatenate([np.frombuffer(u.as_py(), "<u4") for u in table["used"]])
-        _, number = np.unique(np.concatenate(words), return_inverse=True)
-        total = np.bincount(number, used)
-        counts = np.split(total[number], np.cumsum([len(w) for w in words])[:-1])
-        first = np.arange(len(words)) == 0
+        keys = [np.cumsum(_unpack(k.as_py()), dtype=np.uint64) for k in table["keys"]]
+        sizes = [len(k) for k in keys]
+        own, number = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(number, np.concatenate([_unpack(u.as_py()) for u in table["used"]]), minlength=len(own))
+        counts = np.split(total[number], np.cumsum(sizes)[:-1])
+        seen = total > 0
+        cell = (own[seen] & np.uint64(3)).astype(np.int64) * _SIZES + np.log2(total[seen]).astype(np.int64)
+        facts = np.concatenate((np.bincount(cell, minlength=_KINDS * _SIZES), np.bincount(cell, total[seen], minlength=_KINDS * _SIZES)))
         return pa.table({"id": table["id"], "part": table["part"],
-                         "counts": pa.array([c.astype("<i8").tobytes() for c in counts], pa.binary()),
-                         "all_tokens": pa.array(np.where(first, int(total.sum()), 0)),
-                         "all_words": pa.array(np.where(first, int((total > 0).sum()), 0))})
+                         "counts": pa.array([_pack(c) for c in counts], pa.binary()),
+                         "facts": pa.array([facts, *[None] * (len(keys) - 1)], pa.list_(pa.float64()))})
+
+    return stage(groups.select("id", "training", "lengths", "tokens", "words")
+                 .mapInArrow(ask, "id bigint, part int, keys binary, used binary")
+                 .groupBy("part").applyInArrow(answer, "id bigint, part int, counts binary, facts array<double>"), "answers")
+
 
-    return stage(groups.select("id", "words", "used").mapInArrow(ask, "id bigint, part int, words binary, used binary")
-                 .groupBy("part").applyInArrow(answer, "id bigint, part int, counts binary, all_tokens bigint, all_words bigint"),
-                 "answers")
+def _strengths(number: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The strength of each order, from the number and total of counts by kind and size."""
+    size = total / np.maximum(number, 1)
+    return np.array([strength(total[0].sum(keepdims=True), np.ones(1), number[0, 0]),
+                     strength(size[0], number[0], number[1, 0] + number[_CLOSING, 0]),
+                     strength(size[1], number[1], number[2, 0])])
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
+def score(docs: DataFrame) -> DataFrame:
     """Token counts, unigram baseline and model score of every text.
 
     ``docs`` has ``doc_id``, ``text`` and ``training``, which says whose words count.
+    Scores are log10 probabilities.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = _groups(docs, docs.sparkSession.sparkContext.broadcast(model))
+    spelling = learn_spelling(docs.where("training"))
+    groups = _groups(docs, docs.sparkSession.sparkContext.broadcast(spelling))
     answers = _answers(groups, size // RANGE_BYTES + 1)
-    total, distinct = (int(x or 0) for x in answers.agg(F.sum("all_tokens"), F.sum("all_words")).first())
+    facts = np.zeros(2 * _KINDS * _SIZES)
+    for cell, value in answers.select(F.posexplode("facts")).groupBy("pos").sum("col").collect():
+        facts[cell] = value
+    number, totals = facts.reshape(2, _KINDS, _SIZES)
+    total, distinct, strengths = int(totals[0].sum()), int(number[0].sum()), _strengths(number, totals)
 
     def finish(group: pa.Table, answer: pa.Table) -> pa.Table:
-        counts = np.concatenate([np.frombuffer(c.as_py(), "<i8") for c in answer.sort_by("part")["counts"]])
-        counts = counts[_unpack(group["tokens"][0].as_py())]
         lengths = np.array(group["lengths"][0].as_py())
+        tokens, words = group["tokens"][0].as_py(), group["words"][0].as_py()
+        place = _keys(tokens, words, lengths)[1]
+        counts = np.concatenate([_unpack(c.as_py()) for c in answer.sort_by("part")["counts"]]).astype(float)[place]
         text = np.repeat(np.arange(len(lengths)), lengths)
-        base = np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1)))
+        ends = counts[0][lengths[0] - 1]
+        spelt = np.frombuffer(group["spelt"][0].as_py(), "<f4").astype(float)[_unpack(tokens)]
+        chance = interpolate(list(counts), _positions(lengths), spelt, total, ends, strengths)
+        base = np.log10((counts[0] + 0.1) / (total + 0.1 * (distinct + 1)))
         return pa.table({"doc_id": pa.array(group["docs"][0].as_py(), pa.int64()), "n_tokens": pa.array(lengths),
-                         "n_known": pa.array(np.bincount(text, counts > 0).astype(np.int64)),
+                         "n_known": pa.array(np.bincount(text, counts[0] > 0).astype(np.int64)),
                          "train_tokens": pa.array(np.full(len(lengths), total)),
-                         "base_score": pa.array(np.bincount(text, base)), "score": pa.array(group["scores"][0].as_py(), pa.float64())})
+                         "base_score": pa.array(np.bincount(text, base)), "score": pa.array(np.bincount(text, chance))})
 
-    return groups.drop("words", "used").groupBy("id").cogroup(answers.select("id", "part", "counts").groupBy("id")).applyInArrow(
+    return groups.drop("training").groupBy("id").cogroup(answers.select("id", "part", "counts").groupBy("id")).applyInArrow(
         finish, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of every document; a tenth is held out of training, another tunes the weights."""
+    """Scores of every document; a tenth is held out of training."""
     docs = load(spark, folder, "documents")
-    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10, F.lit(0))
-    model = train(docs.where(fold > 1), docs.where(fold == 1))
-    found = score(docs.select(F.col("doc_id").cast("bigint"), "text", (fold > 0).alias("training")), model)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    found = score(docs.select(F.col("doc_id").cast("bigint"), "text", (~held_out).alias("training")))
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

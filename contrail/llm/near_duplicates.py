@@ -101,7 +101,8 @@ def signatures(text: np.ndarray, code: np.ndarray, texts: int, size: int) -> np.
         horizon *= 2
 
 
-def _band_keys(texts: pa.Array) -> pa.Array:
+def text_bands(texts: pa.Array) -> pa.Array:
+    """Shingle count and band keys of each text; see ``band_keys``."""
     text, code = shingles(texts)
     found = signatures(text, code, len(texts), BANDS * ROWS)
     count = np.bincount(text, minlength=len(texts))
@@ -120,7 +121,7 @@ def _band_keys(texts: pa.Array) -> pa.Array:
 def band_keys(text: Column) -> Column:
     """Shingle count and one key per band; texts that share a key may be near copies."""
     def keys(texts: pa.Array) -> pa.Array:
-        return ta.over_slices(texts, _band_keys)
+        return ta.over_slices(texts, text_bands)
 
     return F.arrow_udf(keys, "struct<shingles:bigint,bands:array<bigint>>").asNondeterministic()(text)
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import text_arrays as ta
+from contrail.llm.near_duplicates import SIMILARITY, overlap, text_bands
 from contrail.llm.tables import load
 
 #: Labelled texts to learn from, chosen by a hash of the document id.
@@ -33,6 +34,8 @@ LEAST_TEXTS = 4
 #: Bytes of a word that make its beginning.
 BEGINNING = 5
 THRESHOLD = 0.3
+#: Pairs of texts compared at once.
+PAIRS = 200
 
 
 class Model(NamedTuple):
@@ -59,19 +62,28 @@ def _distinct(text: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _copies(texts: pa.Array) -> np.ndarray:
-    """Flags texts that share a least word-triple hash with an earlier text."""
-    none = np.iinfo(np.uint64).max
-    least = np.full((3, len(texts)), none, np.uint64)
-    for row, part in ta.slices(texts):
-        words = ta.words(ta.plain(part))
-        at, code = words.ngrams(3)
-        for seed in range(3):
-            np.minimum.at(least[seed], row + words.text[at], ta.mix(code, seed))
-    copy = np.zeros(len(texts), bool)
-    for found in least:
-        again = np.ones(len(texts), bool)
-        again[np.unique(found, return_index=True)[1]] = False
-        copy |= again & (found != none)
+    """Flags texts that are near copies of an earlier text.
+
+    Texts that share a band are compared in full: first with the earliest text of
+    the band, then, if not found to be copies, with the second, and so on.
+    """
+    found = ta.over_slices(texts, text_bands).field("bands")
+    text = np.repeat(np.arange(len(texts)), found.value_lengths().to_numpy())
+    band = found.flatten().to_numpy()
+    order = np.lexsort((text, band))
+    text, band = text[order], band[order]
+    begin = np.searchsorted(band, band)
+    place = np.arange(len(band)) - begin
+    copy, k = np.zeros(len(texts), bool), 0
+    while len(later := np.flatnonzero((place > k) & ~copy[text])):
+        pairs = np.unique(text[later] * len(texts) + text[begin[later] + k])
+        for few in np.array_split(pairs, len(pairs) // PAIRS + 1):
+            a, b = np.divmod(few, len(texts))
+            left, right = texts.take(pa.array(a)), texts.take(pa.array(b))
+            for row, part in ta.slices(left):
+                alike = overlap(part, right.slice(row, len(part))) >= SIMILARITY
+                copy[a[row:row + len(part)][alike]] = True
+        k += 1
     return copy
 
 

@@ -4,7 +4,8 @@ A word's score for each language sums learned weights of the word itself, its
 first and last bytes, and its letter triples. Learned transition weights connect
 neighbouring words, and the forward-backward algorithm gives each word's language
 probabilities in view of the whole text, so passages in another language are
-labelled as such. A text gets the language with the greatest mean probability.
+labelled as such. A text gets the language with the greatest mean probability, and
+its passages are the runs of words with the same likeliest language.
 
 The field is trained on a bounded sample of texts of known language. Null texts
 and texts without any letter are ``und`` with score 0, as is every text if no
@@ -27,6 +28,8 @@ from contrail.llm.tables import load
 LEARNING_ROWS = 2_000
 _BITS, _BLOCK = 16, 64
 UNKNOWN = "und"
+PASSAGES = pa.list_(pa.struct([("language", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
+                               ("probability", pa.float64())]))
 
 
 class Field(NamedTuple):
@@ -154,9 +157,38 @@ def _has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
+def passages(texts: pa.Array, lettered: np.ndarray, chances: np.ndarray, languages: list[str]) -> pa.Array:
+    """Runs of words with the same likeliest language, in texts flagged as ``lettered``.
+
+    ``chances`` has a row per word that holds a letter or digit. Positions count
+    characters (code points), ends exclusive.
+    """
+    data = ta.raw(texts)
+    words = ta.words(data)
+    signs = np.concatenate(([0], np.cumsum(ta.LETTER[data.data])))
+    known = signs[words.end] > signs[words.start]
+    text, start, end = words.text[known], words.start[known], words.end[known]
+    label = chances.argmax(1)
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (label[1:] != label[:-1])
+    begin = np.flatnonzero(new)
+    last = np.append(begin[1:], len(text))
+    total = np.concatenate(([0], np.cumsum(chances.max(1))))
+    mean = ((total[last] - total[begin]) / (last - begin)).clip(0, 1)
+    keep = lettered[text[begin]]
+    begin, last, mean = begin[keep], last[keep], mean[keep]
+    characters = np.concatenate(([0], np.cumsum(data.data & 0xC0 != 0x80)))
+    offset = characters[data.offsets[text[begin]]]
+    rows = pa.StructArray.from_arrays(
+        [pa.array(np.array(languages, object)[label[begin]], pa.string()), pa.array(characters[start[begin]] - offset),
+         pa.array(characters[end[last - 1]] - offset), pa.array(mean)], ["language", "start", "end", "probability"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[begin], np.arange(len(texts) + 1)), pa.int32()), rows)
+
+
 def identify(texts: pa.Array, field: Field) -> pa.Array:
-    """Language and mean probability of each text."""
+    """Language, mean probability and passages of each text."""
     found = features(texts)
+    parts = pa.array([[]] * len(texts), PASSAGES)
     names, best = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
     if field.languages and found.first[-1]:
         chances, _ = marginals(word_scores(found, field.weights), found.first, field.transitions)
@@ -165,15 +197,20 @@ def identify(texts: pa.Array, field: Field) -> pa.Array:
         lettered = np.array([_has_letter(t.as_py()) for t in texts], bool)
         names[lettered] = np.array(field.languages, object)[mean.argmax(1)][lettered]
         best[lettered] = mean.max(1).clip(0, 1)[lettered]
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(best)], ["language", "score"])
+        parts = passages(texts, lettered, chances, field.languages)
+    return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(best), parts], ["language", "score", "passages"])
 
 
 def language(text: Column, field: Field) -> Column:
-    """A struct of ``language`` and ``score`` for each whole text."""
+    """A struct of ``language``, ``score`` and ``passages`` for each whole text.
+
+    Each passage has its ``language``, ``start``, ``end`` and mean ``probability``.
+    """
     def work(texts: pa.Array) -> pa.Array:
         return ta.over_slices(texts, lambda part: identify(part, field))
 
-    return F.arrow_udf(work, "struct<language:string,score:double>").asNondeterministic()(text)
+    return F.arrow_udf(work, "struct<language:string,score:double,passages:array<"
+                       "struct<language:string,start:bigint,end:bigint,probability:double>>>").asNondeterministic()(text)
 
 
 def learn_from(docs: DataFrame, rows: int = LEARNING_ROWS) -> Field:
@@ -188,9 +225,10 @@ def learn_from(docs: DataFrame, rows: int = LEARNING_ROWS) -> Field:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of every document; a fifth of the documents is held out of training."""
+    """Language and passages of every document; a fifth of the documents is held out of training."""
     docs = load(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     field = learn_from(docs.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), language(F.col("text"), field).alias("found"))
-            .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"))
+            .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score",
+                    "found.passages"))

@@ -20,8 +20,8 @@ SLICE_BYTES = 2 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LETTER = np.zeros(256, bool)
-_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+LETTER = np.zeros(256, bool)
+LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _BYTE_CODE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -100,7 +100,7 @@ def raw(texts: pa.Array) -> Texts:
 def plain(texts: pa.Array) -> Texts:
     """The texts in lower case, without ASCII punctuation and control characters."""
     found = raw(pc.utf8_lower(texts))
-    keep = (_LETTER | SPACE)[found.data]
+    keep = (LETTER | SPACE)[found.data]
     moved = np.concatenate(([0], np.cumsum(keep, dtype=np.int64)))
     return Texts(found.data[keep], moved[found.offsets])
 

@@ -4,8 +4,9 @@ Three patterns find credential assignments, access keys and long hexadecimal
 strings. Beyond them, strings of mixed letters and digits that stand shortly
 after a sensitive word are judged by what they add to what is known: Zstandard
 compresses each with a dictionary of common identifiers and the text around it,
-and a string that stays about as long as it was is reported as ``novel``. Names,
-paths and repeated values shrink, keys and passwords don't.
+and a string that stays about as long as it was is reported as ``novel``, at every
+place where it stands in the text. Names and paths shrink, keys and passwords don't;
+copies of the string itself are left out of the text around it.
 
 Positions count characters (code points), ends exclusive. Spans of one pattern
 never overlap; spans of different patterns may. A null text counts as empty and
@@ -15,6 +16,7 @@ has no spans; every row gives a row, repeated ones too.
 from __future__ import annotations
 
 import re
+from string import punctuation
 
 import pyarrow as pa
 import zstandard
@@ -59,7 +61,7 @@ def marginal_bytes(candidate: bytes, known: bytes) -> int:
 
 def _novel(text: str, known: list[Span]) -> list[Span]:
     """Incompressible strings after sensitive words, apart from spans already known."""
-    found, done = [], 0
+    found, done, values = [], 0, set()
     for context in _CONTEXT.finditer(text):
         start = max(context.end(), done)
         candidate = _CANDIDATE.search(text, start)
@@ -67,11 +69,29 @@ def _novel(text: str, known: list[Span]) -> list[Span]:
             a, b = done_from, done = candidate.span()
             if not any(s < b and e > a for s, _, e in known):
                 value = candidate[0].encode("utf-8", "replace")
-                around = text[max(0, a - SURROUNDINGS):a] + " " + text[b:b + SURROUNDINGS]
-                if marginal_bytes(value, IDENTIFIERS + around.encode("utf-8", "replace")) >= NOVELTY * len(value):
+                core = candidate[0].strip(punctuation)
+                if len(core) < 10:
+                    core = candidate[0]
+                # Blanks of equal length keep copies at the edges from being left in part.
+                far, blank = SURROUNDINGS + len(core), " " * len(core)
+                around = (text[max(0, a - far):a].replace(core, blank)[-SURROUNDINGS:] + " "
+                          + text[b:b + far].replace(core, blank)[:SURROUNDINGS])
+                if core in values or marginal_bytes(
+                        value, IDENTIFIERS + around.encode("utf-8", "replace")) >= NOVELTY * len(value):
                     found.append((done_from, "novel", b))
+                    values.add(core)
             candidate = _CANDIDATE.search(text, done)
-    return found
+    return found + _copies(text, values, known + found) if values else found
+
+
+def _copies(text: str, values: set[str], known: list[Span]) -> list[Span]:
+    """Further places of the given strings, apart from spans already known."""
+    taken = bytearray(len(text))
+    for start, _, end in known:
+        taken[start:end] = b"\1" * (end - start)
+    longest_first = sorted(values, key=lambda v: (-len(v), v))
+    return [(m.start(), "novel", m.end()) for m in re.finditer("|".join(map(re.escape, longest_first)), text)
+            if not any(taken[m.start():m.end()])]
 
 
 def scan(text: str) -> list[Span]:

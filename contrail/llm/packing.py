@@ -89,7 +89,7 @@ class WordTokenizer:
 _TOKENIZERS: dict[int, WordTokenizer] = {}
 
 
-def _tokenizer(definition: Broadcast) -> WordTokenizer:
+def shared_tokenizer(definition: Broadcast) -> WordTokenizer:
     """This process's tokenizer; tasks that follow one another share its memory."""
     key = hash(definition.value)
     if key not in _TOKENIZERS:
@@ -104,7 +104,7 @@ def token_pieces(text: Column, definition: Broadcast, with_ids: bool) -> Column:
     fields += [("ids", pa.list_(pa.int32()))] if with_ids else []
 
     def cut(texts: pa.Array) -> pa.Array:
-        ids, ends = _tokenizer(definition).encode(texts)
+        ids, ends = shared_tokenizer(definition).encode(texts)
         rows = []
         for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
             own = np.append(ids[a:b], np.uint32(END_ID)).astype("<u4")

@@ -1,8 +1,8 @@
 """Pack documents into training sequences online, with a fixed number of open ones.
 
 A document's token ids, closed by an end token, stay together; only those that don't
-fit a sequence are cut, into full pieces and a remainder. Pieces come in random order
-and are placed one at a time: each goes to the open sequence with the least room that
+fit a sequence are cut, into full pieces and a remainder. Pieces come in random order,
+``AHEAD`` of them at a time with the longest first, and are placed one by one: each goes to the open sequence with the least room that
 it fits in. If it fits none, a new sequence is opened, and with ``OPEN`` of them open
 the fullest is closed first. Open sequences are kept by their free space, with a bit
 for each amount that occurs, so the best one is found by a shift.
@@ -31,7 +31,7 @@ from contrail.llm import text_arrays as ta
 from contrail.llm.packing import shared_tokenizer
 from contrail.llm.tables import load
 
-LENGTH, END_ID, OPEN = 2048, 0, 1000
+LENGTH, END_ID, OPEN, AHEAD = 2048, 0, 4000, 2000
 
 
 class OpenSequences:
@@ -113,8 +113,12 @@ def pack_online(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end_
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences, task = OpenSequences(length), TaskContext.get().partitionId() << 40
         for batch in batches:
-            found = [sequences.place(size) for size in batch.column("length").to_pylist()]
-            places = np.array(found, np.int64).reshape(-1, 2) + [task, 0]
+            sizes = batch.column("length").to_numpy()
+            places = np.zeros((len(sizes), 2), np.int64)
+            for row in range(0, len(sizes), AHEAD):
+                order = row + np.argsort(-sizes[row:row + AHEAD], kind="stable")
+                places[order] = [sequences.place(size) for size in sizes[order].tolist()]
+            places[:, 0] += task
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(places[:, 0]), pa.array(places[:, 1])],
                                              [*batch.schema.names[:-1], "sequence_id", "offset"])
 

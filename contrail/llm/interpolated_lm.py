@@ -1,161 +1,101 @@
-"""Score texts with an interpolated n-gram model of the corpus's words.
+"""Score texts with an n-gram model of the corpus's words by deleted interpolation.
 
-The model predicts a text word by word (bytes between white space, A-Z in lower
-case), then its end, each from the two words before. Estimates for contexts of two,
-one and no words are mixed: with c occurrences of a context, its own counts weigh
-c / (c + s) and the next shorter context the rest. The strength s of each order is
-such that as many n-grams are expected to be new to their context as are found only
-once. Below these, a model of the same form over letters spells out any word, so
-unknown words have a sensible probability and those of all texts sum to 1.
+The model predicts a text word by word (bytes between white space, A-Z in lower case),
+then its end. Maximum-likelihood estimates of each order are mixed with the next lower
+order's: how much each weighs depends on how often its context occurs, in buckets of
+doubling frequency. Below single words all known words and one for all unknown ones are
+equally likely, so chances sum to 1. The weights are those that predict best what has
+been deleted: one training text in ``DELETED`` is scored with counts that leave out the
+text itself, and expectation-maximisation runs on what Spark adds up from these texts.
 
 N-grams of all training texts are counted in full, by 62-bit hashes, so the model
 grows with the corpus and no part of it has to fit in one place: groups of texts ask
 for their distinct n-grams, each range of hashes adds up what all groups hold, and
-answers. As a baseline, each text also gets its additive-smoothed word unigram score.
+answers. N-grams travel packed, by group and range, in at most as many rows as there
+are n-grams. As a baseline, each text also gets its additive-smoothed unigram score.
 
 A null text counts as empty: its only token is the end. Repeated rows count as often
-as they appear. With no training text, counts are 0 and all letters equally likely.
+as they appear. With no training text, all texts have probability 1, as the one unknown
+word is all there is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import text_arrays as ta
 from contrail.llm.tables import load, stage
 
-ORDERS = 3
+ORDERS, DELETED = 2, 8
 #: Bytes of text whose n-grams are looked up together, and that one hash range answers for.
 GROUP_BYTES, RANGE_BYTES = 8 << 20, 16 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-#: Ends a word; no word has this byte.
-_MARK = 32
+#: The token that closes a text, and stands before its first word as well.
 END_TOKEN = ta.mix(np.array([10], np.uint64))[0]
-#: Kinds of n-grams, kept in the low bits of their keys: by length, and pairs that end a text.
-_CLOSING, _KINDS, _SIZES = 3, 4, 48
+#: Buckets of context frequency, and steps in which ratios of two estimates are told apart.
+_BUCKETS, _STEPS, _WIDEST = 64, 16, 1200
 
 
-class Spelling(NamedTuple):
-    """Ascending codes of letter runs with their counts, and a strength per order."""
+def bucket(contexts: np.ndarray) -> np.ndarray:
+    """0 for contexts that don't occur, then 1, 2-3, 4-7 and so on occurrences."""
+    return np.frexp(contexts)[1]
 
-    codes: np.ndarray
-    counts: np.ndarray
-    strengths: np.ndarray
 
+def mix(counts: list[np.ndarray], position: np.ndarray, total: int, distinct: int, texts: int,
+        weights: np.ndarray) -> np.ndarray:
+    """Probability of each token from the counts of the n-grams that end there, by order.
 
-def lower(texts: pa.Array) -> ta.Texts:
-    found = ta.raw(texts)
-    return ta.Texts(_LOWER[found.data], found.offsets)
-
-
-def runs(tokens: np.ndarray, position: np.ndarray, end: int, join: Callable) -> list[np.ndarray]:
-    """Codes of the runs of one, two and three tokens that end at each token.
-
-    ``position`` counts from each sequence's first token, before which ``end`` stands.
+    ``weights`` has a row per order and a column per bucket; with fewer rows than orders
+    only the lower ones are used.
     """
-    found = [tokens]
-    for k in range(1, ORDERS):
-        found.append(join(found[-1], np.where(position < k, end, np.roll(tokens, k)), k))
-    return found
-
-
-def strength(size: np.ndarray, contexts: np.ndarray, new: float) -> float:
-    """The s for which ``new`` n-grams are expected to be new to contexts of these sizes."""
-    low, high = np.log(1e-2), np.log(1e9)
-    for _ in range(60):
-        s = np.exp((low + high) / 2)
-        if (contexts * size * s / (np.maximum(size - 1, 0) + s)).sum() < new:
-            low = np.log(s)
-        else:
-            high = np.log(s)
-    return float(np.exp(high))
-
-
-def interpolate(counts: list[np.ndarray], position: np.ndarray, base: np.ndarray | float, total: float,
-                ends: float, strengths: np.ndarray) -> np.ndarray:
-    """Log10 probability of each token, from the counts of the runs that end there (by length).
-
-    ``base`` is the log10 probability without any counts, which may be too small for a float.
+    chance = np.full(len(position), 1 / (distinct + 1))
+    for k, weight in enumerate(weights):
+        estimate, context = likelihood(counts, position, total, texts, k)
+        weight = weight[bucket(context)]
+        chance = weight * estimate + (1 - weight) * chance
+    return chance
+
+
+def likelihood(counts: list[np.ndarray], position: np.ndarray, total: int | np.ndarray, texts: int | np.ndarray,
+               k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Maximum-likelihood estimate of order ``k`` (from 0) for each token, and its context's count."""
+    if k == 0:
+        context = np.broadcast_to(np.asarray(total, float), position.shape)
+    else:
+        context = np.where(position == 0, texts, np.roll(counts[k - 1], 1)).astype(float)
+    return counts[k] / np.maximum(context, 1), context
+
+
+def learn_weights(ratio: np.ndarray, group: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """Weights by bucket that make deleted tokens likeliest, by expectation-maximisation.
+
+    ``often`` deleted tokens with a context of bucket ``group`` are ``ratio`` times as
+    likely by the estimate to be weighed as by the lower order. A token that only the
+    lower order predicts is added to each bucket, so no weight reaches 1. Buckets without
+    deleted tokens take the weight between their neighbours'.
     """
-    chance, rest = counts[0] / (total + strengths[0]), strengths[0] / (total + strengths[0])
-    for k in range(1, ORDERS):
-        context = np.where(position == 0, ends, np.roll(counts[k - 1], 1))
-        kept = np.where(position >= k - 1, strengths[k] / (context + strengths[k]), 1)
-        chance = np.where(position >= k - 1, counts[k] / (context + strengths[k]), 0) + kept * chance
-        rest = kept * rest
-    known = chance > 0
-    return np.where(known, np.log10(np.where(known, chance + rest * 10.0 ** base, 1)), np.log10(rest) + base)
+    size = np.bincount(group, often, minlength=_BUCKETS) + 1
+    weight = np.full(_BUCKETS, 0.5)
+    for _ in range(200):
+        own = weight[group] * ratio
+        weight = np.bincount(group, often * own / (own + 1 - weight[group]), minlength=_BUCKETS) / size
+    known = np.flatnonzero((size > 1) & (np.arange(_BUCKETS) > 0))
+    weight = np.interp(np.arange(_BUCKETS), known, weight[known]) if len(known) else np.full(_BUCKETS, 0.5)
+    weight[0] = 0
+    return weight
 
 
 def _positions(lengths: np.ndarray) -> np.ndarray:
     return np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def _letter_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Runs of letters in the given words and their end marks, positions, and word lengths."""
-    lengths = end - start + 1
-    position = _positions(lengths)
-    letters = np.append(data, 0)[position + np.repeat(start, lengths)].astype(np.int64)
-    letters[np.cumsum(lengths) - 1] = _MARK
-    return runs(letters, position, _MARK, lambda code, before, k: code | before << 8 * k), position, lengths
-
-
-def learn_spelling(docs: DataFrame) -> Spelling:
-    """Count the letter triples of all words; each text's end counts as an empty word."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts = np.zeros(0, np.int64), np.zeros(0)
-        for batch in batches:
-            for _, part in ta.slices(batch.column(0)):
-                texts = lower(part)
-                words = ta.words(texts)
-                _, first, often = np.unique(words.hash, return_index=True, return_counts=True)
-                start, end = (np.append(x[first], 0) for x in (words.start, words.end))
-                found, _, lengths = _letter_runs(texts.data, start, end)
-                weight = np.repeat(np.append(often, len(part)), lengths)
-                codes, group = np.unique(np.concatenate((codes, found[-1])), return_inverse=True)
-                counts = np.bincount(group, np.concatenate((counts, weight)))
-        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts.astype(np.int64))], ["code", "n"])
-
-    found = docs.select("text").mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    triple, often = found["code"].to_numpy(), found["n"].to_numpy().astype(float)
-    codes, counts, strengths, contexts = [], [], [], np.array([often.sum()])
-    for k in range(ORDERS):
-        inner = triple >> 8 != _MARK << 8 | _MARK if k == 2 else np.ones(len(triple), bool)
-        own, group = np.unique(triple[inner] & (1 << 8 * (k + 1)) - 1, return_inverse=True)
-        total = np.bincount(group, often[inner], minlength=len(own))
-        strengths.append(strength(contexts, np.ones(len(contexts)), (total == 1).sum()))
-        contexts = total if k == 0 else total[own & 255 != _MARK]
-        codes.append(own | k << 24)
-        counts.append(total)
-    return Spelling(np.concatenate(codes), np.concatenate(counts), np.array(strengths))
-
-
-def spell(data: np.ndarray, start: np.ndarray, end: np.ndarray, model: Spelling) -> np.ndarray:
-    """Log10 probability of the letters of each word."""
-    found, position, lengths = _letter_runs(data, start, end)
-
-    def count(codes: np.ndarray) -> np.ndarray:
-        if not len(model.codes):
-            return np.zeros(len(codes))
-        at = np.minimum(np.searchsorted(model.codes, codes), len(model.codes) - 1)
-        return np.where(model.codes[at] == codes, model.counts[at], 0)
-
-    total = model.counts[model.codes < 1 << 24].sum()
-    ends = count(np.array([_MARK]))[0]
-    chance = interpolate([count(codes | k << 24) for k, codes in enumerate(found)], position, -np.log10(256), total, ends,
-                         model.strengths)
-    return np.bincount(np.repeat(np.arange(len(lengths)), lengths), chance, minlength=len(lengths))
-
-
 def _pack(values: np.ndarray) -> bytes:
     """Whole numbers, compressed with their first bytes together, then their second ones, and so on."""
     return zstandard.ZstdCompressor(level=1).compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
@@ -166,23 +106,19 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").reshape(-1)
 
 
-def _groups(docs: DataFrame, spelling: Broadcast) -> DataFrame:
-    """Groups of texts: their words by number, and hash and spelling score of each distinct word."""
+def _groups(docs: DataFrame) -> DataFrame:
+    """Groups of texts: their words by number, and the hash of each distinct word."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in ta.slices(batch.column("text"), GROUP_BYTES):
-                none = np.zeros(1, np.int64)
-                hashes, lengths = [], []
-                own, spelt = [np.array([END_TOKEN])], [spell(np.zeros(0, np.uint8), none, none, spelling.value)]
+                own, hashes, lengths = [np.array([END_TOKEN])], [], []
                 for _, few in ta.slices(part):
-                    texts = lower(few)
-                    words = ta.words(texts)
-                    distinct, first = np.unique(words.hash, return_index=True)
-                    own.append(distinct)
-                    spelt.append(spell(texts.data, words.start[first], words.end[first], spelling.value))
+                    texts = ta.raw(few)
+                    words = ta.words(ta.Texts(_LOWER[texts.data], texts.offsets))
+                    own.append(np.unique(words.hash))
                     hashes.append(np.insert(words.hash, words.first[1:], END_TOKEN))
                     lengths.append(np.diff(words.first) + 1)
-                own, first = np.unique(np.concatenate(own), return_index=True)
+                own = np.unique(np.concatenate(own))
                 number = np.searchsorted(own, np.concatenate(hashes))
                 # Frequent words get small numbers, which compress well.
                 order = np.argsort(-np.bincount(number, minlength=len(own)), kind="stable")
@@ -191,34 +127,35 @@ def _groups(docs: DataFrame, spelling: Broadcast) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int.from_bytes(np.random.bytes(7))]),
                      *(pa.array([batch.column(c).slice(row, len(part)).to_pylist()], pa.list_(t))
-                       for c, t in (("doc_id", pa.int64()), ("training", pa.bool_()))),
+                       for c, t in (("doc_id", pa.int64()), ("training", pa.bool_()), ("deleted", pa.bool_()))),
                      pa.array([np.concatenate(lengths)], pa.list_(pa.int64())),
-                     *(pa.array([b], pa.binary()) for b in (
-                         _pack(rank[number]), own[order].tobytes(),
-                         np.concatenate(spelt)[first][order].astype("<f4").tobytes()))],
-                    ["id", "docs", "training", "lengths", "tokens", "words", "spelt"])
+                     pa.array([_pack(rank[number])], pa.binary()), pa.array([own[order].tobytes()], pa.binary())],
+                    ["id", "docs", "training", "deleted", "lengths", "tokens", "words"])
+
+    return stage(docs.mapInArrow(gather, "id bigint, docs array<bigint>, training array<boolean>, "
+                                 "deleted array<boolean>, lengths array<bigint>, tokens binary, words binary"), "groups")
 
-    return stage(docs.mapInArrow(gather, "id bigint, docs array<bigint>, training array<boolean>, lengths array<bigint>, "
-                                 "tokens binary, words binary, spelt binary"), "groups")
 
+def _keys(tokens: bytes, words: bytes, lengths: np.ndarray, orders: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending keys of a group's distinct n-grams, and each token's places there (a row per order).
 
-def _keys(tokens: bytes, words: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending keys of a group's distinct n-grams, and each token's places there (a row per length)."""
+    The last two bits of a key are its order.
+    """
     hashes = np.frombuffer(words, np.uint64)[_unpack(tokens)]
-    found = runs(hashes, _positions(lengths), END_TOKEN, lambda code, before, k: ta.mix(code ^ ta.mix(before, k), k))
-    kinds = [0, np.where(hashes == END_TOKEN, _CLOSING, 1), 2]
-    # A text's first word has only its beginning before it, so it ends no run of three.
-    found[2] = np.where(_positions(lengths) == 0, found[1], found[2])
-    kinds[2] = np.where(_positions(lengths) == 0, kinds[1], 2)
-    codes = [code & ~np.uint64(3) | np.asarray(kind, np.uint64) for code, kind in zip(found, kinds, strict=True)]
-    keys, place = np.unique(np.concatenate(codes), return_inverse=True)
-    return keys, place.reshape(ORDERS, -1)
+    position, found = _positions(lengths), [hashes]
+    for k in range(1, orders):
+        before = np.where(position < k, END_TOKEN, np.roll(hashes, k))
+        found.append(ta.mix(found[-1] ^ ta.mix(before, k), k))
+    codes = np.concatenate(found) & ~np.uint64(3)
+    codes |= np.repeat(np.arange(orders, dtype=np.uint64), len(hashes))
+    keys, place = np.unique(codes, return_inverse=True)
+    return keys, place.reshape(orders, -1)
 
 
-def _answers(groups: DataFrame, ranges: int) -> DataFrame:
+def _answers(groups: DataFrame, ranges: int, orders: int) -> DataFrame:
     """For each group and range of keys, how often its n-grams occur in all training texts.
 
-    One row of each range also has the number and total of its counts by kind and size.
+    One row of each range also has the number of tokens and of distinct words it holds.
     """
     limits = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
 
@@ -226,75 +163,120 @@ def _answers(groups: DataFrame, ranges: int) -> DataFrame:
         for batch in batches:
             for one, training, lengths, tokens, words in zip(*batch.columns, strict=True):
                 lengths = np.array(lengths.as_py())
-                keys, place = _keys(tokens.as_py(), words.as_py(), lengths)
+                keys, place = _keys(tokens.as_py(), words.as_py(), lengths, orders)
                 training = np.repeat(np.array(training.as_py(), bool), lengths)
-                first = _positions(lengths) == 0
-                used = sum(np.bincount(row[training & ~(first & (k == 2))], minlength=len(keys)) for k, row in enumerate(place))
+                used = np.bincount(place[:, training].ravel(), minlength=len(keys))
                 cuts = [0, *np.searchsorted(keys, limits), len(keys)]
-                parts = list(zip(cuts[:-1], cuts[1:], strict=True))
+                parts = [(part, a, b) for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([one.as_py()] * ranges, pa.int64()), pa.array(range(ranges), pa.int32()),
-                     pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
-                     pa.array([_pack(used[a:b]) for a, b in parts], pa.binary())], ["id", "part", "keys", "used"])
+                    [pa.array([one.as_py()] * len(parts), pa.int64()), pa.array([part for part, _, _ in parts], pa.int32()),
+                     pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
+                     pa.array([_pack(used[a:b]) for _, a, b in parts], pa.binary())], ["id", "part", "keys", "used"])
 
     def answer(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(_unpack(k.as_py()), dtype=np.uint64) for k in table["keys"]]
-        sizes = [len(k) for k in keys]
         own, number = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(number, np.concatenate([_unpack(u.as_py()) for u in table["used"]]), minlength=len(own))
-        counts = np.split(total[number], np.cumsum(sizes)[:-1])
-        seen = total > 0
-        cell = (own[seen] & np.uint64(3)).astype(np.int64) * _SIZES + np.log2(total[seen]).astype(np.int64)
-        facts = np.concatenate((np.bincount(cell, minlength=_KINDS * _SIZES), np.bincount(cell, total[seen], minlength=_KINDS * _SIZES)))
+        counts = np.split(total[number], np.cumsum([len(k) for k in keys])[:-1])
+        words = total[own & np.uint64(3) == 0]
+        others = [0] * (len(keys) - 1)
         return pa.table({"id": table["id"], "part": table["part"],
                          "counts": pa.array([_pack(c) for c in counts], pa.binary()),
-                         "facts": pa.array([facts, *[None] * (len(keys) - 1)], pa.list_(pa.float64()))})
+                         "total": pa.array([int(words.sum()), *others], pa.int64()),
+                         "distinct": pa.array([int((words > 0).sum()), *others], pa.int64())})
 
     return stage(groups.select("id", "training", "lengths", "tokens", "words")
-                 .mapInArrow(ask, "id bigint, part int, keys binary, used binary")
-                 .groupBy("part").applyInArrow(answer, "id bigint, part int, counts binary, facts array<double>"), "answers")
+                 .mapInArrow(ask, "id bigint, part int, keys binary, used binary").groupBy("part")
+                 .applyInArrow(answer, "id bigint, part int, counts binary, total bigint, distinct bigint"), "answers")
 
 
-def _strengths(number: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """The strength of each order, from the number and total of counts by kind and size."""
-    size = total / np.maximum(number, 1)
-    return np.array([strength(total[0].sum(keepdims=True), np.ones(1), number[0, 0]),
-                     strength(size[0], number[0], number[1, 0] + number[_CLOSING, 0]),
-                     strength(size[1], number[1], number[2, 0])])
+def _counted(groups: DataFrame, answers: DataFrame, orders: int) -> DataFrame:
+    """The groups with the count of the n-grams that end at each token, in place of the words.
 
-
-def score(docs: DataFrame) -> DataFrame:
+    For deleted texts, ``held`` has the same without the text's own n-grams.
+    """
+    def finish(group: pa.Table, answer: pa.Table) -> pa.Table:
+        lengths = np.array(group["lengths"][0].as_py())
+        place = _keys(group["tokens"][0].as_py(), group["words"][0].as_py(), lengths, orders)[1]
+        counts = np.concatenate([_unpack(c.as_py()) for c in answer.sort_by("part")["counts"]])
+        deleted = np.array(group["deleted"][0].as_py(), bool)
+        text = np.repeat(np.arange(len(lengths)), lengths)[np.repeat(deleted, lengths)]
+        held = []
+        for row in place[:, np.repeat(deleted, lengths)]:
+            _, first, number, own = np.unique(text * np.int64(len(counts)) + row, return_index=True, return_inverse=True,
+                                              return_counts=True)
+            held.append((counts[row[first]] - own.astype(np.uint64))[number])
+        return pa.table({"docs": group["docs"], "lengths": group["lengths"],
+                         "counts": pa.array([[_pack(counts[row]) for row in place]], pa.list_(pa.binary())),
+                         "held_lengths": pa.array([lengths[deleted]], pa.list_(pa.int64())),
+                         "held": pa.array([[_pack(row) for row in held]], pa.list_(pa.binary()))})
+
+    return stage(groups.drop("training").groupBy("id").cogroup(answers.select("id", "part", "counts").groupBy("id"))
+                 .applyInArrow(finish, "docs array<bigint>, lengths array<bigint>, counts array<binary>, "
+                                       "held_lengths array<bigint>, held array<binary>"), "counted")
+
+
+def fit_weights(counted: DataFrame, total: int, distinct: int, texts: int, orders: int) -> np.ndarray:
+    """The weights of each order by context bucket, lower orders first."""
+    weights = np.zeros((0, _BUCKETS))
+    for k in range(orders):
+        def compare(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights, k: int = k) -> Iterator[pa.RecordBatch]:
+            found = np.zeros(_BUCKETS * (2 * _WIDEST + 1), np.int64)
+            for batch in batches:
+                for lengths, packed in zip(*batch.columns, strict=True):
+                    lengths = np.array(lengths.as_py(), np.int64)
+                    counts, position = [_unpack(p) for p in packed.as_py()], _positions(lengths)
+                    # The text itself is neither among the texts nor among the tokens.
+                    rest = total - np.repeat(lengths, lengths)
+                    lower = mix(counts, position, rest, distinct, texts - 1, weights)
+                    estimate, context = likelihood(counts, position, rest, texts - 1, k)
+                    seen = estimate > 0
+                    step = np.full(len(position), -_WIDEST)
+                    step[seen] = np.clip(np.rint(np.log2(estimate[seen] / lower[seen]) * _STEPS), 1 - _WIDEST, _WIDEST)
+                    found += np.bincount(bucket(context) * (2 * _WIDEST + 1) + step + _WIDEST, minlength=len(found))
+            cells = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(found[cells])], ["cell", "n"])
+
+        cells = (counted.select("held_lengths", "held").mapInArrow(compare, "cell bigint, n bigint")
+                 .groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toArrow())
+        cell, often = cells["cell"].to_numpy(), cells["n"].to_numpy()
+        group, step = cell // (2 * _WIDEST + 1), cell % (2 * _WIDEST + 1) - _WIDEST
+        ratio = np.where(step == -_WIDEST, 0, 2.0 ** (step / _STEPS))
+        weights = np.vstack((weights, learn_weights(ratio, group, often)))
+    return weights
+
+
+def score(docs: DataFrame, orders: int = ORDERS) -> DataFrame:
     """Token counts, unigram baseline and model score of every text.
 
     ``docs`` has ``doc_id``, ``text`` and ``training``, which says whose words count.
-    Scores are log10 probabilities.
+    The model has n-grams of up to ``orders`` words, 4 at most. Scores are log10
+    probabilities.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spelling = learn_spelling(docs.where("training"))
-    groups = _groups(docs, docs.sparkSession.sparkContext.broadcast(spelling))
-    answers = _answers(groups, size // RANGE_BYTES + 1)
-    facts = np.zeros(2 * _KINDS * _SIZES)
-    for cell, value in answers.select(F.posexplode("facts")).groupBy("pos").sum("col").collect():
-        facts[cell] = value
-    number, totals = facts.reshape(2, _KINDS, _SIZES)
-    total, distinct, strengths = int(totals[0].sum()), int(number[0].sum()), _strengths(number, totals)
+    sizes = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count_if("training").alias("texts")).first()
+    deleted = F.col("training") & (F.pmod(F.xxhash64("doc_id", "text"), F.lit(DELETED)) == 0)
+    groups = _groups(docs.select("doc_id", "text", "training", deleted.alias("deleted")))
+    answers = _answers(groups, (sizes["bytes"] or 0) // RANGE_BYTES + 1, orders)
+    facts = answers.agg(F.sum("total"), F.sum("distinct")).first()
+    total, distinct, texts = facts[0] or 0, facts[1] or 0, sizes["texts"]
+    counted = _counted(groups, answers, orders)
+    weights = fit_weights(counted, total, distinct, texts, orders)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, lengths, packed in zip(*batch.columns, strict=True):
+                lengths = np.array(lengths.as_py(), np.int64)
+                counts = [_unpack(p) for p in packed.as_py()]
+                text = np.repeat(np.arange(len(lengths)), lengths)
+                chance = np.log10(mix(counts, _positions(lengths), total, distinct, texts, weights))
+                base = np.log10((counts[0] + 0.1) / (total + 0.1 * (distinct + 1)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids.as_py(), pa.int64()), pa.array(lengths),
+                     pa.array(np.bincount(text, counts[0] > 0).astype(np.int64)), pa.array(np.full(len(lengths), total)),
+                     pa.array(np.bincount(text, base)), pa.array(np.bincount(text, chance))],
+                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    def finish(group: pa.Table, answer: pa.Table) -> pa.Table:
-        lengths = np.array(group["lengths"][0].as_py())
-        tokens, words = group["tokens"][0].as_py(), group["words"][0].as_py()
-        place = _keys(tokens, words, lengths)[1]
-        counts = np.concatenate([_unpack(c.as_py()) for c in answer.sort_by("part")["counts"]]).astype(float)[place]
-        text = np.repeat(np.arange(len(lengths)), lengths)
-        ends = counts[0][lengths[0] - 1]
-        spelt = np.frombuffer(group["spelt"][0].as_py(), "<f4").astype(float)[_unpack(tokens)]
-        chance = interpolate(list(counts), _positions(lengths), spelt, total, ends, strengths)
-        base = np.log10((counts[0] + 0.1) / (total + 0.1 * (distinct + 1)))
-        return pa.table({"doc_id": pa.array(group["docs"][0].as_py(), pa.int64()), "n_tokens": pa.array(lengths),
-                         "n_known": pa.array(np.bincount(text, counts[0] > 0).astype(np.int64)),
-                         "train_tokens": pa.array(np.full(len(lengths), total)),
-                         "base_score": pa.array(np.bincount(text, base)), "score": pa.array(np.bincount(text, chance))})
-
-    return groups.drop("training").groupBy("id").cogroup(answers.select("id", "part", "counts").groupBy("id")).applyInArrow(
+    return counted.select("docs", "lengths", "counts").mapInArrow(
         finish, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 

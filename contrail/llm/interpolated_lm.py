@@ -34,7 +34,7 @@ from contrail.llm.tables import load, stage
 
 ORDERS, DELETED = 2, 8
 #: Bytes of text whose n-grams are looked up together, and that one hash range answers for.
-GROUP_BYTES, RANGE_BYTES = 8 << 20, 16 << 20
+GROUP_BYTES, RANGE_BYTES = 5 << 20, 10 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: The token that closes a text, and stands before its first word as well.

@@ -58,6 +58,16 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return F.date_diff(later, earlier) * F.lit(86400.0) + of_day(later) - of_day(earlier)
 
 
+def utc_time(c: Column | str) -> Column:
+    """The zoneless UTC time of a timestamp, whatever the session time zone is.
+
+    It is counted from 1970, since a cast would go through the session time zone,
+    where two moments can have the same local time.
+    """
+    seconds = (F.unix_micros(_col(c)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def decimal_hour(c: Column | str) -> Column:
     """Hour of a decimal-hours time (9.5 is 09:30), truncated toward zero.
 

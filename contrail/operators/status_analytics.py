@@ -88,9 +88,9 @@ def approx_distinct_flights(records: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("flight_key", rsd).alias("distinct_flights")))
 
 
-def _carry_between_slices(closing: DataFrame) -> DataFrame:
-    """For each flight and slice, the status that closes the flight's nearest
-    earlier slice (``_carried_status``) and whether no earlier slice exists
+def _carry_between_slices(closing: DataFrame, field: str) -> DataFrame:
+    """For each flight and slice, the ``field`` that closes the flight's nearest
+    earlier slice (``_carried``) and whether no earlier slice exists
     (``_first_slice``).
 
     ``closing`` holds one row per flight and slice. The carry runs first
@@ -100,24 +100,34 @@ def _carry_between_slices(closing: DataFrame) -> DataFrame:
     by_day = closing.withColumn("_day", F.to_date("_slice"))
     in_day = Window.partitionBy("flight_key", "_day").orderBy("_slice")
     within = by_day.select(
-        "flight_key", "_slice", "_day", "status",
-        F.lag("status").over(in_day).alias("_prev_in_day"),
+        "flight_key", "_slice", "_day", field,
+        F.lag(field).over(in_day).alias("_prev_in_day"),
         (F.row_number().over(in_day) == 1).alias("_first_of_day"),
         F.lead(F.lit(1)).over(in_day).isNull().alias("_last_of_day"))
     across = Window.partitionBy("flight_key").orderBy("_day")
     days = within.where("_last_of_day").select(
         "flight_key", "_day",
-        F.lag("status").over(across).alias("_prev_day_status"),
+        F.lag(field).over(across).alias("_prev_day"),
         F.lag("_day").over(across).isNull().alias("_first_day"))
     return within.join(days, ["flight_key", "_day"]).select(
         "flight_key", "_slice",
-        F.when(F.col("_first_of_day"), F.col("_prev_day_status"))
-         .otherwise(F.col("_prev_in_day")).alias("_carried_status"),
+        F.when(F.col("_first_of_day"), F.col("_prev_day"))
+         .otherwise(F.col("_prev_in_day")).alias("_carried"),
         (F.col("_first_of_day") & F.col("_first_day")).alias("_first_slice"))
 
 
 def status_change_events(records: DataFrame, slice_unit: str = "minute") -> DataFrame:
-    """An event for each record whose status differs from the flight's
+    """An event for each record that changes its flight's status; see ``field_changes``."""
+    return field_changes(records, "status", slice_unit)
+
+
+def gate_change_events(records: DataFrame, slice_unit: str = "minute") -> DataFrame:
+    """An event for each record that changes its flight's gate; see ``field_changes``."""
+    return field_changes(records, "gate", slice_unit)
+
+
+def field_changes(records: DataFrame, field: str, slice_unit: str = "minute") -> DataFrame:
+    """An event for each record whose text ``field`` differs from the flight's
     previous record (trimmed, case ignored, NULL equal only to NULL), and for
     each flight's first record.
 
@@ -126,31 +136,73 @@ def status_change_events(records: DataFrame, slice_unit: str = "minute") -> Data
     (``slice_unit`` of ``msg_ts``), so even a flight holding a third of all
     records is spread over many tasks, and one task only ever holds a flight's
     records of one minute (by default). The first record of a slice takes its
-    previous status from the last record of the flight's nearest earlier
+    previous value from the last record of the flight's nearest earlier
     slice, carried through one summary row per flight and slice.
     """
     base = keyed(records).select(
-        "flight_key", "msg_partition", "msg_offset", "msg_ts", "status",
+        "flight_key", "msg_partition", "msg_offset", "msg_ts", field,
         start_of(slice_unit, "msg_ts").alias("_slice"))
     order = ["msg_ts", "msg_partition", "msg_offset"]
     in_slice = Window.partitionBy("flight_key", "_slice").orderBy(*order)
-    # One sort serves both: the previous status inside the slice, and which
+    # One sort serves both: the previous value inside the slice, and which
     # record closes the slice (it has no successor).
     with_prev = base.withColumns({
-        "_prev_status": F.lag("status").over(in_slice),
+        "_prev": F.lag(field).over(in_slice),
         "_first_in_slice": F.row_number().over(in_slice) == 1,
         "_last_in_slice": F.lead(F.lit(1)).over(in_slice).isNull(),
     })
-    carried = _carry_between_slices(with_prev.where("_last_in_slice")
-                                    .select("flight_key", "_slice", "status"))
+    carried = _carry_between_slices(with_prev.where("_last_in_slice").select("flight_key", "_slice", field), field)
     joined = with_prev.join(carried, ["flight_key", "_slice"], "left")
-    previous = F.when(F.col("_first_in_slice"), F.col("_carried_status")).otherwise(F.col("_prev_status"))
+    previous = F.when(F.col("_first_in_slice"), F.col("_carried")).otherwise(F.col("_prev"))
     is_first = F.col("_first_in_slice") & F.col("_first_slice")
-    changed = is_first | ~normalized_status(previous).eqNullSafe(normalized_status("status"))
-    return (joined.withColumn("previous_status", F.when(~is_first, previous))
+    changed = is_first | ~normalized_status(previous).eqNullSafe(normalized_status(field))
+    return (joined.withColumn(f"previous_{field}", F.when(~is_first, previous))
             .where(changed)
             .select(F.col("flight_key").alias("flight_number"), "msg_partition", "msg_offset",
-                    "msg_ts", "previous_status", "status"))
+                    "msg_ts", f"previous_{field}", field))
+
+
+#: What identifies one slice of the announcements for a flight on a departure day.
+SLICE_KEYS = ("flight_key", "departure_date", "slice")
+
+
+def announcements(records: DataFrame, slice_unit: str = "minute") -> DataFrame:
+    """Records with a flight and a departure time, with the day and time slice they belong to."""
+    return keyed(records).where(F.col("departure_time").isNotNull()).select(
+        "flight_key", F.to_date("departure_time").alias("departure_date"), start_of(slice_unit, "msg_ts").alias("slice"),
+        F.struct("msg_ts", "msg_partition", "msg_offset").alias("at"), "departure_time")
+
+
+def slice_summaries(announced: DataFrame) -> DataFrame:
+    """The first and last departure time of each slice, how often it was revised, and its records.
+
+    Summaries of slices in order add up to that of a longer time, see ``departure_slips``.
+    Of two summaries of one slice the one with more records is the newer.
+    """
+    in_order = Window.partitionBy(*SLICE_KEYS).orderBy("at")
+    revised = F.lag("departure_time").over(in_order) != F.col("departure_time")
+    return announced.withColumn("revised", revised).groupBy(*SLICE_KEYS).agg(
+        F.min_by("departure_time", "at").alias("first"), F.max_by("departure_time", "at").alias("last"),
+        F.count_if("revised").alias("revisions"), F.count("*").alias("records"))
+
+
+def departure_slips(summaries: DataFrame) -> DataFrame:
+    """How far each flight's announced departure moved on each departure day.
+
+    ``summaries`` may hold a slice more than once, as it was after different batches; the
+    one with most records counts. ``slip_minutes`` leads from the first announced time to
+    the last, ``revisions`` is how often it changed from one record to the next.
+    """
+    newest = summaries.groupBy(*SLICE_KEYS).agg(
+        F.max_by(F.struct("first", "last", "revisions"), "records").alias("s")).select(*SLICE_KEYS, "s.*")
+    in_order = Window.partitionBy("flight_key", "departure_date").orderBy("slice")
+    moved = F.coalesce(F.lag("last").over(in_order) != F.col("first"), F.lit(False)).cast("bigint")
+    whole = newest.withColumn("revisions", F.col("revisions") + moved).groupBy("flight_key", "departure_date").agg(
+        F.min_by("first", "slice").alias("first_departure_time"), F.max_by("last", "slice").alias("last_departure_time"),
+        F.sum("revisions").alias("revisions"))
+    slip = seconds_between(F.col("first_departure_time"), F.col("last_departure_time")) / 60
+    return whole.select(F.col("flight_key").alias("flight_number"), "departure_date", "first_departure_time",
+                        "last_departure_time", slip.alias("slip_minutes"), "revisions")
 
 
 def late_records(feed: DataFrame, slice_size: int = 100_000) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import cleaning, features, metrics, ranking, regression
+from contrail.operators import cleaning, features, metrics, ranking, regression, spillover
+from contrail.operators.backtest import backtest_arrival_delay
 from contrail.sources.tables import read_table
 
 FLIGHT_LOG = "flight_log"
@@ -604,3 +605,30 @@ SELECT *, avg_arr_delay - lag(avg_arr_delay) OVER (PARTITION BY origin, dest ORD
          AS change
 FROM m
 """
+
+
+def arrival_delay_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors of the arrival delay model on each month, fitted to all earlier ones."""
+    return backtest_arrival_delay(flight_log(spark, base_dir))
+
+
+def delay_spillover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departures and their delay by how late the airport's hour before ran inbound."""
+    return spillover.delay_spillover(flight_log(spark, base_dir))
+
+
+DELAY_SPILLOVER_SQL = f"""
+WITH legs AS (
+  SELECT DISTINCT FLIGHT_ID, ORIGIN, DEST, DEP_DELAY, ARR_DELAY,
+         date_diff('hour', TIMESTAMP '1970-01-01', date_trunc('day', {READABLE_TS_SQL})) + CAST(floor(DEP_TIME) AS BIGINT) AS left_hour,
+         CASE WHEN NOT isnan(ARR_TIME) THEN date_diff('hour', TIMESTAMP '1970-01-01', date_trunc('day', {READABLE_TS_SQL}))
+              + CAST(floor(ARR_TIME) AS BIGINT) + CASE WHEN ARR_TIME < DEP_TIME THEN 24 ELSE 0 END END AS reached_hour
+  FROM flight_log WHERE {READABLE_TS_SQL} IS NOT NULL AND NOT isnan(DEP_TIME)),
+inbound AS (SELECT DEST, reached_hour, avg(ARR_DELAY) AS delay FROM legs
+            WHERE ARR_DELAY IS NOT NULL AND reached_hour IS NOT NULL GROUP BY ALL)
+SELECT ORIGIN AS airport,
+       CASE WHEN delay <= 15 THEN 'Minor' WHEN delay <= 30 THEN 'Moderate' WHEN delay > 30 THEN 'Major' END AS inbound_severity,
+       count(*) AS departures, avg(DEP_DELAY) AS avg_dep_delay
+FROM legs l LEFT JOIN inbound i ON i.DEST = l.ORIGIN AND i.reached_hour = l.left_hour - 1
+WHERE DEP_DELAY IS NOT NULL GROUP BY ALL
+"""

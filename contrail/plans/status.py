@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import messages, status_analytics
-from contrail.schemas import POSITION, STATUS_TOPIC
+from contrail.operators.status_audit import audit_table
+from contrail.schemas import POSITION, STATUS_FIELDS, STATUS_TOPIC
 from contrail.session import work_dir
 from contrail.sources.status_table import (ParquetTarget, StatusTarget, append_rows,
                                            create_table_if_absent)
@@ -215,17 +216,38 @@ def status_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return status_views.change_events(spark, work)
 
 
+def gate_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An event for every change of a flight's gate."""
+    work = _analytics(spark, base_dir, "gate_change_events", ())
+    return status_views.gate_changes(spark, work)
+
+
+def departure_time_slips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each flight's announced departure moved, per departure day."""
+    work = _analytics(spark, base_dir, "departure_time_slips", ("departure_slices",))
+    return status_views.departure_slips(spark, work)
+
+
+def status_table_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the status table made of the topic's records, per topic partition."""
+    records = messages.distinct_positions(messages.flatten_status(feed_batch(spark, base_dir)))
+    return audit_table(records, read_table(spark, base_dir, STATUS_STORE))
+
+
+def update_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fetched flight details as a stream from the first one."""
+    source = read_table(spark, base_dir, STATUS_UPDATES)
+    return stream_table(spark, base_dir, STATUS_UPDATES, source.schema,
+                        max_files_per_trigger=FILES_PER_TRIGGER).select("update_id", *STATUS_FIELDS)
+
+
 def publish_status_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fetched flight details published to the status topic once each."""
-    from contrail.schemas import STATUS_FIELDS as FIELDS
-
     work = work_dir(spark, "publish_status_updates")
-    source = read_table(spark, base_dir, STATUS_UPDATES)
-    updates = stream_table(spark, base_dir, STATUS_UPDATES, source.schema,
-                           max_files_per_trigger=FILES_PER_TRIGGER).select("update_id", *FIELDS)
+    updates = update_stream(spark, base_dir)
     sink = publish.FolderTopic(f"{work}/topic", STATUS_TOPIC)
     run_to_end(publish.publish_status(updates, sink, f"{work}/published", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/published").select("update_id", "topic", "value")
+    return publish.sent_ledger(f"{work}/published").recorded(spark).select("update_id", "topic", "value")
 
 
 PUBLISH_STATUS_UPDATES_SQL = """
@@ -347,6 +369,78 @@ FROM ordered
 WHERE seq = 1 OR previous_norm IS DISTINCT FROM status_norm
 """
 
+GATE_CHANGE_EVENTS_SQL = f"""
+WITH {FLAT_STATUS_CTE},
+normal AS (SELECT *, lower(regexp_replace(gate, '^\\s+|\\s+$', '', 'g')) AS gate_norm FROM accepted),
+ordered AS (
+  SELECT *, lag(gate) OVER w AS previous_gate, lag(gate_norm) OVER w AS previous_norm, row_number() OVER w AS seq
+  FROM normal WHERE flight_key IS NOT NULL
+  WINDOW w AS (PARTITION BY flight_key ORDER BY msg_ts, msg_partition, msg_offset))
+SELECT flight_key AS flight_number, msg_partition, msg_offset, msg_ts, previous_gate, gate
+FROM ordered
+WHERE seq = 1 OR previous_norm IS DISTINCT FROM gate_norm
+"""
+
+DEPARTURE_TIME_SLIPS_SQL = f"""
+WITH {FLAT_STATUS_CTE},
+ordered AS (
+  SELECT *, CAST(departure_time AS DATE) AS departure_date, row_number() OVER w AS seq,
+         lag(departure_time) OVER w AS previous
+  FROM accepted WHERE flight_key IS NOT NULL AND departure_time IS NOT NULL
+  WINDOW w AS (PARTITION BY flight_key, CAST(departure_time AS DATE) ORDER BY msg_ts, msg_partition, msg_offset))
+SELECT flight_key AS flight_number, departure_date, arg_min(departure_time, seq) AS first_departure_time,
+       arg_max(departure_time, seq) AS last_departure_time,
+       date_diff('microsecond', arg_min(departure_time, seq), arg_max(departure_time, seq)) / 6e7 AS slip_minutes,
+       count(*) FILTER (WHERE departure_time <> previous) AS revisions
+FROM ordered GROUP BY ALL
+"""
+
+STATUS_TABLE_AUDIT_SQL = f"""
+WITH {FLAT_STATUS_CTE},
+fields AS (SELECT msg_partition, msg_offset, row(flight_number, departure_city, arrival_city, departure_time,
+                                                 arrival_time, status, gate) AS fields FROM accepted),
+stored AS (SELECT msg_partition, msg_offset, row(flight_number, departure_city, arrival_city, departure_time,
+                                                 arrival_time, status, gate) AS fields
+           FROM status_store),
+placed AS (SELECT * FROM stored WHERE msg_partition IS NOT NULL AND msg_offset IS NOT NULL),
+last AS (SELECT msg_partition, max(msg_offset) AS last FROM placed GROUP BY ALL),
+records AS (
+  SELECT a.msg_partition, count(s.copies) AS loaded,
+         count(*) FILTER (WHERE s.copies IS NULL AND (l.last IS NULL OR a.msg_offset > l.last)) AS pending,
+         count(*) FILTER (WHERE s.copies IS NULL AND a.msg_offset < l.last) AS lost, count(*) AS accepted,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM placed p
+           WHERE p.msg_partition = a.msg_partition AND p.msg_offset = a.msg_offset
+             AND p.fields IS DISTINCT FROM a.fields)) AS differing
+  FROM fields a LEFT JOIN last l USING (msg_partition)
+  LEFT JOIN (SELECT msg_partition, msg_offset, count(*) AS copies FROM placed GROUP BY ALL) s
+    USING (msg_partition, msg_offset)
+  GROUP BY ALL),
+positions AS (
+  SELECT p.msg_partition, sum(copies - 1) AS extra_copies, count(*) FILTER (WHERE a.msg_offset IS NULL) AS unexplained
+  FROM (SELECT msg_partition, msg_offset, count(*) AS copies FROM placed GROUP BY ALL) p
+  LEFT JOIN fields a USING (msg_partition, msg_offset) GROUP BY ALL),
+partitions AS (SELECT msg_partition FROM status_feed UNION SELECT msg_partition FROM status_store),
+unplaced AS (SELECT msg_partition, count(*) AS unplaced FROM stored
+             WHERE msg_partition IS NULL OR msg_offset IS NULL GROUP BY ALL)
+SELECT p.msg_partition, coalesce(accepted, 0) AS accepted, coalesce(loaded, 0) AS loaded, coalesce(pending, 0) AS pending,
+       coalesce(lost, 0) AS lost, coalesce(extra_copies, 0) AS extra_copies, coalesce(differing, 0) AS differing,
+       coalesce(unexplained, 0) AS unexplained, coalesce(unplaced, 0) AS unplaced
+FROM partitions p LEFT JOIN records r ON r.msg_partition IS NOT DISTINCT FROM p.msg_partition
+LEFT JOIN positions q ON q.msg_partition IS NOT DISTINCT FROM p.msg_partition
+LEFT JOIN unplaced u ON u.msg_partition IS NOT DISTINCT FROM p.msg_partition
+"""
+
+DELIVERED_UPDATES_SQL = f"""
+WITH fetched AS (SELECT DISTINCT update_id, {", ".join(_FIELDS_SQL)} FROM status_updates),
+texts AS (SELECT *, departure_time AS departure_time_text,
+                 arrival_time AS arrival_time_text FROM fetched),
+typed AS (SELECT *, {_time_sql('departure_time')}, {_time_sql('arrival_time')} FROM texts)
+SELECT CAST(NULL AS INTEGER) AS id, flight_number, departure_city, arrival_city, departure_time_ts AS departure_time,
+       arrival_time_ts AS arrival_time, status, gate
+FROM typed
+WHERE (departure_time IS NULL OR departure_time_ts IS NOT NULL) AND (arrival_time IS NULL OR arrival_time_ts IS NOT NULL)
+"""
+
 CANCELLED_FLIGHTS_BY_DAY_SQL = f"""
 WITH {FLAT_STATUS_CTE}
 SELECT CAST(departure_time AS DATE) AS departure_date, count(DISTINCT flight_key) AS cancelled_flights,

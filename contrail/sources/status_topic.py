@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.dates import utc_time
 from contrail.schemas import STATUS_FEED_SCHEMA, STATUS_TOPIC
 
 
@@ -21,7 +22,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("partition").cast("int").alias("msg_partition"),
         F.col("offset").cast("long").alias("msg_offset"),
-        F.col("timestamp").cast("timestamp_ntz").alias("msg_ts"),
+        utc_time("timestamp").alias("msg_ts"),
         F.col("value"),
     )
 

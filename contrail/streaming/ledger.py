@@ -59,8 +59,12 @@ class Ledger:
         """All rows recorded so far (with their ``batch_id``)."""
         return spark.read.parquet(self.path)
 
+    def recorded(self, spark: SparkSession) -> DataFrame | None:
+        """The rows that count as seen, or None when there are none yet."""
+        return read_batches(spark, self.path)
+
     def _held_keys(self, spark: SparkSession, batch: DataFrame, batch_id: int | str) -> DataFrame | None:
-        held = read_batches(spark, self.path)
+        held = self.recorded(spark)
         if held is None:
             return None
         held = held.where(other_than(batch_id))
@@ -94,6 +98,17 @@ def other_than(batch_id: int | str) -> Column:
     return F.col("batch_id").cast("string") != str(batch_id)
 
 
+def batch_ids(spark: SparkSession, path: str, finished: bool = False) -> set[str]:
+    """Ids of the batches with a folder under ``path``; with ``finished`` only of
+    those whose write Spark has marked as complete. Only names are listed."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    pattern = hadoop.Path(folder, "batch_id=*/_SUCCESS" if finished else "batch_id=*")
+    found = [status.getPath() for status in files.globStatus(pattern) or []]
+    return {(p.getParent() if finished else p).getName().removeprefix("batch_id=") for p in found}
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """Rows written per batch under ``path`` (``batch_id=<id>`` folders), or None
     when nothing has been written yet. Any other failure to read is raised."""

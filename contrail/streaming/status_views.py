@@ -35,7 +35,7 @@ CURRENT_SCHEMA = (
     "departure_time timestamp_ntz, arrival_time timestamp_ntz, status string, gate string, "
     "last_msg_ts timestamp_ntz, msg_partition int, msg_offset bigint")
 
-ANALYTICS = ("counts_per_hour", "cancellations", "distinct_flights")
+ANALYTICS = ("counts_per_hour", "cancellations", "distinct_flights", "departure_slices")
 
 
 def accepted_records(stream: DataFrame) -> DataFrame:
@@ -128,6 +128,24 @@ def analytics_batch(batch: DataFrame, batch_id: int | str, work: str,
         sketches = (sa.departure_days(fresh).groupBy("departure_date")
                     .agg(F.hll_sketch_agg("flight_key", 14).alias("sketch")))
         write_batch(sketches, paths["distinct_flights"], batch_id)
+    if "departure_slices" in outputs:
+        write_batch(touched_slices(fresh, paths["ledger"]), paths["departure_slices"], batch_id)
+
+
+def touched_slices(fresh: DataFrame, ledger_path: str) -> DataFrame:
+    """Summaries of the time slices that ``fresh`` records fall in, from all their records.
+
+    The ledger, which holds ``fresh`` already, is read only for the times of these slices.
+    A late record thus costs no more than a new one: its own slice is summed up again.
+    """
+    announced = sa.announcements(fresh)
+    first, last = announced.agg(F.min("slice"), F.max("slice")).first()
+    if first is None:
+        return sa.slice_summaries(announced)
+    known = fresh.sparkSession.read.parquet(ledger_path).where(
+        (F.col("msg_ts") >= first) & (F.col("msg_ts") < F.lit(last) + F.make_dt_interval(mins=F.lit(1))))
+    touched = announced.select(*sa.SLICE_KEYS).distinct()
+    return sa.slice_summaries(sa.announcements(known).join(touched, list(sa.SLICE_KEYS), "left_semi"))
 
 
 def track_status_analytics(stream: DataFrame, work: str, checkpoint: str,
@@ -166,6 +184,16 @@ def distinct_flights_by_day(spark: SparkSession, work: str) -> DataFrame:
             .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_flights")))
 
 
+def departure_slips(spark: SparkSession, work: str) -> DataFrame:
+    """How far each flight's announced departure has moved, combined over all batches."""
+    return sa.departure_slips(spark.read.parquet(_paths(work)["departure_slices"]))
+
+
+def gate_changes(spark: SparkSession, work: str) -> DataFrame:
+    """Gate changes per flight over the recorded history, in event-time order."""
+    return sa.gate_change_events(recorded(spark, work))
+
+
 def change_events(spark: SparkSession, work: str) -> DataFrame:
     """Status changes per flight over the recorded history, in event-time
     order, so a late record lands where it belongs instead of raising a

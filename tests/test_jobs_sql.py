@@ -30,6 +30,9 @@ CASES = {
     "cancelled_flights_by_day": (status.cancelled_flights_by_day, status.CANCELLED_FLIGHTS_BY_DAY_SQL),
     "late_status_records": (status.late_status_records, status.LATE_STATUS_RECORDS_SQL),
     "encode_status": (status.encode_status, status.ENCODE_STATUS_SQL),
+    "gate_change_events": (status.gate_change_events, status.GATE_CHANGE_EVENTS_SQL),
+    "departure_time_slips": (status.departure_time_slips, status.DEPARTURE_TIME_SLIPS_SQL),
+    "status_table_audit": (status.status_table_audit, status.STATUS_TABLE_AUDIT_SQL),
     "publish_status_updates": (status.publish_status_updates, status.PUBLISH_STATUS_UPDATES_SQL),
 }
 

@@ -231,6 +231,26 @@ def test_publish_sends_each_update_once(spark, odd):
         assert tuple(obj["data"][k] for k in ref.FIELDS) == want[r["update_id"]]
 
 
+@pytest.mark.parametrize("kind", ["one", "many"])
+def test_departure_slips_do_not_depend_on_arrival_order(spark, odd, split_feed, accepted, kind):
+    work = tempfile.mkdtemp(prefix="contrail-slips-")
+    run_to_end(status_views.track_status_analytics(_stream(spark, odd, split_feed, kind), work, f"{work}/ck",
+                                                   ("departure_slices",)))
+    told = defaultdict(list)
+    for r in accepted:
+        flight = ref.flight_key(r["flight_number"])
+        if flight and r["departure_time"]:
+            told[flight, r["departure_time"].date()].append(
+                (r["msg_ts"], r["msg_partition"], r["msg_offset"], r["departure_time"]))
+    expected = {}
+    for key, records in told.items():
+        times = [time for *_, time in sorted(records)]
+        expected[key] = (times[0], times[-1], (times[-1] - times[0]).total_seconds() / 60,
+                         sum(a != b for a, b in zip(times, times[1:])))
+    found = status_views.departure_slips(spark, work).collect()
+    assert {tuple(r[:2]): tuple(r[2:]) for r in found} == expected and len(found) == len(expected)
+
+
 def test_new_checkpoint_over_existing_output(spark, odd, split_feed, accepted):
     """The feed in many batches, then in one, with fresh checkpoints over the same output."""
     work = tempfile.mkdtemp(prefix="contrail-again-")

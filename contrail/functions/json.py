@@ -66,6 +66,30 @@ def parse_envelopes(text: Column) -> Column:
                        STRICT_JSON)
 
 
+#: A JSON number, and text that may hold one whose value can be written in another way.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_SEVERAL_FORMS = r"[0-9](?:\.[0-9]|[eE][0-9+-])|-0"
+#: A number that a value may end with, after strings and other text without digits.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?=\s*+(?:[,}}\]]|\z))'
+
+
+def written_numbers(text: Column) -> Column:
+    """The envelope's fields with each number as a text field, exactly as written.
+
+    Spark's reader gives a number's value, in which 1.50 becomes 1.5. Here numbers are
+    put in quotes first. NULL when ``text`` has no number that can be written in several
+    ways, so that few bodies are parsed again.
+    """
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    return F.when(text.rlike(_SEVERAL_FORMS), parse_envelopes(quoted).getItem(0).getField("data"))
+
+
+def with_written_numbers(data: Column, written: Column) -> Column:
+    """``data`` with its numbers as in ``written``; nested values stay as they are."""
+    return F.when(written.isNull(), data).otherwise(F.transform_values(
+        data, lambda key, value: F.when(value.rlike(f"^{_NUMBER}\\z"), F.coalesce(written[key], value)).otherwise(value)))
+
+
 def envelope_fields(data: Column) -> Column:
     """The seven status fields of an envelope map, as a struct of text."""
     return F.struct(*[data.getItem(name).alias(name) for name in STATUS_FIELDS])

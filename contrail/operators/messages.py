@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from contrail.functions.dates import readable_message_time
 from contrail.functions.json import (closes_after_one_value, envelope_fields,
-                                     is_single_json_value, parse_envelopes, utf8_text)
+                                     is_single_json_value, parse_envelopes, utf8_text,
+                                     with_written_numbers, written_numbers)
 from contrail.schemas import POSITION, STATUS_FIELDS, STATUS_TIME_FIELDS
 
 #: Reject reasons, in the order they are tested.
@@ -54,11 +55,11 @@ def parse_envelope(df: DataFrame, value: str = "value") -> DataFrame:
               .withColumn("_fits", F.coalesce(F.col("_env").isNotNull() & (F.size("_env") == 1)
                                               & closes_after_one_value(text), F.lit(False))))
     first = F.col("_env").getItem(0)
-    return parsed.withColumns({
+    return parsed.withColumn("_written", F.when(F.col("_fits"), written_numbers(text))).withColumns({
         "_valid": F.when(F.col("_fits"), F.lit(True)).otherwise(is_single_json_value(text)),
         "_object": F.when(F.col("_fits"), first.isNotNull()).otherwise(F.lit(False)),
-        "_data": F.when(F.col("_fits"), first.getField("data")),
-    }).drop("_env", "_fits")
+        "_data": F.when(F.col("_fits"), with_written_numbers(first.getField("data"), F.col("_written"))),
+    }).drop("_env", "_fits", "_written")
 
 
 def decode_status(df: DataFrame, value: str = "value") -> DataFrame:

@@ -47,8 +47,7 @@ def feed_stream(spark: SparkSession, base_dir: str,
 
 def decode_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct topic record decoded into the envelope's seven fields."""
-    feed = messages.distinct_positions(feed_batch(spark, base_dir).select(*POSITION, "value"))
-    return messages.decode_status(feed)
+    return messages.distinct_positions(messages.decode_status(feed_batch(spark, base_dir).select(*POSITION, "value")))
 
 
 READ_STATUS_FEED_SQL = """
@@ -58,7 +57,7 @@ SELECT DISTINCT ON (msg_partition, msg_offset) msg_partition, msg_offset, msg_ts
 
 def flatten_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct record validated and flattened, with its reject reason."""
-    return messages.flatten_status(messages.distinct_positions(feed_batch(spark, base_dir)))
+    return messages.distinct_positions(messages.flatten_status(feed_batch(spark, base_dir)))
 
 
 def status_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,7 +113,7 @@ def create_status_table(spark: SparkSession, target: StatusTarget) -> DataFrame:
 def append_status_rows(spark: SparkSession, batch: DataFrame, target: StatusTarget) -> DataFrame:
     """Plain parallel append of a batch's accepted records (one per
     position); no duplicate check. Returns the table afterwards."""
-    flat = messages.flatten_status(messages.distinct_positions(batch))
+    flat = messages.distinct_positions(messages.flatten_status(batch))
     append_rows(messages.to_status_rows(flat), target)
     return target.read(spark)
 

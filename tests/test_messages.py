@@ -139,3 +139,15 @@ def test_explicit_null_is_accepted_and_missing_key_rejected(spark):
                                "msg_partition int, msg_offset bigint, value binary")
     reasons = {r["msg_offset"]: r["reject_reason"] for r in messages.flatten_status(df).collect()}
     assert reasons == {1: None, 2: "missing_field"}
+
+
+def test_numbers_keep_the_text_they_were_written_in(spark):
+    fields = {"flight_number": "1.50", "departure_city": "1e3", "arrival_city": "-0", "status": "12.0E-1",
+              "gate": '{"x":"2.50 - 0.10","y":[7]}', "departure_time": "null", "arrival_time": "null"}
+    body = '{"n": 0.10, "data": {' + ", ".join(f'"{k}" : {v}' for k, v in fields.items()) + ', "more": "a\\" 1.50, "}}'
+    bad = ['{"data": {"flight_number": 1.50, "gate": 01}}', '{"data": {1.50: 2}}', '{"data": {"gate": 1.}}', "[1.5 2.5]"]
+    rows = [(k, text.encode()) for k, text in enumerate([body, *bad])]
+    found = messages.decode_status(spark.createDataFrame(rows, "k int, value binary")).orderBy("k").collect()
+    expected = {k: None if v == "null" else v for k, v in fields.items()}
+    assert found[0].data.asDict() == expected
+    assert [row.data for row in found[1:]] == [None] * len(bad)

@@ -15,8 +15,9 @@ is verified by its exact edit distance.
 
 Items are compared over the length of their size class, which is at most a fifth
 shorter than the item, and verified in full. Items of fewer than ``MIN_WORDS``
-words are left out, since they also occur in clean text. Equal items count once,
-under their least id. Null and empty texts and items match nothing.
+words also resemble clean text, so only exact copies of them are leaks, marked as
+``short``. Equal items are searched once and reported under each of their ids. Null
+and empty texts and items match nothing.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from contrail.llm import text_arrays as ta
 from contrail.llm.tables import free_name, load
 
 MIN_WORDS = 8
+#: Items of fewer words are common phrases: they are reported, but condemn no document.
+LEAST_TELLING = 4
 EDITS = 0.2
 #: Independent walks, and sampled places of each. Leaks with all the edits
 #: allowed are then found with a probability over 0.95.
@@ -47,11 +50,16 @@ while len(_SIZES) < 32:
     _SIZES.append(max(_SIZES[-1] + 1, int(_SIZES[-1] * 1.2)))
 SIZES = np.array(_SIZES)
 _RUN_BITS = 22
+_LEAKS = "array<struct<item_id:bigint,edits:bigint,word:bigint,short:boolean,telling:boolean>>"
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
 class Items(NamedTuple):
-    """Benchmark items: their words one after another, and their buckets."""
+    """Benchmark items: their words one after another, and their buckets.
+
+    ``equal`` has the ids of all items with the same words as one that is searched;
+    ``short`` has, by number of words, the ascending codes of short items and their places.
+    """
 
     ids: np.ndarray
     first: np.ndarray
@@ -60,6 +68,8 @@ class Items(NamedTuple):
     runs: np.ndarray
     buckets: np.ndarray
     owner: np.ndarray
+    equal: dict[int, list[int]]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def walk_keys(words: np.ndarray, start: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
@@ -92,10 +102,19 @@ def index_items(ids: np.ndarray, texts: pa.Array) -> Items:
     found = ta.words(ta.plain(texts))
     length = np.diff(found.first)
     seen: dict[bytes, int] = {}
-    for k in np.argsort(ids, kind="stable"):
-        if length[k] >= MIN_WORDS:
-            seen.setdefault(found.hash[found.first[k]:found.first[k + 1]].tobytes(), k)
-    kept = np.array(sorted(seen.values()), np.int64)
+    equal: dict[int, list[int]] = {}
+    for k in np.flatnonzero(length).tolist():
+        own = seen.setdefault(found.hash[found.first[k]:found.first[k + 1]].tobytes(), k)
+        equal.setdefault(own, []).append(int(ids[k]))
+    searched = np.array(list(equal), np.int64)
+    kept = searched[length[searched] >= MIN_WORDS]
+    short = {}
+    for size in np.unique(length[searched[length[searched] < MIN_WORDS]]).tolist():
+        own = searched[length[searched] == size]
+        at, code = found.ngrams(size)
+        codes = code[np.searchsorted(at, found.first[own])]
+        order = np.argsort(codes)
+        short[size] = codes[order], own[order]
     size_class = np.searchsorted(SIZES, length, "right") - 1
     runs = np.zeros(1 << _RUN_BITS, np.uint32)
     at, code = found.ngrams(3)
@@ -111,7 +130,7 @@ def index_items(ids: np.ndarray, texts: pa.Array) -> Items:
         owner.append(np.tile(own, WALKS))
     buckets, owner = np.concatenate(buckets), np.concatenate(owner)
     order = np.argsort(buckets, kind="stable")
-    return Items(ids, found.first, found.hash, size_class, runs, buckets[order], owner[order])
+    return Items(ids, found.first, found.hash, size_class, runs, buckets[order], owner[order], equal, short)
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
@@ -169,11 +188,19 @@ def find_leaks(texts: pa.Array, items: Items) -> pa.Array:
         edits = 0 if same else edit_distance(words, near)
         if edits <= most and edits < leaks.get((text, item), (most + 1, 0))[0]:
             leaks[text, item] = edits, start - found.first[text]
-    rows: list[list[dict[str, int]]] = [[] for _ in range(len(texts))]
+    for size, (codes, owner) in items.short.items():
+        at, code = found.ngrams(size)
+        place = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
+        for start, item in zip(at[codes[place] == code].tolist(), owner[place[codes[place] == code]].tolist(), strict=True):
+            text = int(found.text[start])
+            leaks.setdefault((text, item), (0, start - found.first[text]))
+    rows: list[list[dict[str, int | bool]]] = [[] for _ in range(len(texts))]
     for (text, item), (edits, start) in leaks.items():
-        rows[text].append({"item_id": int(items.ids[item]), "edits": edits, "word": int(start)})
-    return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int64()),
-                                              ("word", pa.int64())])))
+        size = int(items.first[item + 1] - items.first[item])
+        rows[text] += [{"item_id": item_id, "edits": edits, "word": int(start), "short": size < MIN_WORDS,
+                        "telling": size >= LEAST_TELLING} for item_id in sorted(items.equal[item])]
+    return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int64()), ("word", pa.int64()),
+                                              ("short", pa.bool_()), ("telling", pa.bool_())])))
 
 
 def _blocks(benchmark: DataFrame) -> list[Column]:
@@ -186,14 +213,15 @@ def _finder(items: Broadcast) -> Callable[[Column], Column]:
     def search(texts: pa.Array) -> pa.Array:
         return ta.over_slices(texts, lambda part: find_leaks(part, items.value))
 
-    return F.arrow_udf(search, "array<struct<item_id:bigint,edits:bigint,word:bigint>>").asNondeterministic()
+    return F.arrow_udf(search, _LEAKS).asNondeterministic()
 
 
 def leak_finders(benchmark: DataFrame) -> list[Callable[[Column], Column]]:
     """One function of a text column for each block of the benchmark.
 
-    Each gives an array of leaks: ``item_id``, ``edits`` and the ``word`` near
-    which the passage begins.
+    Each gives an array of leaks: ``item_id``, ``edits``, the ``word`` near which the
+    passage begins, whether the item is ``short``, and whether it is long enough to be
+    ``telling`` about the document.
     """
     context = benchmark.sparkSession.sparkContext
     usable = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull())
@@ -209,16 +237,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for each item that leaked into a document."""
     found = None
     for finder in leak_finders(benchmark):
-        part = docs.select("doc_id", F.explode(finder(F.col("text"))).alias("leak")).select("doc_id", "leak.*")
+        part = (docs.select("doc_id", F.explode(finder(F.col("text"))).alias("leak"))
+                .select("doc_id", "leak.*").drop("telling"))
         found = part if found is None else found.union(part)
     return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents into which no benchmark item leaked, unchanged."""
+    """The documents into which no benchmark item of ``LEAST_TELLING`` words leaked, unchanged."""
     for finder in leak_finders(benchmark):
         found = free_name("leaks", docs)
-        docs = docs.withColumn(found, finder(F.col("text"))).where(F.size(found) == 0).drop(found)
+        docs = docs.withColumn(found, finder(F.col("text"))).where(~F.exists(found, lambda leak: leak["telling"])).drop(found)
     return docs
 
 

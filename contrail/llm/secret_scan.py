@@ -16,6 +16,7 @@ has no spans; every row gives a row, repeated ones too.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from string import punctuation
 
 import pyarrow as pa
@@ -43,7 +44,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile("|".join(CONTEXTS), re.IGNORECASE | re.ASCII)
-_CANDIDATE = re.compile(r"""(?=[^\s"'`<>|,;()]*[0-9])(?=[^\s"'`<>|,;()]*[A-Za-z])[^\s"'`<>|,;()]{10,}""")
+#: A string without blanks and separators, and its beginnings that end in a digit or letter.
+_STRING = r"""[^\s"'`<>|,;()]"""
+_CANDIDATE, _TO_DIGIT, _TO_LETTER = (re.compile(p) for p in (f"{_STRING}+", f"{_STRING}*[0-9]", f"{_STRING}*[A-Za-z]"))
+#: Fewest characters of a candidate, and from where on a quicker compression has to do.
+SHORTEST, LONG = 10, 1 << 16
 #: How far after a sensitive word a candidate may start, and how much text around it is known.
 REACH, SURROUNDINGS = 40, 2000
 #: Least share of a candidate's bytes that remain after compression.
@@ -54,44 +59,80 @@ Span = tuple[int, str, int]
 
 def marginal_bytes(candidate: bytes, known: bytes) -> int:
     """Bytes that ``candidate`` adds to a compressed stream that has seen ``known``."""
-    primed = zstandard.ZstdCompressor(level=19, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+    level = 19 if len(candidate) < LONG else 3
+    primed = zstandard.ZstdCompressor(level=level, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
         known, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
     return len(primed.compress(candidate)) - len(primed.compress(b""))
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Strings of mixed letters and digits that start shortly after a sensitive word.
+
+    Each string is looked at once, however many sensitive words it holds: what is left of
+    it after such a word has a digit if the last digit of the string comes later.
+    """
+    done, begin, end, mixed_until = 0, 0, 0, 0
+    for context in _CONTEXT.finditer(text):
+        # Strings before the last one looked at were no candidates, nor is any rest of them.
+        start = max(context.end(), done, begin)
+        while True:
+            if start >= end:
+                found = _CANDIDATE.search(text, start, context.end() + REACH + 1)
+                if not found:
+                    break
+                start = begin = found.start()
+                end = _CANDIDATE.match(text, start).end()
+                lasts = [p.match(text, start, end) for p in (_TO_DIGIT, _TO_LETTER)]
+                mixed_until = min(last.end() if last else 0 for last in lasts)
+            if start > context.end() + REACH:
+                break
+            if start < mixed_until and end - start >= SHORTEST:
+                yield start, end
+                done = end
+            start = end
+
+
 def _novel(text: str, known: list[Span]) -> list[Span]:
     """Incompressible strings after sensitive words, apart from spans already known."""
-    found, done, values = [], 0, set()
-    for context in _CONTEXT.finditer(text):
-        start = max(context.end(), done)
-        candidate = _CANDIDATE.search(text, start)
-        while candidate and candidate.start() <= context.end() + REACH:
-            a, b = done_from, done = candidate.span()
-            if not any(s < b and e > a for s, _, e in known):
-                value = candidate[0].encode("utf-8", "replace")
-                core = candidate[0].strip(punctuation)
-                if len(core) < 10:
-                    core = candidate[0]
-                # Blanks of equal length keep copies at the edges from being left in part.
-                far, blank = SURROUNDINGS + len(core), " " * len(core)
-                around = (text[max(0, a - far):a].replace(core, blank)[-SURROUNDINGS:] + " "
-                          + text[b:b + far].replace(core, blank)[:SURROUNDINGS])
-                if core in values or marginal_bytes(
-                        value, IDENTIFIERS + around.encode("utf-8", "replace")) >= NOVELTY * len(value):
-                    found.append((done_from, "novel", b))
-                    values.add(core)
-            candidate = _CANDIDATE.search(text, done)
+    found, values, taken = [], set(), _taken(text, known)
+    for a, b in _candidates(text):
+        if any(taken[a:b]):
+            continue
+        value = text[a:b].encode("utf-8", "replace")
+        core = text[a:b].strip(punctuation)
+        if len(core) < SHORTEST:
+            core = text[a:b]
+        # Blanks of equal length keep copies at the edges from being left in part.
+        far, blank = SURROUNDINGS + len(core), " " * len(core)
+        around = (text[max(0, a - far):a].replace(core, blank)[-SURROUNDINGS:] + " "
+                  + text[b:b + far].replace(core, blank)[:SURROUNDINGS])
+        if core in values or marginal_bytes(
+                value, IDENTIFIERS + around.encode("utf-8", "replace")) >= NOVELTY * len(value):
+            found.append((a, "novel", b))
+            values.add(core)
     return found + _copies(text, values, known + found) if values else found
 
 
-def _copies(text: str, values: set[str], known: list[Span]) -> list[Span]:
-    """Further places of the given strings, apart from spans already known."""
+def _taken(text: str, known: list[Span]) -> bytearray:
+    """A flag for each character that a known span covers."""
     taken = bytearray(len(text))
     for start, _, end in known:
         taken[start:end] = b"\1" * (end - start)
-    longest_first = sorted(values, key=lambda v: (-len(v), v))
-    return [(m.start(), "novel", m.end()) for m in re.finditer("|".join(map(re.escape, longest_first)), text)
-            if not any(taken[m.start():m.end()])]
+    return taken
+
+
+def _copies(text: str, values: set[str], known: list[Span]) -> list[Span]:
+    """Further places of the given strings, apart from spans already known."""
+    taken, found, at = _taken(text, known), [], 0
+    by_start: dict[str, list[str]] = {}
+    for value in sorted(values, key=lambda v: (-len(v), v)):
+        by_start.setdefault(value[:SHORTEST], []).append(value)
+    while at <= len(text) - SHORTEST:
+        value = next((v for v in by_start.get(text[at:at + SHORTEST], ()) if text.startswith(v, at)), None)
+        if value and not any(taken[at:at + len(value)]):
+            found.append((at, "novel", at + len(value)))
+        at += len(value) if value else 1
+    return found
 
 
 def scan(text: str) -> list[Span]:

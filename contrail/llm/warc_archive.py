@@ -21,10 +21,10 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import load
+from contrail.llm.tables import load, stage
 from contrail.session import work_dir
 
 LEAST_SHARED = 1000
@@ -111,14 +111,20 @@ def read_record(bundle: bytes, frame: int, position: int) -> tuple[dict[str, str
     return parse(zstandard.ZstdDecompressor().decompress(bundle[start:end]), position)[:2]
 
 
+def shared_digest() -> Column:
+    """The digest of a payload that is long enough to be stored once for all its pages."""
+    return F.when(F.octet_length("html") >= LEAST_SHARED, F.sha1(F.encode("html", "UTF-8")))
+
+
 def revisits(pages: DataFrame) -> DataFrame:
-    """``(page_id, refers_to)`` for the pages whose payload another page holds."""
-    own = pages.select("page_id", F.sha1(F.encode("html", "UTF-8")).alias("digest"),
-                       F.octet_length("html").alias("bytes"))
-    own = own.where((F.col("bytes") >= LEAST_SHARED) & F.col("page_id").isNotNull())
+    """``(page_id, digest, refers_to)`` for the payloads that a page with a greater id holds.
+
+    A page id may stand for several payloads; only those held elsewhere are listed.
+    """
+    own = pages.select("page_id", shared_digest().alias("digest")).where("digest IS NOT NULL AND page_id IS NOT NULL")
     holders = own.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages"))
     return (own.join(holders.where("pages > 1"), "digest").where("page_id != refers_to")
-            .select("page_id", "refers_to").distinct())
+            .select("page_id", "digest", "refers_to").distinct())
 
 
 def write_archive(pages: DataFrame, path: str) -> None:
@@ -141,10 +147,9 @@ def write_archive(pages: DataFrame, path: str) -> None:
         for bundle in bundles(records()):
             yield pa.RecordBatch.from_arrays([pa.array([bundle], pa.binary())], ["value"])
 
-    known = revisits(pages).withColumnRenamed("page_id", "revisit_id")
-    rows = (pages.select(F.col("page_id").cast("bigint"), "url", "html")
-            .join(known, F.col("page_id") == F.col("revisit_id"), "left")
-            .select("page_id", "url", "html", F.col("refers_to").cast("bigint")))
+    rows = (pages.select("page_id", "url", "html", shared_digest().alias("digest"))
+            .join(revisits(pages), ["page_id", "digest"], "left")
+            .select(F.col("page_id").cast("bigint"), "url", "html", F.col("refers_to").cast("bigint")))
     (rows.mapInArrow(pack, "value binary").select(F.col("value").cast("string"))
      .write.option("maxRecordsPerFile", 1).option("encoding", "ISO-8859-1")
      .option("lineSep", _FOOTER.decode("latin-1")).text(path))
@@ -180,9 +185,39 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(unpack, RECORD))
 
 
+def fetch_records(places: DataFrame) -> DataFrame:
+    """The header and block of single records, from only the bundles and frames they lie in.
+
+    ``places`` are some rows of the index that ``read_archive`` gives; their bundles are
+    named to Spark one by one, so they should be few.
+    """
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, name, wanted in zip(*batch.columns, strict=True):
+                bundle = content.as_py()
+                found = [read_record(bundle, place["frame"], place["position"]) for place in wanted.as_py()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([place["record_id"] for place in wanted.as_py()], pa.int64()),
+                     pa.array([name.as_py()] * len(found)), pa.array([list(fields.items()) for fields, _ in found],
+                                                                     pa.map_(pa.string(), pa.string())),
+                     pa.array([block for _, block in found], pa.binary())], ["record_id", "bundle", "header", "block"])
+
+    spark = places.sparkSession
+    wanted = places.groupBy("bundle").agg(F.collect_list(F.struct("record_id", "frame", "position")).alias("wanted"))
+    paths = [row.bundle for row in wanted.select("bundle").collect()]
+    schema = "record_id bigint, bundle string, header map<string,string>, block binary"
+    if not paths:
+        return spark.createDataFrame([], schema)
+    files = spark.read.format("binaryFile").load(paths).withColumnRenamed("path", "bundle")
+    return files.join(wanted, "bundle").select("content", "bundle", "wanted").mapInArrow(fetch, schema)
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages and list their records as read back from the bundles."""
+    """Archive all pages and list their records as read back from the bundles.
+
+    The list is written next to the bundles, as their index.
+    """
     path = f"{work_dir(spark, 'warc')}/bundles"
     write_archive(load(spark, folder, "pages"), path)
-    return read_archive(spark, path).select(
+    return stage(read_archive(spark, path), "warc-index").select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")

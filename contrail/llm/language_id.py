@@ -18,14 +18,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm import text_arrays as ta
-from contrail.llm.tables import load
+from contrail.llm.tables import load, texts_of
 
 #: Texts to learn from, chosen by a hash of the document id.
-LEARNING_ROWS = 2_000
+LEARNING_ROWS, LEARNING_BYTES = 500, 16 << 20
 _BITS, _BLOCK = 16, 64
 UNKNOWN = "und"
 PASSAGES = pa.list_(pa.struct([("language", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
@@ -77,6 +77,8 @@ def word_scores(found: Features, weights: np.ndarray) -> np.ndarray:
 def marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's language probabilities, and expected transitions over all texts.
 
+    A text's first word is entered from some language before it, all being as likely.
+
     Texts are cut into blocks of words. Messages first pass from block to block,
     by the products of each block's matrices, and then inside all blocks at once.
     """
@@ -122,7 +124,7 @@ def marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) ->
         before = forward[t - 1, rows] if t else left[rows]
         pairs = before[:, :, None] * step * (grid[t, rows] * message[rows])[:, None, :]
         pairs /= pairs.sum((1, 2), keepdims=True)
-        expected += pairs[(number[rows] > 0) | (t > 0)].sum(0)
+        expected += pairs.sum(0)
         back = (grid[t, rows] * message[rows]) @ step.T
         message = message.copy()
         message[rows] = back / back.sum(1, keepdims=True)
@@ -146,7 +148,9 @@ def train(texts: pa.Array, language: np.ndarray, rounds: int = 3, batch: int = 1
                               for j in range(k)], axis=1) / max(len(truth), 1)
             seen += slope ** 2
             weights += 0.1 * slope / np.sqrt(seen)
-            slope = (np.diag(np.bincount(label[row:row + len(count)], np.maximum(count - 1, 0), minlength=k))
+            own = label[row:row + len(count)]
+            entered = np.exp(transitions) / np.exp(transitions).sum(0) * np.bincount(own, count > 0, minlength=k)
+            slope = (np.diag(np.bincount(own, np.maximum(count - 1, 0), minlength=k)) + entered
                      - expected) / max(len(truth), 1)
             moved += slope ** 2
             transitions += 0.1 * slope / np.sqrt(moved)
@@ -214,11 +218,16 @@ def language(text: Column, field: Field) -> Column:
 
 
 def learn_from(docs: DataFrame, rows: int = LEARNING_ROWS) -> Field:
-    """Train on at most ``rows`` documents of known language."""
-    known = docs.where("text IS NOT NULL AND lang IS NOT NULL")
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    found = (known.select("doc_id", "text", "lang").join(F.broadcast(chosen.distinct()), "doc_id")
-             .toArrow().sort_by("doc_id"))
+    """Train on at most ``rows`` documents of each language.
+
+    Languages take turns until the bytes are used up, so rare ones are learned too. A
+    document with several rows counts once, under the first of its languages.
+    """
+    known = (docs.where("text IS NOT NULL AND lang IS NOT NULL").groupBy("doc_id").agg(F.min("lang").alias("lang"))
+             .withColumn("draw", F.xxhash64("doc_id")))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
+    chosen = known.withColumn("place", turn).where(F.col("place") <= rows).drop("draw")
+    found = texts_of(docs.where("lang IS NOT NULL"), chosen, LEARNING_BYTES).toArrow().sort_by("doc_id")
     if not len(found):
         return Field([], np.zeros((1 << _BITS, 0)), np.zeros((0, 0)))
     return train(found["text"].cast(pa.large_string()).combine_chunks(), np.array(found["lang"].to_pylist()))

@@ -9,7 +9,7 @@ that a text is toxic. A logistic model over the terms is trained on these
 probabilities and scores every text.
 
 Near copies in the sample count once, so that one much copied text doesn't make
-its words look toxic. Null, empty and wordless texts get the model's score for a
+its words look toxic, and so do several rows of one document. Null, empty and wordless texts get the model's score for a
 text without any term. Without labels of both kinds every score is 0.
 """
 
@@ -23,19 +23,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import text_arrays as ta
-from contrail.llm.near_duplicates import SIMILARITY, overlap, text_bands
-from contrail.llm.tables import load
+from contrail.llm.near_duplicates import drop_near_duplicates
+from contrail.llm.tables import load, stage, texts_of
 
-#: Labelled texts to learn from, chosen by a hash of the document id.
-LEARNING_ROWS = 12_000
+#: Labelled texts to learn from, chosen by a hash of the document id, and their bytes in all.
+LEARNING_ROWS, LEARNING_BYTES = 12_000, 64 << 20
 LEXICONS = 12
 #: Toxic texts that must use a term before it counts.
 LEAST_TEXTS = 4
 #: Bytes of a word that make its beginning.
 BEGINNING = 5
 THRESHOLD = 0.3
-#: Pairs of texts compared at once.
-PAIRS = 200
 
 
 class Model(NamedTuple):
@@ -61,32 +59,6 @@ def _distinct(text: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return text[first], code[first]
 
 
-def _copies(texts: pa.Array) -> np.ndarray:
-    """Flags texts that are near copies of an earlier text.
-
-    Texts that share a band are compared in full: first with the earliest text of
-    the band, then, if not found to be copies, with the second, and so on.
-    """
-    found = ta.over_slices(texts, text_bands).field("bands")
-    text = np.repeat(np.arange(len(texts)), found.value_lengths().to_numpy())
-    band = found.flatten().to_numpy()
-    order = np.lexsort((text, band))
-    text, band = text[order], band[order]
-    begin = np.searchsorted(band, band)
-    place = np.arange(len(band)) - begin
-    copy, k = np.zeros(len(texts), bool), 0
-    while len(later := np.flatnonzero((place > k) & ~copy[text])):
-        pairs = np.unique(text[later] * len(texts) + text[begin[later] + k])
-        for few in np.array_split(pairs, len(pairs) // PAIRS + 1):
-            a, b = np.divmod(few, len(texts))
-            left, right = texts.take(pa.array(a)), texts.take(pa.array(b))
-            for row, part in ta.slices(left):
-                alike = overlap(part, right.slice(row, len(part))) >= SIMILARITY
-                copy[a[row:row + len(part)][alike]] = True
-        k += 1
-    return copy
-
-
 def _found_terms(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Text number and hash of the distinct terms of each text, at most those in ``among``."""
     parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
@@ -140,9 +112,7 @@ def _fit(found: np.ndarray, target: np.ndarray, steps: int = 400) -> tuple[np.nd
 
 
 def learn(texts: pa.Array, toxic: np.ndarray) -> Model:
-    """Train on labelled texts."""
-    kept = ~_copies(texts)
-    texts, toxic = texts.filter(pa.array(kept)), toxic[kept]
+    """Train on labelled texts without near copies."""
     if not toxic.any() or toxic.all():
         return Model(np.zeros(0, np.uint64), np.zeros(0), -30.0)
     often, uses = np.unique(_found_terms(texts.filter(pa.array(toxic)))[1], return_counts=True)
@@ -192,9 +162,9 @@ def learn_from(docs: DataFrame, labels: DataFrame, rows: int = LEARNING_ROWS) ->
     """Train on at most ``rows`` documents with a label (1 toxic, 0 not)."""
     known = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    found = (docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .toArrow().sort_by("doc_id"))
+    chosen = known.withColumn("place", F.xxhash64("doc_id")).orderBy("place", "doc_id").limit(rows)
+    sample = stage(texts_of(docs, chosen, LEARNING_BYTES), "toxicity-sample")
+    found = drop_near_duplicates(sample).toArrow().sort_by("doc_id")
     return learn(found["text"].cast(pa.large_string()).combine_chunks(),
                  found["toxic"].to_numpy().astype(float) > 0)
 

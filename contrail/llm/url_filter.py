@@ -45,13 +45,17 @@ def url_patterns(url: Column) -> Column:
 def listed_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """The captures with ``lists``, the lists that held their URL at ``fetched_at``.
 
+    A column ``lists`` that the captures already have is replaced.
+
     Patterns are matched by equality within a calendar year, so one frequent host
     meets only its own few intervals, and Spark can split its captures.
     """
     visits = captures.select("url", "fetched_at").where("url IS NOT NULL AND fetched_at IS NOT NULL").distinct()
     wanted = visits.select("url", "fetched_at", F.explode(url_patterns(F.col("url"))).alias("pattern"),
                            F.year("fetched_at").alias("year"))
-    last = F.greatest(F.year("valid_from"), F.year(F.coalesce("valid_to", F.current_timestamp())))
+    # Entries still in force reach to the year of the last capture.
+    latest = visits.agg(F.year(F.max("fetched_at"))).first()[0]
+    last = F.greatest(F.year("valid_from"), F.coalesce(F.year("valid_to"), F.lit(latest).cast("int")))
     intervals = validity_intervals(entries).withColumn(
         "year", F.explode(F.sequence(F.year("valid_from"), last)))
     met = (wanted.join(intervals, ["pattern", "year"])
@@ -59,5 +63,6 @@ def listed_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
            .groupBy("url", "fetched_at").agg(F.sort_array(F.collect_set("list")).alias("lists")))
     rows, met = captures.alias("capture"), met.alias("met")
     same = (F.col("capture.url") == F.col("met.url")) & (F.col("capture.fetched_at") == F.col("met.fetched_at"))
+    own = [F.col(f"capture.`{name}`") for name in captures.columns if name.lower() != "lists"]
     return rows.join(met, same, "left").select(
-        "capture.*", F.coalesce("met.lists", F.array().cast("array<string>")).alias("lists"))
+        *own, F.coalesce("met.lists", F.array().cast("array<string>")).alias("lists"))

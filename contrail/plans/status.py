@@ -21,6 +21,7 @@ from contrail.schemas import STATUS_FEED_SCHEMA
 from contrail.sources.tables import read_table, stream_table, table_path
 from contrail.streaming import ingest, publish, status_views, tail
 from contrail.streaming.runner import run_to_end
+from contrail.streaming.status_lake import StatusLake
 
 STATUS_FEED = "status_feed"
 STATUS_STORE = "status_store"
@@ -150,6 +151,29 @@ def ingest_status_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_ingest(spark, feed_stream(spark, base_dir), ParquetTarget(f"{work}/flights"), work)
 
 
+def compact_status_table(stream: DataFrame, work: str, fan_in: int = 8) -> DataFrame:
+    """Ingest ``stream`` and merge small files between its batches.
+
+    Returns all records of table and quarantine: those accepted with their fields, the
+    others with their reason.
+    """
+    spark, lake = stream.sparkSession, StatusLake(f"{work}/status", fan_in)
+    run_to_end(lake.ingest(stream, f"{work}/checkpoint"))
+    for ledger in (lake.table, lake.quarantine):
+        ledger.folders.remove_replaced(spark)
+    accepted = lake.rows(spark).select(*POSITION, *STATUS_FIELDS)
+    return accepted.unionByName(lake.rejected(spark).select(*POSITION, "reject_reason"), allowMissingColumns=True)
+
+
+def recover_rejected_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The status table after records that lacked only their envelope are taken back."""
+    work = work_dir(spark, "recover_rejected_status")
+    lake = StatusLake(f"{work}/status")
+    run_to_end(lake.ingest(feed_stream(spark, base_dir), f"{work}/checkpoint"))
+    lake.recover(spark)
+    return lake.rows(spark)
+
+
 # -- stream queries --------------------------------------------------------------
 
 def read_status_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -338,6 +362,22 @@ SELECT CAST(NULL AS INTEGER) AS id, flight_number, departure_city, arrival_city,
 FROM accepted
 """
 
+RECOVERED_STATUS_SQL = f"""
+WITH {FLAT_STATUS_CTE},
+bare AS (SELECT msg_partition, msg_offset, {', '.join(f"json_extract_string(body, '$.{f}') AS {f}_text" for f in _FIELDS_SQL)}
+         FROM flat WHERE reject_reason = 'missing_envelope' AND json_type(body) = 'OBJECT'
+           AND list_has_all(json_keys(body), {_KEYS_SQL})),
+timed AS (SELECT *, {_time_sql('departure_time')}, {_time_sql('arrival_time')} FROM bare)
+SELECT CAST(NULL AS INTEGER) AS id, flight_number, departure_city, arrival_city, departure_time, arrival_time, status, gate,
+       msg_partition, msg_offset
+FROM accepted
+UNION ALL
+SELECT NULL, flight_number_text, departure_city_text, arrival_city_text, departure_time_ts, arrival_time_ts, status_text,
+       gate_text, msg_partition, msg_offset
+FROM timed
+WHERE (departure_time_text IS NULL OR departure_time_ts IS NOT NULL) AND (arrival_time_text IS NULL OR arrival_time_ts IS NOT NULL)
+"""
+
 CURRENT_FLIGHT_STATUS_SQL = f"""
 WITH {FLAT_STATUS_CTE},
 ranked AS (

@@ -2,11 +2,11 @@
 incremental analytics (counts per hour, cancellations, distinct flights,
 status changes).
 
-The current-status table is itself the stream's state: each micro-batch takes
-its latest record per flight and merges it into the table on the flight
-number. A late record never displaces a newer one because the merge keeps the
-maximum of ``(msg_ts, msg_partition, msg_offset)``, whatever the arrival
-order, and records captured twice merge to the same row.
+The current-status table is itself the stream's state: each micro-batch adds
+its latest record per flight, and reading takes the latest of these. A late
+record never displaces a newer one because the maximum of ``(msg_ts,
+msg_partition, msg_offset)`` counts, whatever the arrival order, and records
+captured twice give the same row.
 
 The analytics keep a ledger of accepted records, one per source position
 (records captured twice count once), and per micro-batch append partial
@@ -24,7 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.operators import status_analytics as sa
 from contrail.operators.messages import flatten_status
 from contrail.schemas import POSITION, STATUS_FIELDS
-from contrail.streaming.ledger import other_than, position_ledger, read_batches, write_batch
+from contrail.streaming.folders import BatchFolders
+from contrail.streaming.ledger import position_ledger, write_batch
 from contrail.streaming.runner import start_batches
 
 CURRENT_COLUMNS = ("flight_number", "departure_city", "arrival_city", "departure_time",
@@ -46,14 +47,15 @@ def accepted_records(stream: DataFrame) -> DataFrame:
 
 # -- current status per flight -------------------------------------------------
 
+def current_table(path: str) -> BatchFolders:
+    """The current-status table: each batch adds its latest record per flight, merges keep the latest of these."""
+    return BatchFolders(path, combine=_latest_rows)
+
+
 def current_status(spark: SparkSession, path: str) -> DataFrame:
-    """The latest merged status table, one row per flight (empty before the
-    first micro-batch)."""
-    versions = read_batches(spark, path)
-    if versions is None:
-        return spark.createDataFrame([], CURRENT_SCHEMA)
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == latest).select(*CURRENT_COLUMNS)
+    """The latest record of each flight (empty before the first micro-batch)."""
+    rows = current_table(path).read(spark)
+    return spark.createDataFrame([], CURRENT_SCHEMA) if rows is None else _latest_rows(rows)
 
 
 def _latest_rows(rows: DataFrame) -> DataFrame:
@@ -68,37 +70,27 @@ def _latest_rows(rows: DataFrame) -> DataFrame:
                                             if c != "flight_number"]).select(*CURRENT_COLUMNS)
 
 
-def merge_current(batch: DataFrame, batch_id: int | str, path: str) -> None:
-    """Merge the accepted records of a micro-batch of topic records into the
-    status table on the flight number.
-
-    Each version is the latest record per flight over the version before it and
-    the batch, written as its own folder; a replayed batch rewrites the same
-    version, and a late record never displaces a newer one. Versions count on
-    when a stream starts over with a new checkpoint.
-    """
-    spark = batch.sparkSession
-    records = sa.keyed(accepted_records(batch)).select(
+def latest_in_batch(batch: DataFrame) -> DataFrame:
+    """The latest accepted record of each flight in a micro-batch of topic records."""
+    return _latest_rows(sa.keyed(accepted_records(batch)).select(
         F.col("flight_key").alias("flight_number"),
         *[c for c in STATUS_FIELDS if c != "flight_number"],
-        F.col("msg_ts").alias("last_msg_ts"), "msg_partition", "msg_offset")
-    merged, last = records, None
-    versions = read_batches(spark, path)
-    if versions is not None:
-        earlier = versions.where(other_than(batch_id))
-        last = earlier.agg(F.max("version")).first()[0]
-        if last is not None:
-            merged = earlier.where(F.col("version") == last).select(*CURRENT_COLUMNS).unionByName(records)
-    version = 0 if last is None else last + 1
-    write_batch(_latest_rows(merged), f"{path.rstrip('/')}/version={version}", batch_id)
+        F.col("msg_ts").alias("last_msg_ts"), "msg_partition", "msg_offset"))
 
 
 def track_current_status(stream: DataFrame, table_path: str, checkpoint: str,
                          available_now: bool = True, every: str | None = None) -> StreamingQuery:
-    """Keep ``table_path`` holding each flight's current status."""
-    return start_batches(stream,
-                         lambda b, i: merge_current(b, i, table_path), checkpoint,
-                         available_now=available_now, every=every)
+    """Keep ``table_path`` holding each flight's current status.
+
+    A batch writes only the flights it reports on; every few batches their folders are merged.
+    """
+    table = current_table(table_path)
+
+    def handle(batch: DataFrame, batch_id: str) -> None:
+        table.write(latest_in_batch(batch), batch_id)
+        table.merge(batch.sparkSession)
+
+    return start_batches(stream, handle, checkpoint, available_now=available_now, every=every)
 
 
 # -- incremental analytics -------------------------------------------------------

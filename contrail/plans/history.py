@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import cleaning, features, metrics, ranking, regression, spillover
+from contrail.operators import connections, forecast, operator_delays
 from contrail.operators.backtest import backtest_arrival_delay
 from contrail.sources.tables import read_table
 
@@ -632,3 +633,41 @@ SELECT ORIGIN AS airport,
 FROM legs l LEFT JOIN inbound i ON i.DEST = l.ORIGIN AND i.reached_hour = l.left_hour - 1
 WHERE DEP_DELAY IS NOT NULL GROUP BY ALL
 """
+
+
+def arrival_delay_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each flight's arrival delay as foreseen from earlier months."""
+    return forecast.forecast_arrival_delay(flight_log(spark, base_dir))
+
+
+def operator_delay_adjusted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean arrival delay per operator beside what its airports, months and hours lead one to expect."""
+    return operator_delays.operator_delay_adjusted(flight_log(spark, base_dir))
+
+
+def missed_connections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connections per airport and how many are missed."""
+    return connections.missed_connections(flight_log(spark, base_dir))
+
+
+MISSED_CONNECTIONS_SQL = f"""
+WITH legs AS (
+  SELECT DISTINCT FLIGHT_ID, ORIGIN, DEST, 60 * CAST(DEP_DELAY AS BIGINT) AS late_out, 60 * CAST(ARR_DELAY AS BIGINT) AS late_in,
+         CAST(epoch(date_trunc('day', {READABLE_TS_SQL})) AS BIGINT) AS day,
+         TRY_CAST(round(DEP_TIME * 3600) AS BIGINT) AS left_at, TRY_CAST(round(ARR_TIME * 3600) AS BIGINT) AS reached_at
+  FROM flight_log
+  WHERE {READABLE_TS_SQL} IS NOT NULL AND DEP_DELAY IS NOT NULL AND ARR_DELAY IS NOT NULL
+    AND DEP_TIME BETWEEN 0 AND 24 AND ARR_TIME BETWEEN 0 AND 24),
+departed AS (SELECT *, day + ((left_at - late_out) % 86400 + 86400) % 86400 AS planned_departure FROM legs),
+arrived AS (
+  SELECT *, planned_departure + late_out AS departure,
+         planned_departure + late_out + ((reached_at - planned_departure - late_out) % 86400 + 86400) % 86400 AS arrival
+  FROM departed),
+pairs AS (
+  SELECT a.DEST AS airport, b.departure - a.arrival < 1800 AS missed
+  FROM arrived a JOIN arrived b ON b.ORIGIN = a.DEST AND b.DEST <> a.ORIGIN
+   AND b.planned_departure BETWEEN a.arrival - a.late_in + 3600 AND a.arrival - a.late_in + 10800)
+SELECT airport, count(*) AS connections, count(*) FILTER (WHERE missed) AS missed,
+       count(*) FILTER (WHERE missed) / count(*) AS missed_share
+FROM pairs GROUP BY airport
+"""

@@ -19,6 +19,8 @@ from contrail.plans.history import IMPUTE_MEAN_SQL, READABLE_TS_SQL
 from contrail.session import work_dir
 from contrail.sources.report import export_report, section_dir
 from contrail.sources.tables import scan_parquet, table_path
+from contrail.streaming.flight_table import FlightTable, load_flights
+from contrail.streaming.runner import run_to_end
 
 log = logging.getLogger(__name__)
 
@@ -147,3 +149,15 @@ DELAY_FEATURES_SQL = """
 SELECT DISTANCE AS distance, AIR_TIME AS air_time, DEP_DELAY AS dep_delay, ARR_DELAY AS arr_delay
 FROM flight_log
 """
+
+
+def load_flight_history(stream: DataFrame, work: str) -> DataFrame:
+    """Load all deliveries of flight legs in ``stream`` and open the table ``flight`` to SQL."""
+    table = FlightTable(f"{work}/flight", stream.schema)
+    run_to_end(load_flights(stream, table, f"{work}/quarantine", f"{work}/checkpoint"))
+    return table.open_to_sql(stream.sparkSession)
+
+
+LOAD_FLIGHT_HISTORY_SQL = f"""
+SELECT DISTINCT *, CAST({READABLE_TS_SQL} AS DATE) AS flight_date FROM flight_log WHERE {READABLE_TS_SQL} IS NOT NULL
+"""

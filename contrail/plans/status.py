@@ -251,6 +251,12 @@ def departure_time_slips(spark: SparkSession, base_dir: str) -> DataFrame:
     return status_views.departure_slips(spark, work)
 
 
+def overdue_flight_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An alert for each announced arrival that passed without further news of the flight."""
+    work = _analytics(spark, base_dir, "overdue_flight_alerts", ("clock",))
+    return status_views.overdue(spark, work)
+
+
 def status_table_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the status table made of the topic's records, per topic partition."""
     records = messages.distinct_positions(messages.flatten_status(feed_batch(spark, base_dir)))
@@ -420,6 +426,17 @@ FROM ordered
 WHERE seq = 1 OR previous_norm IS DISTINCT FROM gate_norm
 """
 
+OVERDUE_FLIGHT_ALERTS_SQL = f"""
+WITH {FLAT_STATUS_CTE},
+ordered AS (
+  SELECT *, lead(msg_ts) OVER (PARTITION BY flight_key ORDER BY msg_ts, msg_partition, msg_offset) AS heard_again_at
+  FROM accepted WHERE flight_key IS NOT NULL)
+SELECT flight_key AS flight_number, msg_partition, msg_offset, arrival_time, status, heard_again_at
+FROM ordered
+WHERE arrival_time < coalesce(heard_again_at, (SELECT max(msg_ts) FROM status_feed))
+  AND (status_norm IS NULL OR status_norm NOT IN ('landed', 'cancelled', 'diverted'))
+"""
+
 DEPARTURE_TIME_SLIPS_SQL = f"""
 WITH {FLAT_STATUS_CTE},
 ordered AS (

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators import status_analytics as sa
 from contrail.operators.messages import flatten_status
+from contrail.operators.overdue import overdue_alerts
 from contrail.schemas import POSITION, STATUS_FIELDS
 from contrail.streaming.folders import BatchFolders
 from contrail.streaming.ledger import position_ledger, write_batch
@@ -36,7 +37,7 @@ CURRENT_SCHEMA = (
     "departure_time timestamp_ntz, arrival_time timestamp_ntz, status string, gate string, "
     "last_msg_ts timestamp_ntz, msg_partition int, msg_offset bigint")
 
-ANALYTICS = ("counts_per_hour", "cancellations", "distinct_flights", "departure_slices")
+ANALYTICS = ("counts_per_hour", "cancellations", "distinct_flights", "departure_slices", "clock")
 
 
 def accepted_records(stream: DataFrame) -> DataFrame:
@@ -110,6 +111,8 @@ def analytics_batch(batch: DataFrame, batch_id: int | str, work: str,
         fresh = position_ledger(paths["ledger"]).add_new(accepted, batch_id).drop("batch_id")
     finally:
         accepted.unpersist()
+    if "clock" in outputs:
+        write_batch(batch.agg(F.max("msg_ts").alias("latest")), paths["clock"], batch_id)
     if "counts_per_hour" in outputs:
         write_batch(sa.status_counts_per_hour(fresh), paths["counts_per_hour"], batch_id)
     if "cancellations" in outputs:
@@ -186,6 +189,12 @@ def gate_changes(spark: SparkSession, work: str) -> DataFrame:
     return sa.gate_change_events(recorded(spark, work))
 
 
+def overdue(spark: SparkSession, work: str) -> DataFrame:
+    """Alerts for overdue flights, as of the latest record of any kind."""
+    now = spark.read.parquet(_paths(work)["clock"]).agg(F.max("latest")).first()[0]
+    return overdue_alerts(recorded(spark, work), now)
+
+
 def change_events(spark: SparkSession, work: str) -> DataFrame:
     """Status changes per flight over the recorded history, in event-time
     order, so a late record lands where it belongs instead of raising a

@@ -657,7 +657,7 @@ WITH legs AS (
          TRY_CAST(round(DEP_TIME * 3600) AS BIGINT) AS left_at, TRY_CAST(round(ARR_TIME * 3600) AS BIGINT) AS reached_at
   FROM flight_log
   WHERE {READABLE_TS_SQL} IS NOT NULL AND DEP_DELAY IS NOT NULL AND ARR_DELAY IS NOT NULL
-    AND DEP_TIME BETWEEN 0 AND 24 AND ARR_TIME BETWEEN 0 AND 24),
+    AND DEP_TIME BETWEEN 0 AND 24 AND ARR_TIME BETWEEN 0 AND 24 AND NOT isnan(DEP_TIME) AND NOT isnan(ARR_TIME)),
 departed AS (SELECT *, day + ((left_at - late_out) % 86400 + 86400) % 86400 AS planned_departure FROM legs),
 arrived AS (
   SELECT *, planned_departure + late_out AS departure,

@@ -1,7 +1,8 @@
-"""Loading deliveries of flight legs into one table, kept by flight date."""
+"""Loading deliveries of flight legs into one table, kept in order of the flight date."""
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,34 +19,52 @@ from contrail.streaming.runner import start_batches
 
 @dataclass
 class FlightTable:
-    """A Parquet table in ``path`` with a folder per ``flight_date``, and ``schema`` without that column."""
+    """A Parquet table in ``path``: ``schema`` and the ``flight_date``, with a folder per month.
+
+    Rows lie in order of their date, so a query for one day skips the rest of its month by
+    Parquet's statistics. A folder for each day would leave hundreds of tiny files per load.
+    """
 
     path: str
     schema: T.StructType
+    file_rows: int = 5_000_000
 
     def create_if_absent(self, spark: SparkSession) -> None:
-        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(self.path)
+        spark.createDataFrame([], self._stored).write.mode("ignore").partitionBy("flight_month").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The whole table; a filter on ``flight_date`` reads only the folders of those days."""
-        schema = T.StructType([*self.schema, T.StructField("flight_date", T.DateType())])
-        return spark.read.schema(schema).parquet(self.path).where("flight_date IS NOT NULL")
+        """The whole table, with its ``flight_month`` (such as 2024-02) as last column."""
+        return spark.read.schema(self._stored).parquet(self.path)
+
+    @property
+    def _stored(self) -> T.StructType:
+        return T.StructType([*self.schema, T.StructField("flight_date", T.DateType()), T.StructField("flight_month", T.StringType())])
+
+    def read_day(self, spark: SparkSession, day: datetime.date) -> DataFrame:
+        """The legs of one day, from the folder of its month alone."""
+        return self.read(spark).where((F.col("flight_month") == f"{day:%Y-%m}") & (F.col("flight_date") == day)).drop("flight_month")
 
     def add(self, legs: DataFrame) -> None:
         """Add the ``legs`` that the table lacks.
 
-        Copies of a leg have the same date, so only the days in ``legs`` are searched for
-        them. If a write stops half way, the next one adds what is missing. A very full day
-        is written by several tasks, a quiet one by a single task.
+        Copies of a leg have the same date, so only the months in ``legs`` are searched for
+        them. If a write stops half way, the next one adds what is missing. A month gets one
+        file per ``file_rows`` legs, so a very full one is written by several tasks.
         """
-        days = [row.flight_date for row in legs.select("flight_date").distinct().collect()]
-        held = self.read(legs.sparkSession).where(F.col("flight_date").isin(days)).select("flight_date", FLIGHT_ID)
-        fresh = legs.join(held, ["flight_date", FLIGHT_ID], "left_anti").select(*legs.columns)
-        fresh.hint("rebalance", F.col("flight_date")).write.mode("append").partitionBy("flight_date").parquet(self.path)
+        spark, legs = legs.sparkSession, legs.withColumn("flight_month", F.date_format("flight_date", "yyyy-MM"))
+        months = legs.groupBy("flight_month").agg(F.ceil(F.count("*") / self.file_rows).cast("int").alias("files")).collect()
+        if not months:
+            return
+        held = self.read(spark).where(F.col("flight_month").isin([month.flight_month for month in months])).select(FLIGHT_ID)
+        files = F.broadcast(spark.createDataFrame(months, "flight_month string, files int"))
+        (legs.join(held, FLIGHT_ID, "left_anti").join(files, "flight_month")
+         .repartition(sum(month.files for month in months), "flight_month", F.pmod(F.xxhash64(FLIGHT_ID), "files"))
+         .select(*legs.columns).sortWithinPartitions("flight_month", "flight_date")
+         .write.mode("append").partitionBy("flight_month").parquet(self.path))
 
     def open_to_sql(self, spark: SparkSession, name: str = "flight") -> DataFrame:
         """Let SQL queries of this session read the table, as it is now, under ``name``."""
-        table = self.read(spark)
+        table = self.read(spark).drop("flight_month")
         table.createOrReplaceTempView(name)
         return table
 

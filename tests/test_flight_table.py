@@ -9,7 +9,7 @@ import pytest
 from contrail.plans import jobs, status
 from contrail.streaming.flight_table import FlightTable, load_flights
 from contrail.streaming.runner import run_to_end
-from tests.test_history_sql import _norm, duck, same
+from tests.test_history_sql import _norm, same
 
 
 def stream(spark, folder, schema):
@@ -19,22 +19,25 @@ def stream(spark, folder, schema):
 @pytest.mark.parametrize("deliveries", [1, 4])
 def test_each_leg_is_loaded_once(spark, odd, deliveries):
     work = tempfile.mkdtemp(prefix="contrail-load-")
-    legs = spark.read.parquet(f"{odd}/flight_log.parquet")
+    # One week, and everything whose date can't be read.
+    legs = spark.read.parquet(f"{odd}/flight_log.parquet").where(
+        "FL_DATE IS NULL OR FL_DATE LIKE '2024-02-0%' OR FL_DATE LIKE '2024-02-30%' OR FL_DATE NOT LIKE '202%'")
     legs.repartition(deliveries).write.parquet(f"{work}/legs")
     loaded = jobs.load_flight_history(stream(spark, f"{work}/legs", legs.schema), work)
-    want = Counter(tuple(map(_norm, row)) for row in duck(odd).sql(jobs.LOAD_FLIGHT_HISTORY_SQL).fetchall())
-    assert Counter(tuple(map(_norm, row)) for row in loaded.collect()) == want
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW flight_log AS SELECT * FROM read_parquet('{work}/legs/*.parquet')")
+    want = Counter(tuple(map(_norm, row)) for row in con.sql(jobs.LOAD_FLIGHT_HISTORY_SQL).fetchall())
+    assert want and Counter(tuple(map(_norm, row)) for row in loaded.collect()) == want
 
     # One day can be read alone, and a load that is run again adds nothing.
     day = loaded.first().flight_date
     assert spark.sql(f"SELECT count(*) FROM flight WHERE flight_date = DATE '{day}'").first()[0] == sum(
         n for row, n in want.items() if row[-1] == day)
     table = FlightTable(f"{work}/flight", legs.schema)
-    rejected = spark.read.parquet(f"{work}/quarantine").count()
+    assert table.read_day(spark, day).count() == sum(n for row, n in want.items() if row[-1] == day)
     run_to_end(load_flights(stream(spark, f"{work}/legs", legs.schema), table, f"{work}/quarantine", f"{work}/second"))
     assert table.read(spark).count() == sum(want.values())
-    assert spark.read.parquet(f"{work}/quarantine").count() == rejected == duck(odd).sql(
-        "SELECT count(*) FROM (SELECT DISTINCT * FROM flight_log)").fetchone()[0] - sum(want.values())
+    assert spark.read.parquet(f"{work}/quarantine").count() == legs.select("FLIGHT_ID").distinct().count() - sum(want.values())
 
 
 @pytest.mark.parametrize("name", ["overdue_flight_alerts", "recover_rejected_status"])

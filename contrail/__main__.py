@@ -4,6 +4,8 @@
     python -m contrail delay-report --source <flight_log.parquet> --output <folder>
     python -m contrail query delays_by_month --tables <folder> --output <folder>
     python -m contrail ingest-status --tables <folder> --table <folder> --checkpoint <folder>
+    python -m contrail tail-status --tables <folder> --checkpoint <folder>
+    python -m contrail publish-status --tables <folder> --topic <folder> --ledger <folder> --checkpoint <folder>
     python -m contrail ingest-status --kafka broker:9092 --table <folder> --checkpoint <folder> --every "30 seconds"
 
 On a cluster, pass this file to ``spark-submit`` with the same arguments.
@@ -22,6 +24,9 @@ from contrail.session import build_session
 from contrail.sources.status_table import ParquetTarget
 from contrail.sources.status_topic import read_status_stream
 from contrail.streaming.ingest import ingest_status
+from contrail.streaming.publish import FolderTopic, KafkaTopic, publish_status
+from contrail.streaming.runner import run_to_end
+from contrail.streaming.tail import tail_status
 
 #: Named queries runnable from the command line: (spark, tables folder) -> DataFrame.
 NAMED_QUERIES = {
@@ -61,6 +66,18 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("--rejects", help="folder for rejected records")
     i.add_argument("--checkpoint", required=True)
     i.add_argument("--every", help="trigger interval; omit to stop when caught up")
+    t = sub.add_parser("tail-status")
+    t.add_argument("--tables", help="folder holding a captured status_feed.parquet")
+    t.add_argument("--kafka", help="bootstrap servers of the status topic")
+    t.add_argument("--checkpoint", required=True)
+    t.add_argument("--every", help="trigger interval; omit to stop when caught up")
+    u = sub.add_parser("publish-status")
+    u.add_argument("--tables", required=True, help="folder holding status_updates.parquet")
+    u.add_argument("--topic", help="folder to publish to")
+    u.add_argument("--kafka", help="bootstrap servers to publish to")
+    u.add_argument("--ledger", required=True, help="folder recording what has been published")
+    u.add_argument("--checkpoint", required=True)
+    u.add_argument("--every", help="trigger interval; omit to stop when caught up")
     return p
 
 
@@ -73,16 +90,24 @@ def main(argv: list[str] | None = None) -> int:
         jobs.delay_report_job(spark, args.source, args.output)
     elif args.command == "query":
         NAMED_QUERIES[args.name](spark, args.tables).write.mode("overwrite").format(args.format).save(args.output)
-    elif args.command == "ingest-status":
+    elif args.command == "publish-status":
+        if not (args.kafka or args.topic):
+            raise SystemExit("give --kafka or --topic")
+        sink = KafkaTopic({"kafka.bootstrap.servers": args.kafka}) if args.kafka else FolderTopic(args.topic)
+        run_to_end(publish_status(status.update_stream(spark, args.tables), sink, args.ledger, args.checkpoint,
+                                  available_now=args.every is None, every=args.every))
+    else:
         if args.kafka:
             stream = read_status_stream(spark, kafka_options={"kafka.bootstrap.servers": args.kafka})
         elif args.tables:
             stream = status.feed_stream(spark, args.tables)
         else:
             raise SystemExit("give --kafka or --tables")
-        query = ingest_status(stream, ParquetTarget(args.table), args.checkpoint, args.rejects,
-                              available_now=args.every is None, every=args.every)
-        query.awaitTermination()
+        trigger = {"available_now": args.every is None, "every": args.every}
+        if args.command == "tail-status":
+            run_to_end(tail_status(stream, args.checkpoint, **trigger))
+        else:
+            run_to_end(ingest_status(stream, ParquetTarget(args.table), args.checkpoint, args.rejects, **trigger))
     return 0
 
 

@@ -23,3 +23,14 @@ def test_job_and_ingest_commands(spark, odd):
     assert main(["ingest-status", "--tables", odd, "--table", f"{work}/flights",
                  "--checkpoint", f"{work}/ck", "--rejects", f"{work}/rejects"]) == 0
     assert spark.read.parquet(f"{work}/flights").count() > 0
+
+
+def test_publish_and_tail_commands(spark, odd, capsys):
+    work = tempfile.mkdtemp(prefix="contrail-cli-")
+    assert main(["publish-status", "--tables", odd, "--topic", f"{work}/topic", "--ledger", f"{work}/published",
+                 "--checkpoint", f"{work}/publish"]) == 0
+    updates = spark.read.parquet(os.path.join(odd, "status_updates.parquet")).select("update_id").distinct().count()
+    assert spark.read.parquet(f"{work}/topic").count() == updates
+    assert main(["tail-status", "--tables", odd, "--checkpoint", f"{work}/tail"]) == 0
+    records = spark.read.parquet(os.path.join(odd, "status_feed.parquet")).count()
+    assert len([line for line in capsys.readouterr().out.splitlines() if line[:1].isdigit()]) >= records

@@ -4,6 +4,7 @@ against brute-force results, in one micro-batch and in many."""
 import json
 import os
 import tempfile
+import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import status_analytics as sa
+from contrail.operators.messages import decode_status
 from contrail.sources.status_table import ParquetTarget
 from contrail.sources.status_topic import read_status_stream
 from contrail.streaming import ingest, publish, status_views, tail
@@ -299,6 +301,21 @@ def test_tail_decodes_every_record(spark, odd):
                    repr(None if r["data"] is None else tuple(r["data"]))) for r in got) == want
 
 
+def test_tail_sends_little_to_the_driver(spark, sf001):
+    decoded = decode_status(spark.read.parquet(os.path.join(sf001, "status_feed.parquet"))).collect()
+    blocks = list(tail.packed_lines(decoded, lines=1000))
+    assert [line for block in blocks for line in zlib.decompress(block).decode().split("\n")] == list(map(tail.format_record, decoded))
+    assert sum(map(len, blocks)) < 45 * len(decoded)
+
+
+def test_tail_keeps_a_record_with_line_breaks_on_one_line(spark):
+    # Made up for this test: a gate that holds line breaks, and a body that isn't JSON.
+    bodies = [json.dumps({"data": {"gate": "A\n1\r\u2028é"}}).encode(), b"\n"]
+    rows = decode_status(spark.createDataFrame([(0, k, body) for k, body in enumerate(bodies)], "msg_partition int, msg_offset long, value binary")
+                         .selectExpr("*", "TIMESTAMP_NTZ '2024-04-01 00:00:00' AS msg_ts")).collect()
+    assert zlib.decompress(*tail.packed_lines(rows)).decode().split("\n") == list(map(tail.format_record, rows))
+
+
 def test_stream_views_equal_batch_operators(spark, odd, split_feed):
     from contrail.operators.messages import flatten_status
     work = tempfile.mkdtemp(prefix="contrail-batch-")

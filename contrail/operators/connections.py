@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.dates import readable_date_time
 from contrail.schemas import ARR_DELAY, ARR_TIME, DEP_DELAY, DEP_TIME, DEST, FL_DATE, FLIGHT_ID, ORIGIN
 
+if TYPE_CHECKING:
+    import pyarrow as pa
+
 DAY = 86400
+#: The airports are dealt out into so many shares, so that no task gets all flights of a day.
+AIRPORT_SHARES = 8
 
 
 def clock_seconds(decimal_hours: str) -> Column:
@@ -33,6 +41,48 @@ def timed_legs(df: DataFrame) -> DataFrame:
             .withColumn("planned_arrival", F.col("arrival") - late_in))
 
 
+def count_below(values: np.ndarray, firsts: np.ndarray, limits: np.ndarray, span: int) -> np.ndarray:
+    """How many of the first ``firsts[i]`` values are less than ``limits[i]``, for each i.
+
+    ``values`` lie from 0 to below ``span``. Each number of first values is a sum of powers of
+    two. So for each power the values are sorted in runs of that length, and one run is searched.
+    """
+    found, places = np.zeros(len(firsts), np.int64), np.arange(len(values))
+    for power in range(len(values).bit_length()):
+        runs = np.sort((places >> power) * span + values)
+        asked = np.flatnonzero((firsts >> power) & 1)
+        run = (firsts[asked] >> power) - 1
+        found[asked] += np.searchsorted(runs, run * span + np.clip(limits[asked], 0, span)) - (run << power)
+    return found
+
+
+def count_connections(visits: pa.Table, shortest: int, longest: int, needed: int) -> pa.Table:
+    """Connections per airport and the missed ones among ``visits``, arrivals and departures.
+
+    All pairs are counted, less those that lead back to where the first leg came from. No pair
+    is ever made: sorted departures are searched for each arrival, so the work grows with the
+    number of visits, not with its square.
+    """
+    import pyarrow as pa
+
+    codes = pa.chunked_array(visits["airport"].chunks + visits["partner"].chunks).combine_chunks().dictionary_encode()
+    airport, partner = np.split(codes.indices.to_numpy().astype(np.int64), 2)
+    planned, real, arrives = (visits[name].to_numpy() for name in ("planned", "real", "arrives"))
+    planned, real = planned - planned.min(), real - real.min()
+    slot, span = planned.max() + longest + 1, real.max() + 1
+    connections, missed = np.zeros((2, len(codes.dictionary)), np.int64)
+    for place, sign in ((airport, 1), (airport * len(codes.dictionary) + partner, -1)):
+        departures = place[~arrives] * slot + planned[~arrives]
+        order = np.argsort(departures)
+        departures, left = departures[order], real[~arrives][order]
+        start = place[arrives] * slot + planned[arrives]
+        first, last = np.searchsorted(departures, start + shortest), np.searchsorted(departures, start + longest, "right")
+        late = count_below(left, np.concatenate([last, first]), np.tile(real[arrives] + needed, 2), span)
+        np.add.at(connections, airport[arrives], sign * (last - first))
+        np.add.at(missed, airport[arrives], sign * np.subtract(*np.split(late, 2)))
+    return pa.table({"airport": codes.dictionary, "connections": connections, "missed": missed})
+
+
 def missed_connections(df: DataFrame, shortest: int = 60, longest: int = 180, needed: int = 30) -> DataFrame:
     """Connections per airport and how many of them are missed.
 
@@ -40,27 +90,22 @@ def missed_connections(df: DataFrame, shortest: int = 60, longest: int = 180, ne
     came from, planned to leave ``shortest`` to ``longest`` minutes after the planned arrival.
     It is missed if fewer than ``needed`` minutes remain in fact.
 
-    Legs that agree in planned time and delay connect alike. So they are counted first, and
-    only these counts are joined, per airport and hour: all pairs, less those that lead back
-    to where they came from. The join's size depends on how many different times and delays an
-    hour has, not on how many flights.
+    Connections are counted per day of their second leg and share of the airports. An arrival
+    late in the day is also looked at with the next day's departures.
     """
-    legs = timed_legs(df)
-
-    def counted(airport: str, partner: str, planned: str, real: str) -> DataFrame:
-        # An airport code is never null, so a null partner stands for any.
-        partners = F.explode(F.array(F.lit(None).cast("string"), F.col(partner)))
-        return (legs.select(F.col(airport).alias("airport"), partners.alias("partner"), F.col(planned).alias("planned"),
-                            F.col(real).alias("real")).groupBy("airport", "partner", "planned", "real").agg(F.count("*").alias("legs")))
-
-    first_hour, last_hour = (F.floor((F.col("planned") + minutes * 60) / 3600) for minutes in (shortest, longest))
-    into = counted(DEST, ORIGIN, "planned_arrival", "arrival").withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
-    out = counted(ORIGIN, DEST, "planned_departure", "departure").withColumn("hour", F.floor(F.col("planned") / 3600))
-    a, b = into.alias("a"), out.alias("b")
-    planned_gap, gap = (F.col(f"b.{name}") - F.col(f"a.{name}") for name in ("planned", "real"))
-    same = (F.col("a.airport") == F.col("b.airport")) & (F.col("a.hour") == F.col("b.hour")) \
-        & F.col("a.partner").eqNullSafe(F.col("b.partner"))
-    pairs = F.col("a.legs") * F.col("b.legs") * F.when(F.col("a.partner").isNull(), 1).otherwise(-1)
-    found = (a.join(b, same & planned_gap.between(shortest * 60, longest * 60)).groupBy("a.airport")
-             .agg(F.sum(pairs).alias("connections"), F.sum(F.when(gap < needed * 60, pairs).otherwise(0)).alias("missed")))
+    shortest, longest, needed = (minutes * 60 for minutes in (shortest, longest, needed))
+    first_day, last_day = (F.floor((F.col("planned_arrival") + gap) / DAY) for gap in (shortest, longest))
+    into = F.struct(F.col(DEST).alias("airport"), F.col(ORIGIN).alias("partner"), F.col("planned_arrival").alias("planned"),
+                    F.col("arrival").alias("real"), F.lit(True).alias("arrives"), F.sequence(first_day, last_day).alias("days"))
+    out = F.struct(F.col(ORIGIN).alias("airport"), F.col(DEST).alias("partner"), F.col("planned_departure").alias("planned"),
+                   F.col("departure").alias("real"), F.lit(False).alias("arrives"), F.array(F.floor(F.col("planned_departure") / DAY)).alias("days"))
+    visits = (timed_legs(df).where(F.col(ORIGIN).isNotNull() & F.col(DEST).isNotNull()).select(F.inline(F.array(into, out)))
+              .select("airport", "partner", "planned", "real", "arrives", F.explode("days").alias("day")))
+
+    def count(visits: pa.Table) -> pa.Table:
+        return count_connections(visits.drop_columns(["day", "share"]), shortest, longest, needed)
+
+    found = (visits.withColumn("share", F.pmod(F.hash("airport"), F.lit(AIRPORT_SHARES))).groupBy("day", "share")
+             .applyInArrow(count, "airport string, connections long, missed long")
+             .groupBy("airport").agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed")))
     return found.where("connections > 0").withColumn("missed_share", F.col("missed") / F.col("connections"))

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from contrail.operators.connections import count_connections, missed_connections
 from contrail.operators.forecast import forecast_arrival_delay
 from contrail.operators.operator_delays import operator_delay_adjusted
 from tests.test_forecast_and_audit import readable
@@ -68,3 +70,22 @@ def test_forecast_finds_delays_that_depend_on_the_route(spark):
     rows = [(k, f"2023-0{1 + k % 2}-01", None, "AB"[k // 2 % 2], "C", 0, 100 * (k // 2 % 2), 1.0) for k in range(4400)]
     errors = [row.arr_delay - row.predicted_arr_delay for row in forecast_arrival_delay(spark.createDataFrame(rows, LEGS)).collect()]
     assert len(errors) == 2200 and np.sqrt(np.mean(np.square(errors))) < 25
+
+
+def test_connections_equal_all_pairs():
+    # Arrivals and departures made up for this test: few airports, and times close to each other.
+    draw = np.random.default_rng(5)
+    airport, partner = draw.choice(["A", "B", "C"], (2, 700))
+    planned, arrives = draw.integers(-20_000, 20_000, 700), draw.random(700) < 0.5
+    real = planned + 60 * draw.choice([-10, 0, 30, 200, 1900], 700)
+    visits = {"airport": airport, "partner": partner, "planned": planned, "real": real, "arrives": arrives}
+    found = {row["airport"]: (row["connections"], row["missed"]) for row in count_connections(pa.table(visits), 3600, 10_800, 1800).to_pylist()}
+    gap, left = (times[None, :] - times[:, None] for times in (planned, real))
+    pairs = (arrives[:, None] & ~arrives & (airport[:, None] == airport) & (partner[:, None] != partner) & (gap >= 3600) & (gap <= 10_800))
+    assert found == {name: (pairs[airport == name].sum(), (pairs & (left < 1800))[airport == name].sum()) for name in "ABC"}
+
+
+def test_connections_are_counted_without_pairing_legs(spark):
+    found = missed_connections(spark.createDataFrame([], f"{LEGS}, ARR_TIME double"))
+    assert "Join" not in found._jdf.queryExecution().analyzed().toString()
+    assert found.collect() == []

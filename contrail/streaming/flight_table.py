@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,16 +50,18 @@ class FlightTable:
 
         Copies of a leg have the same date, so only the months in ``legs`` are searched for
         them. If a write stops half way, the next one adds what is missing. A month gets one
-        file per ``file_rows`` legs, so a very full one is written by several tasks.
+        file per ``file_rows`` legs, and each file is written by a task of its own.
         """
         spark, legs = legs.sparkSession, legs.withColumn("flight_month", F.date_format("flight_date", "yyyy-MM"))
         months = legs.groupBy("flight_month").agg(F.ceil(F.count("*") / self.file_rows).cast("int").alias("files")).collect()
         if not months:
             return
         held = self.read(spark).where(F.col("flight_month").isin([month.flight_month for month in months])).select(FLIGHT_ID)
-        files = F.broadcast(spark.createDataFrame(months, "flight_month string, files int"))
+        ends = list(accumulate(month.files for month in months))
+        numbered = [(month.flight_month, month.files, end - month.files) for month, end in zip(months, ends)]
+        files = F.broadcast(spark.createDataFrame(numbered, "flight_month string, files int, first_file int"))
         (legs.join(held, FLIGHT_ID, "left_anti").join(files, "flight_month")
-         .repartition(sum(month.files for month in months), "flight_month", F.pmod(F.xxhash64(FLIGHT_ID), "files"))
+         .repartitionById(ends[-1], (F.col("first_file") + F.pmod(F.xxhash64(FLIGHT_ID), "files")).cast("int"))
          .select(*legs.columns).sortWithinPartitions("flight_month", "flight_date")
          .write.mode("append").partitionBy("flight_month").parquet(self.path))
 

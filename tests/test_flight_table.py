@@ -5,6 +5,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.plans import jobs, status
 from contrail.streaming.flight_table import FlightTable, load_flights
@@ -40,6 +41,20 @@ def test_each_leg_is_loaded_once(spark, odd, deliveries):
     assert spark.read.parquet(f"{work}/quarantine").count() == legs.select("FLIGHT_ID").distinct().count() - sum(want.values())
 
 
+def test_each_file_is_written_by_its_own_task(spark):
+    work = tempfile.mkdtemp(prefix="contrail-files-")
+    legs = spark.range(12_000).select(
+        F.col("id").alias("FLIGHT_ID"), F.expr("date_add(DATE '2024-01-01', int(id % 360))").alias("flight_date"))
+    table = FlightTable(f"{work}/flight", legs.select("FLIGHT_ID").schema, file_rows=600)
+    table.create_if_absent(spark)
+    table.add(legs)
+    # Spark names a file after the task that wrote it.
+    task = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    written = table.read(spark).groupBy(task.alias("task")).agg(F.count("*").alias("legs"), F.countDistinct("flight_month").alias("months")).collect()
+    assert sum(row.legs for row in written) == 12_000
+    assert all(row.months == 1 and row.legs <= 700 for row in written)
+
+
 @pytest.mark.parametrize("name", ["overdue_flight_alerts", "recover_rejected_status"])
 def test_status_jobs_equal_sql(spark, odd, name):
     con = duckdb.connect()

@@ -48,22 +48,33 @@ class FlightTable:
     def add(self, legs: DataFrame) -> None:
         """Add the ``legs`` that the table lacks.
 
-        Copies of a leg have the same date, so only the months in ``legs`` are searched for
-        them. If a write stops half way, the next one adds what is missing. A month gets one
-        file per ``file_rows`` legs, and each file is written by a task of its own.
+        If a write stops half way, the next one adds what is missing. A month gets one file per
+        ``file_rows`` legs, and each file is written by a task of its own.
         """
         spark, legs = legs.sparkSession, legs.withColumn("flight_month", F.date_format("flight_date", "yyyy-MM"))
         months = legs.groupBy("flight_month").agg(F.ceil(F.count("*") / self.file_rows).cast("int").alias("files")).collect()
         if not months:
             return
-        held = self.read(spark).where(F.col("flight_month").isin([month.flight_month for month in months])).select(FLIGHT_ID)
         ends = list(accumulate(month.files for month in months))
         numbered = [(month.flight_month, month.files, end - month.files) for month, end in zip(months, ends)]
         files = F.broadcast(spark.createDataFrame(numbered, "flight_month string, files int, first_file int"))
-        (legs.join(held, FLIGHT_ID, "left_anti").join(files, "flight_month")
-         .repartitionById(ends[-1], (F.col("first_file") + F.pmod(F.xxhash64(FLIGHT_ID), "files")).cast("int"))
-         .select(*legs.columns).sortWithinPartitions("flight_month", "flight_date")
-         .write.mode("append").partitionBy("flight_month").parquet(self.path))
+        held = self.held_among(legs, [month.flight_month for month in months]).persist()
+        try:
+            held.count()  # Spark now knows how few they are, and need not sort all legs to leave them out.
+            (legs.join(held, FLIGHT_ID, "left_anti").join(files, "flight_month")
+             .repartitionById(ends[-1], (F.col("first_file") + F.pmod(F.xxhash64(FLIGHT_ID), "files")).cast("int"))
+             .select(*legs.columns).sortWithinPartitions("flight_month", "flight_date")
+             .write.mode("append").partitionBy("flight_month").parquet(self.path))
+        finally:
+            held.unpersist()
+
+    def held_among(self, legs: DataFrame, months: list[str]) -> DataFrame:
+        """Ids of the ``legs``, all from ``months``, that the table has.
+
+        Copies of a leg have the same date, so only these months are searched for them.
+        """
+        stored = self.read(legs.sparkSession).where(F.col("flight_month").isin(months)).select(FLIGHT_ID)
+        return stored.join(legs.select(FLIGHT_ID), FLIGHT_ID, "left_semi")
 
     def open_to_sql(self, spark: SparkSession, name: str = "flight") -> DataFrame:
         """Let SQL queries of this session read the table, as it is now, under ``name``."""

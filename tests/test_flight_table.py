@@ -1,5 +1,6 @@
 """Loading deliveries of flight legs, and the alerts for overdue flights."""
 
+import datetime
 import tempfile
 from collections import Counter
 
@@ -55,6 +56,22 @@ def test_each_file_is_written_by_its_own_task(spark):
     assert all(row.months == 1 and row.legs <= 700 for row in written)
 
 
+def test_only_legs_that_the_table_has_are_left_out(spark):
+    # Made-up legs: one without an id, and two that share an id but differ otherwise.
+    work, columns = tempfile.mkdtemp(prefix="contrail-again-"), "FLIGHT_ID long, CARRIER string, flight_date date"
+    january, february = datetime.date(2024, 1, 31), datetime.date(2024, 2, 1)
+    first = spark.createDataFrame([(1, "AA", january), (2, None, january), (None, "AA", january), (3, "AA", february), (3, "BB", february)], columns)
+    second = spark.createDataFrame([(2, None, january), (None, "AA", january), (4, "AA", january)], columns)
+    table = FlightTable(f"{work}/flight", first.drop("flight_date").schema)
+    table.create_if_absent(spark)
+    table.add(first)
+    assert [row.FLIGHT_ID for row in table.held_among(second, ["2024-01"]).collect()] == [2]
+    table.add(second)
+    ids = Counter(row.FLIGHT_ID for row in table.read(spark).collect())
+    assert ids == {1: 1, 2: 1, 3: 2, 4: 1, None: 2}
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 @pytest.mark.parametrize("name", ["overdue_flight_alerts", "recover_rejected_status"])
 def test_status_jobs_equal_sql(spark, odd, name):
     con = duckdb.connect()

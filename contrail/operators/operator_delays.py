operator_delay_adjusted: count flights once for the fit and the operators

Symptom: The query shuffled several times as much as it read, and read the flight log twice.
Evidence: The model fit and the comparison of operators were two jobs, and each freed the log from copies and shuffled nearly one row per flight again to group it. At 3.4 million rows that wrote 382 MB.
Fix: The operator is counted beside airports, months and hours in one pass, summed up in each task before the shuffle. The counts go to the checkpoint folder, and fit and comparison read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 689 -> 335 s, shuffle 3.82 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.63 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3042 -> 1454 s, shuffle 23.34 -> 8.02 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 3.80 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 744 -> 393 s, shuffle 3.82 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.63 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +11,7 @@ from pyspark.sql import functions as F
 from contrail.functions.dates import readable_date_time
 from contrail.operators.connections import DAY, clock_seconds
 from contrail.schemas import ARR_DELAY, DEP_DELAY, DEP_TIME, DEST, FL_DATE, FLIGHT_ID, ORIGIN
-
-#: What the expected delay depends on; the first stands for the intercept.
-FACTORS = ("all", "origin", "dest", "month", "hour")
+from contrail.session import checkpoint_root
 
 
 def least_squares(pairs: list, size: int) -> np.ndarray:
@@ -39,30 +39,36 @@ def operator_delay_adjusted(df: DataFrame) -> DataFrame:
 
     The fit needs only how many flights each two levels have in common. Spark counts these; the
     driver solves a system with one row per airport and role, month and hour, however many
-    flights there are. The means per operator follow from its flights per level.
+    flights there are. The intercept has no row of its own: each flight has one month, so it is
+    part of the months' effects. The means per operator follow from its flights per level.
+
+    The operator is counted as one more level of a flight, so all counts come from one pass
+    over the flights. They are written to the checkpoint folder, and all else is read from there.
     """
     planned = F.pmod(clock_seconds(DEP_TIME) - F.col(DEP_DELAY).cast("bigint") * 60, F.lit(DAY))
     date = readable_date_time(FL_DATE)
     name = F.upper(F.trim("CARRIER"))
     legs = (df.select(FLIGHT_ID, FL_DATE, "CARRIER", ORIGIN, DEST, DEP_DELAY, ARR_DELAY, DEP_TIME).distinct()
             .where(date.isNotNull() & F.col(DEP_DELAY).isNotNull() & F.col(ARR_DELAY).isNotNull() & F.col(DEP_TIME).between(0, 24)))
-    cells = (legs.groupBy(F.when(name != "", name).alias("carrier"), F.col(ORIGIN).alias("origin"), F.col(DEST).alias("dest"),
-                          F.month(date).cast("string").alias("month"), F.floor(planned / 3600).cast("string").alias("hour"))
-             .agg(F.count("*").alias("flights"), F.sum(F.col(ARR_DELAY).cast("bigint")).alias("delay"))
-             .withColumn("all", F.lit("")))
-    level = {factor: F.concat(F.lit(f"{factor} "), factor) for factor in FACTORS}
-    both = F.array(*[F.struct(level[a].alias("a"), level[b].alias("b")) for i, a in enumerate(FACTORS) for b in FACTORS[i:]])
-    pairs = (cells.select(F.inline(both), "flights", "delay").groupBy("a", "b")
-             .agg(F.sum("flights").alias("flights"), F.sum("delay").alias("delay")).collect())
+    factors = {"carrier": F.coalesce(name, F.lit("")), "origin": F.col(ORIGIN), "dest": F.col(DEST),
+               "month": F.month(date), "hour": F.floor(planned / 3600)}
+    levels = legs.select(*[F.concat(F.lit(f"{factor} "), value).alias(factor) for factor, value in factors.items()],
+                         F.col(ARR_DELAY).cast("bigint").alias("delay"))
+    both = F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in combinations(factors, 2)])
+    checkpoint_root(df.sparkSession)
+    counts = (levels.select(F.inline(both), "delay").groupBy("a", "b")
+              .agg(F.count("*").alias("flights"), F.sum("delay").alias("delay")).checkpoint())
+    of_carrier = F.col("a").startswith("carrier ")
+    single = counts.where(of_carrier).groupBy("b").agg(F.sum("flights").alias("flights"), F.sum("delay").alias("delay"))
+    pairs = counts.where(~of_carrier).union(single.select("b", "b", "flights", "delay")).collect()
 
-    number = {name: k for k, name in enumerate(sorted({pair.a for pair in pairs}))}
+    number = {name: k for k, name in enumerate(sorted({pair.b for pair in pairs}))}
     effects = least_squares([(number[a], number[b], flights, delay) for a, b, flights, delay in pairs], len(number)) if pairs else []
-    fitted = df.sparkSession.createDataFrame([(name, float(effects[k])) for name, k in number.items()], "level string, effect double")
-    levels = (cells.select("carrier", F.explode(F.array(*level.values())).alias("level"), "flights", "delay")
-              .groupBy("carrier", "level").agg(F.sum("flights").alias("flights"), F.sum("delay").alias("delay")))
-    whole = F.col("level") == "all "
-    return (levels.join(fitted, "level").groupBy("carrier")
-            .agg(F.sum(F.when(whole, F.col("flights"))).alias("flights"), F.sum(F.when(whole, F.col("delay"))).alias("delay"),
+    fitted = df.sparkSession.createDataFrame([(name, float(effects[k])) for name, k in number.items()], "b string, effect double")
+    once = F.col("b").startswith("month ")
+    return (counts.where(of_carrier).join(fitted, "b").groupBy("a")
+            .agg(F.sum(F.when(once, F.col("flights"))).alias("flights"), F.sum(F.when(once, F.col("delay"))).alias("delay"),
                  F.sum(F.col("effect") * F.col("flights")).alias("expected"))
-            .select("carrier", "flights", (F.col("delay") / F.col("flights")).alias("avg_arr_delay"),
+            .select(F.nullif(F.substring("a", len("carrier ") + 1, 2**31 - 1), F.lit("")).alias("carrier"), "flights",
+                    (F.col("delay") / F.col("flights")).alias("avg_arr_delay"),
                     (F.col("expected") / F.col("flights")).alias("expected_arr_delay")))

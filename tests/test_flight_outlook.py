@@ -46,6 +46,12 @@ def test_expected_delays_equal_least_squares(spark):
         assert row.expected_arr_delay == pytest.approx(fitted[own].mean(), abs=1e-7)
 
 
+def test_operators_are_compared_in_one_pass_over_the_flights(spark):
+    # Whatever is left to compute reads the counts, not the flights.
+    found = operator_delay_adjusted(spark.createDataFrame(made_up_legs(50), LEGS))
+    assert "FLIGHT_ID" not in found._jdf.queryExecution().analyzed().toString()
+
+
 def test_comparison_and_forecast_of_nothing(spark):
     nothing = spark.createDataFrame([], LEGS)
     assert operator_delay_adjusted(nothing).collect() == forecast_arrival_delay(nothing).collect() == []

@@ -25,20 +25,23 @@ def clock_seconds(decimal_hours: str) -> Column:
 
 
 def timed_legs(df: DataFrame) -> DataFrame:
-    """Each leg with planned and real departure and arrival, in seconds since 1970.
+    """Each leg once, with planned departure and arrival in seconds since 1970, and its delays.
 
     The planned departure lies on the leg's date. The leg arrives when the clock next shows
     its arrival time. Legs without a readable date, a delay or a time from 0 to 24 are left out.
+
+    Copies are removed last, when a leg is down to its planned times and delays: these take
+    less room in the shuffle than the date's text and the clock times.
     """
-    legs = (df.select(FLIGHT_ID, FL_DATE, ORIGIN, DEST, DEP_DELAY, ARR_DELAY, DEP_TIME, ARR_TIME).distinct()
-            .withColumn("day", F.unix_date(F.to_date(readable_date_time(FL_DATE))).cast("bigint"))
-            .where(F.col("day").isNotNull() & F.col(DEP_DELAY).isNotNull() & F.col(ARR_DELAY).isNotNull()
-                   & F.col(DEP_TIME).between(0, 24) & F.col(ARR_TIME).between(0, 24)))
     late_out, late_in = (F.col(name).cast("bigint") * 60 for name in (DEP_DELAY, ARR_DELAY))
-    return (legs.withColumn("planned_departure", F.col("day") * DAY + F.pmod(clock_seconds(DEP_TIME) - late_out, F.lit(DAY)))
+    return (df.withColumn("day", F.unix_date(F.to_date(readable_date_time(FL_DATE))).cast("bigint"))
+            .where(F.col("day").isNotNull() & F.col(DEP_DELAY).isNotNull() & F.col(ARR_DELAY).isNotNull()
+                   & F.col(DEP_TIME).between(0, 24) & F.col(ARR_TIME).between(0, 24))
+            .withColumn("planned_departure", F.col("day") * DAY + F.pmod(clock_seconds(DEP_TIME) - late_out, F.lit(DAY)))
             .withColumn("departure", F.col("planned_departure") + late_out)
             .withColumn("arrival", F.col("departure") + F.pmod(clock_seconds(ARR_TIME) - F.col("departure"), F.lit(DAY)))
-            .withColumn("planned_arrival", F.col("arrival") - late_in))
+            .withColumn("planned_arrival", F.col("arrival") - late_in)
+            .select(FLIGHT_ID, "planned_departure", "planned_arrival", DEP_DELAY, ARR_DELAY, ORIGIN, DEST).distinct())
 
 
 def count_below(values: np.ndarray, firsts: np.ndarray, limits: np.ndarray, span: int) -> np.ndarray:
@@ -96,16 +99,19 @@ def missed_connections(df: DataFrame, shortest: int = 60, longest: int = 180, ne
     shortest, longest, needed = (minutes * 60 for minutes in (shortest, longest, needed))
     first_day, last_day = (F.floor((F.col("planned_arrival") + gap) / DAY) for gap in (shortest, longest))
     into = F.struct(F.col(DEST).alias("airport"), F.col(ORIGIN).alias("partner"), F.col("planned_arrival").alias("planned"),
-                    F.col("arrival").alias("real"), F.lit(True).alias("arrives"), F.sequence(first_day, last_day).alias("days"))
+                    F.col(ARR_DELAY).alias("late"), F.lit(True).alias("arrives"), F.sequence(first_day, last_day).alias("days"))
     out = F.struct(F.col(ORIGIN).alias("airport"), F.col(DEST).alias("partner"), F.col("planned_departure").alias("planned"),
-                   F.col("departure").alias("real"), F.lit(False).alias("arrives"), F.array(F.floor(F.col("planned_departure") / DAY)).alias("days"))
+                   F.col(DEP_DELAY).alias("late"), F.lit(False).alias("arrives"), F.array(F.floor(F.col("planned_departure") / DAY)).alias("days"))
     visits = (timed_legs(df).where(F.col(ORIGIN).isNotNull() & F.col(DEST).isNotNull()).select(F.inline(F.array(into, out)))
-              .select("airport", "partner", "planned", "real", "arrives", F.explode("days").alias("day")))
+              .select("airport", "partner", "planned", "late", "arrives", F.explode("days").alias("day")))
 
     def count(visits: pa.Table) -> pa.Table:
-        return count_connections(visits.drop_columns(["day", "share"]), shortest, longest, needed)
+        import pyarrow.compute as pc
+
+        real = pc.add(visits["planned"], pc.multiply(visits["late"].cast("int64"), 60))
+        return count_connections(visits.drop_columns(["day", "late"]).append_column("real", real), shortest, longest, needed)
 
-    found = (visits.withColumn("share", F.pmod(F.hash("airport"), F.lit(AIRPORT_SHARES))).groupBy("day", "share")
+    found = (visits.groupBy("day", F.pmod(F.hash("airport"), F.lit(AIRPORT_SHARES)).alias("share"))
              .applyInArrow(count, "airport string, connections long, missed long")
              .groupBy("airport").agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed")))
     return found.where("connections > 0").withColumn("missed_share", F.col("missed") / F.col("connections"))

@@ -95,3 +95,15 @@ def test_connections_are_counted_without_pairing_legs(spark):
     found = missed_connections(spark.createDataFrame([], f"{LEGS}, ARR_TIME double"))
     assert "Join" not in found._jdf.queryExecution().analyzed().toString()
     assert found.collect() == []
+
+
+def test_connections_count_each_leg_once(spark):
+    # Made-up legs: a copy, an id used again on another day, and legs without date or airport.
+    first = (1, "2024-01-01", None, "A", "B", 0, 0, 10.0, 11.0)
+    rows = [first, first, (2, "2024-01-01 07:00:00", "AA", "B", "C", 0, 0, 12.5, 13.5),
+            (1, "2024-01-02", None, "A", "B", 0, 80, 10.0, 12.25), (3, "2024-01-02", None, "B", "C", 0, 0, 12.5, 13.5),
+            (4, None, None, "B", "C", 0, 0, 12.5, 13.5), (5, "2024-01-01", None, None, "B", 0, 0, 10.0, 11.0)]
+    found = missed_connections(spark.createDataFrame(rows, f"{LEGS}, ARR_TIME double"))
+    assert [tuple(row) for row in found.collect()] == [("B", 2, 1, 0.5)]
+    shuffled = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert shuffled and not any(name in line for line in shuffled for name in ("FL_DATE", "DEP_TIME", "ARR_TIME"))
